@@ -1,0 +1,21 @@
+"""Each query with reference SQL returns the same bag of rows as DuckDB over the same tables."""
+
+from __future__ import annotations
+
+import pytest
+
+from bags import duckdb_rows, same_bag
+from salestar.plans import queries
+from salestar.plans.reference_sql import available, reference_sql
+
+SOURCE_TABLES = ["sale_records", "ddl_columns", "csv_exports"]
+
+
+@pytest.mark.parametrize("name", available())
+def test_query_matches_reference_sql(spark, sf001, name):
+    result = getattr(queries, name)(spark, sf001)
+    got = [tuple(r) for r in result.collect()]
+    columns, expected = duckdb_rows(reference_sql(name), sf001, SOURCE_TABLES)
+    assert result.columns == columns
+    difference = same_bag(got, expected)
+    assert difference is None, difference
