@@ -11,43 +11,27 @@ from pyspark.sql import functions as F
 
 # A US calendar date as delivered: month/day/year, 1-2 digit month and day, 4-digit year.
 US_DATE_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
+US_DATE_PATTERN_GROUPS = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$"
 
 
 def trim_spaces(column: Column) -> Column:
-    """Strip leading and trailing U+0020 spaces only; tabs and no-break spaces stay."""
-    return F.trim(column, F.lit(" "))
+    """Strip leading and trailing U+0020 spaces only; tabs and no-break spaces stay.
 
-
-def _days_in_month(year: Column, month: Column) -> Column:
-    leap = ((year % 4 == 0) & (year % 100 != 0)) | (year % 400 == 0)
-    return (
-        F.when(month == 2, F.when(leap, F.lit(29)).otherwise(F.lit(28)))
-        .when(month.isin(4, 6, 9, 11), F.lit(30))
-        .otherwise(F.lit(31))
-    )
+    Spark's one-argument ``trim`` removes exactly the ASCII space character.
+    """
+    return F.trim(column)
 
 
 def parse_us_date(text: Column) -> Column:
     """Parse ``M/d/yyyy`` text to a date, or NULL when it is not a real calendar date.
 
-    Validity is decided with integer arithmetic, so the result does not depend on
-    the session's date-parser policy or ANSI mode; the final conversion is a
-    ``try_cast`` of ISO text that cannot fail.
+    The shape is checked with one regular expression and rewritten to ISO
+    ``yyyy-M-d``; Spark's string-to-date cast then validates the calendar
+    (``2/29/2021`` and ``13/1/2022`` give NULL).  ``try_cast`` never raises, and
+    the result does not depend on the session's date-parser policy.
     """
-    parts = F.split(text, "/")
-    month = F.get(parts, 0).try_cast("int")
-    day = F.get(parts, 1).try_cast("int")
-    year = F.get(parts, 2).try_cast("int")
-    shaped = text.rlike(US_DATE_PATTERN)
-    valid = (
-        shaped
-        & (year >= 1)
-        & month.between(1, 12)
-        & (day >= 1)
-        & (day <= _days_in_month(year, month))
-    )
-    iso = F.format_string("%04d-%02d-%02d", year, month, day)
-    return F.when(valid, iso.try_cast("date"))
+    iso = F.regexp_replace(text, US_DATE_PATTERN_GROUPS, "$3-$1-$2")
+    return F.when(text.rlike(US_DATE_PATTERN), iso.try_cast("date"))
 
 
 def parse_us_date_strict(text: Column, label: str) -> Column:

@@ -19,6 +19,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.storagelevel import StorageLevel
 
 from salestar.session import checkpoint_root
 
@@ -62,7 +63,13 @@ def number_by_order(df: DataFrame, order: Sequence[Column], out: str, kind: str
     spark = df.sparkSession
     checkpoint_root(spark)
     partitions = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    frozen = df.repartitionByRange(partitions, *order).sortWithinPartitions(*order).checkpoint(eager=True)
+    # The range partitioner samples its input in a separate job; keep the input
+    # so that it is computed once, until the sorted copy is written.
+    source = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        frozen = source.repartitionByRange(partitions, *order).sortWithinPartitions(*order).checkpoint(eager=True)
+    finally:
+        source.unpersist()
     positioned = frozen.select(
         "*",
         F.spark_partition_id().alias(_BUCKET),

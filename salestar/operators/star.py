@@ -36,7 +36,12 @@ def entity_members(keyed: DataFrame, entity: Entity) -> DataFrame:
 
 def entity_dimension(keyed: DataFrame, entity: Entity, keep_key: bool = False) -> DataFrame:
     """One row per distinct natural key, ``<entity>_id`` numbering them 1..N in key order."""
-    numbered = number_by_hash(entity_members(keyed, entity), entity.key_column, entity.id_column)
+    return number_members(entity_members(keyed, entity), entity, keep_key)
+
+
+def number_members(members: DataFrame, entity: Entity, keep_key: bool = False) -> DataFrame:
+    """Number distinct members 1..N in ascending natural-key order."""
+    numbered = number_by_hash(members, entity.key_column, entity.id_column)
     columns = [entity.id_column, *entity.columns] + ([entity.key_column] if keep_key else [])
     dim = numbered.select(*columns)
     if keep_key:

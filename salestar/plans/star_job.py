@@ -21,13 +21,14 @@ import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.storagelevel import StorageLevel
 
 from salestar.model import ENTITIES
 from salestar.operators.checks import foreign_key_check, key_check, load_audit
 from salestar.operators.cleaning import clean_sales, with_natural_keys
-from salestar.operators.star import date_dimension, entity_dimension, fact_rows, number_facts
+from salestar.operators.star import date_dimension, entity_members, fact_rows, number_facts, number_members
 from salestar.schemas import STAR_ORDER, STAR_TABLES, conform
-from salestar.sources.tables import read_table, replace_table
+from salestar.sources.tables import read_table, replace_table, spread_scan
 
 log = logging.getLogger(__name__)
 
@@ -44,13 +45,24 @@ def stage_star(clean: DataFrame, staging: str) -> dict[str, DataFrame]:
     to the declared layouts.
     """
     spark = clean.sparkSession
-    keyed = with_natural_keys(clean)
-    for entity in ENTITIES:
-        replace_table(entity_dimension(keyed, entity, keep_key=True), staging, entity.table)
-    replace_table(date_dimension(clean), staging, "dim_date")
-    staged = {name: read_table(spark, staging, name) for name in STAR_ORDER[:-1]}
-    key_maps = {entity.name: staged[entity.table] for entity in ENTITIES}
-    replace_table(number_facts(fact_rows(keyed, key_maps, staged["dim_date"])), staging, "fact_sales")
+    # Trimming, date parsing and the five hashes run once per record; the six
+    # tables built from them read the kept copy (recomputed from the source if
+    # an executor holding part of it is lost).
+    keyed = with_natural_keys(clean).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        for entity in ENTITIES:
+            # Members feed both the bucket counts and the numbering: compute them once.
+            members = entity_members(keyed, entity).persist(StorageLevel.MEMORY_AND_DISK)
+            try:
+                replace_table(number_members(members, entity, keep_key=True), staging, entity.table)
+            finally:
+                members.unpersist()
+        replace_table(date_dimension(keyed), staging, "dim_date")
+        staged = {name: read_table(spark, staging, name) for name in STAR_ORDER[:-1]}
+        key_maps = {entity.name: staged[entity.table] for entity in ENTITIES}
+        replace_table(number_facts(fact_rows(keyed, key_maps, staged["dim_date"])), staging, "fact_sales")
+    finally:
+        keyed.unpersist()
     staged["fact_sales"] = read_table(spark, staging, "fact_sales")
     return {name: conform(df, STAR_TABLES[name]) for name, df in staged.items()}
 
@@ -85,7 +97,7 @@ def star_build(raw: DataFrame, warehouse: str, run_id: str | None = None) -> Dat
     """
     spark = raw.sparkSession
     run_id = run_id or uuid.uuid4().hex[:12]
-    clean = clean_sales(raw)
+    clean = clean_sales(spread_scan(raw))
     audit = load_audit(clean).collect()[0]
     log.info("loaded %s raw rows, %s without a usable sale date", audit["raw_rows"], audit["invalid_sale_dates"])
     staging = os.path.join(warehouse.rstrip("/"), "_staging", run_id)
@@ -110,4 +122,4 @@ def read_star(spark: SparkSession, warehouse: str) -> dict[str, DataFrame]:
 
 def materialize_star(raw: DataFrame, folder: str) -> dict[str, DataFrame]:
     """Stage the star from raw records in ``folder`` (no checks, no publishing) for reports to read."""
-    return stage_star(clean_sales(raw), folder)
+    return stage_star(clean_sales(spread_scan(raw)), folder)

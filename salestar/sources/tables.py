@@ -21,6 +21,21 @@ def read_source(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, f"{name}.parquet"))
 
 
+def spread_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the cluster has cores.
+
+    Parquet splits only at row-group boundaries, so a small table stored as one
+    row group is read by a single task, and heavy per-row work before the first
+    shuffle (trimming, date parsing, five SHA-256 keys) would run on one core.
+    Inputs large enough to matter yield many partitions and come back unchanged,
+    with no extra shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read a table written by :func:`replace_table`."""
     return spark.read.parquet(table_path(folder, name))
