@@ -30,6 +30,7 @@ from salestar.schemas import (
     not_null_columns_from_ddl,
 )
 from salestar.session import scratch_dir
+from salestar.sources import csv_files
 from salestar.sources.tables import read_source
 
 
@@ -312,3 +313,31 @@ def revenue_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     built = write_marts(marts.build_marts(star), scratch_dir(spark, "marts"))
     return profiles.revenue_reconciliation(valid, star["fact_sales"], built)
 
+
+
+# Delivered CSV files
+
+
+def _csv_load(spark: SparkSession, source_dir: str):
+    exports = read_source(spark, source_dir, "csv_exports")
+    layout = layout_from_ddl(layout_table(spark, source_dir), "mock_data")
+    return csv_files.load(spark, exports, layout, scratch_dir(spark, "csv"))
+
+
+def csv_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Typed records of all delivered files; any malformed record fails the whole load."""
+    exports = read_source(spark, source_dir, "csv_exports")
+    layout = layout_from_ddl(layout_table(spark, source_dir), "mock_data")
+    return csv_files.load_strict(spark, exports, layout, scratch_dir(spark, "csv"))
+
+
+def csv_load_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Typed records of the delivered files that hold no malformed record."""
+    records, _ = _csv_load(spark, source_dir)
+    return records
+
+
+def csv_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rejected files with their first malformed record and the reason."""
+    _, rejected = _csv_load(spark, source_dir)
+    return rejected
