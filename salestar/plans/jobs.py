@@ -8,6 +8,7 @@ DataFrame describing what was written.
 from __future__ import annotations
 
 import logging
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,7 @@ from salestar.plans.queries import layout_table, raw_records, staged_star
 from salestar.plans.star_job import read_star, star_build
 from salestar.schemas import MART_ORDER, STAR_ORDER, layout_from_ddl, sort_key_from_ddl
 from salestar.session import scratch_dir
+from salestar.sources import jdbc
 from salestar.sources.tables import read_table, replace_table, table_path
 
 log = logging.getLogger(__name__)
@@ -119,3 +121,47 @@ def files_to_marts(spark: SparkSession, source_dir: str, expected_rows: int | No
         log.info("top product %s: %s revenue %.2f", row["product_rank"], row["product_name"], row["total_revenue"])
     counts = [(raw_rows, written["fact_sales"], written["dim_date"])]
     return spark.createDataFrame(counts, "raw_rows bigint, fact_rows bigint, date_rows bigint")
+
+
+def jdbc_roundtrip(spark: SparkSession, source_dir: str, connection=None) -> DataFrame:
+    """Write the seven star tables over JDBC, dimensions before the fact, and read them back in ranges.
+
+    Without a ``connection`` the target is an in-memory database inside this
+    application's JVM.
+    """
+    star = staged_star(spark, source_dir)
+    connection = connection or jdbc.embedded_derby(f"star_{uuid.uuid4().hex[:8]}")
+    for name in STAR_ORDER:
+        jdbc.replace_table(star[name], connection, name)
+    rows = []
+    for name in STAR_ORDER:
+        key = star[name].columns[0]
+        back = jdbc.with_columns_of(jdbc.read_ranges(spark, connection, name, key), star[name])
+        rows.append((name, star[name].count(), back.count(), same_rows(back, star[name])))
+    return spark.createDataFrame(rows, "table_name string, rows_written bigint, rows_read bigint, same boolean")
+
+
+def mart_jdbc_write(spark: SparkSession, source_dir: str, connection=None) -> DataFrame:
+    """Write the six marts over JDBC, replacing earlier contents, and read every one back."""
+    star = staged_star(spark, source_dir)
+    built = write_marts(marts.build_marts(star), scratch_dir(spark, "marts"))
+    connection = connection or jdbc.embedded_derby(f"marts_{uuid.uuid4().hex[:8]}")
+    rows = []
+    for name in MART_ORDER:
+        jdbc.replace_table(built[name], connection, name)
+        back = jdbc.with_columns_of(jdbc.read_table(spark, connection, name), built[name])
+        rows.append((name, built[name].count(), back.count(), same_rows(back, built[name])))
+    return spark.createDataFrame(rows, "table_name string, rows_written bigint, rows_read bigint, same boolean")
+
+
+def jdbc_raw_read(spark: SparkSession, source_dir: str, connection=None, partitions: int = 4) -> DataFrame:
+    """Store the raw records in a database, then read them back in parallel ranges of ``id``.
+
+    This is the star job's JDBC source: each task reads one ``id`` range (NULL
+    ids go to the first range).
+    """
+    raw = raw_records(spark, source_dir)
+    connection = connection or jdbc.embedded_derby(f"raw_{uuid.uuid4().hex[:8]}")
+    jdbc.replace_table(raw, connection, "sale_records")
+    back = jdbc.read_ranges(spark, connection, "sale_records", "id", partitions)
+    return jdbc.with_columns_of(back, raw)
