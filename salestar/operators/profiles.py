@@ -46,7 +46,7 @@ def cardinality_profile(raw: DataFrame) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
-def approx_cardinality_profile(raw: DataFrame, relative_error: float = 0.01, exact_below: int = 1000) -> DataFrame:
+def approx_cardinality_profile(raw: DataFrame, relative_error: float = 0.01, exact_below: int = 200) -> DataFrame:
     """HyperLogLog++ estimates of the profiled distinct counts, in one pass over the records.
 
     Each column set is hashed to one 64-bit value that also encodes which
