@@ -17,7 +17,7 @@ from salestar.operators import checks, marts, profiles, reports
 from salestar.operators.cleaning import clean_sales as clean_records
 from salestar.operators.cleaning import natural_keys as natural_key_columns
 from salestar.operators.cleaning import with_natural_keys
-from salestar.operators.star import build_star, date_dimension, entity_dimension
+from salestar.operators.star import date_dimension, entity_dimension
 from salestar.plans.marts_job import write_marts
 from salestar.plans.star_job import materialize_star
 from salestar.schemas import (
@@ -115,8 +115,11 @@ def dim_date(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def fact_sales(spark: SparkSession, source_dir: str) -> DataFrame:
-    """One fact per record with a valid sale date, carrying six surrogate ids and two measures."""
-    return build_star(clean_sales(spark, source_dir))["fact_sales"]
+    """One fact per record with a valid sale date, carrying six surrogate ids and two measures.
+
+    The fact needs every dimension's ids, so the star is staged first.
+    """
+    return staged_star(spark, source_dir)["fact_sales"]
 
 
 # Marts

@@ -25,6 +25,7 @@ from pyspark.storagelevel import StorageLevel
 
 from salestar.model import ENTITIES
 from salestar.operators.checks import foreign_key_check, key_check, load_audit
+from salestar.operators.reports import row_counts
 from salestar.operators.cleaning import clean_sales, with_natural_keys
 from salestar.operators.star import date_dimension, entity_members, fact_rows, number_facts, number_members
 from salestar.schemas import STAR_ORDER, STAR_TABLES, conform
@@ -45,24 +46,22 @@ def stage_star(clean: DataFrame, staging: str) -> dict[str, DataFrame]:
     to the declared layouts.
     """
     spark = clean.sparkSession
-    # Trimming, date parsing and the five hashes run once per record; the six
-    # tables built from them read the kept copy (recomputed from the source if
-    # an executor holding part of it is lost).
-    keyed = with_natural_keys(clean).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        for entity in ENTITIES:
-            # Members feed both the bucket counts and the numbering: compute them once.
-            members = entity_members(keyed, entity).persist(StorageLevel.MEMORY_AND_DISK)
-            try:
-                replace_table(number_members(members, entity, keep_key=True), staging, entity.table)
-            finally:
-                members.unpersist()
-        replace_table(date_dimension(keyed), staging, "dim_date")
-        staged = {name: read_table(spark, staging, name) for name in STAR_ORDER[:-1]}
-        key_maps = {entity.name: staged[entity.table] for entity in ENTITIES}
-        replace_table(number_facts(fact_rows(keyed, key_maps, staged["dim_date"])), staging, "fact_sales")
-    finally:
-        keyed.unpersist()
+    # Trimming, date parsing and the five hashes run once per record.  The
+    # keyed records are staged as Parquet: each table below reads only the
+    # columns it needs, and a lost executor never forces a recomputation.
+    replace_table(with_natural_keys(clean), staging, "_keyed_records")
+    keyed = read_table(spark, staging, "_keyed_records")
+    for entity in ENTITIES:
+        # Members feed both the bucket counts and the numbering: compute them once.
+        members = entity_members(keyed, entity).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            replace_table(number_members(members, entity, keep_key=True), staging, entity.table)
+        finally:
+            members.unpersist()
+    replace_table(date_dimension(keyed), staging, "dim_date")
+    staged = {name: read_table(spark, staging, name) for name in STAR_ORDER[:-1]}
+    key_maps = {entity.name: staged[entity.table] for entity in ENTITIES}
+    replace_table(number_facts(fact_rows(keyed, key_maps, staged["dim_date"])), staging, "fact_sales")
     staged["fact_sales"] = read_table(spark, staging, "fact_sales")
     return {name: conform(df, STAR_TABLES[name]) for name, df in staged.items()}
 
@@ -110,8 +109,8 @@ def star_build(raw: DataFrame, warehouse: str, run_id: str | None = None) -> Dat
 
 
 def published_counts(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
-    """(table_name, row_count) of tables, counted once on the driver side as a small result."""
-    rows = [(name, df.count()) for name, df in tables.items()]
+    """(table_name, row_count) of tables, counted in one job and returned as a small local table."""
+    rows = [tuple(r) for r in row_counts(tables).collect()]
     return spark.createDataFrame(rows, "table_name string, row_count bigint")
 
 

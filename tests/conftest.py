@@ -36,3 +36,8 @@ def sf001() -> str:
 @pytest.fixture(scope="session")
 def sf0001() -> str:
     return str(data_root() / "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def odd() -> str:
+    return str(data_root() / "odd")

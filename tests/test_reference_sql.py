@@ -12,10 +12,11 @@ SOURCE_TABLES = ["sale_records", "ddl_columns", "csv_exports"]
 
 
 @pytest.mark.parametrize("name", available())
-def test_query_matches_reference_sql(spark, sf001, name):
-    result = getattr(queries, name)(spark, sf001)
+def test_query_matches_reference_sql(spark, odd, name):
+    """On the odd tables: NULLs, repeated rows and repeated keys."""
+    result = getattr(queries, name)(spark, odd)
     got = [tuple(r) for r in result.collect()]
-    columns, expected = duckdb_rows(reference_sql(name), sf001, SOURCE_TABLES)
+    columns, expected = duckdb_rows(reference_sql(name), odd, SOURCE_TABLES)
     assert result.columns == columns
     difference = same_bag(got, expected)
     assert difference is None, difference
