@@ -65,15 +65,20 @@ def key_check(star: dict[str, DataFrame]) -> DataFrame:
 
 
 def foreign_key_check(star: dict[str, DataFrame]) -> DataFrame:
-    """Fact rows whose non-NULL dimension id has no parent row, per foreign key (anti join)."""
+    """Fact rows whose non-NULL dimension id has no parent row, per foreign key.
+
+    The fact is first reduced to one row per id with its row count (partial
+    aggregation absorbs hot ids), and only that table is anti-joined with the
+    parent's ids.
+    """
     fact = star["fact_sales"]
     parents = [(entity.id_column, entity.table) for entity in ENTITIES] + [("date_id", "dim_date")]
     frames = []
     for column, parent in parents:
-        keys = star[parent].select(column).distinct()
-        orphans = fact.where(F.col(column).isNotNull()).select(column).join(keys, column, "left_anti")
+        per_id = fact.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("n"))
+        orphans = per_id.join(star[parent].select(column), column, "left_anti")
         frames.append(
-            orphans.agg(F.count(F.lit(1)).alias("orphan_rows")).select(
+            orphans.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("orphan_rows")).select(
                 F.lit(column).alias("fk_column"), F.lit(parent).alias("parent_table"), "orphan_rows"
             )
         )

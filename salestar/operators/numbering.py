@@ -27,6 +27,7 @@ _BUCKET = "__bucket"
 _OFFSET = "__offset"
 _COUNT = "__count"
 _POSITION = "__position"
+_TIE = "__tie"
 
 
 def _offsets(counts: DataFrame) -> DataFrame:
@@ -52,24 +53,36 @@ def number_by_hash(df: DataFrame, key: str, out: str, prefix_length: int = 3, ki
     return numbered
 
 
-def number_by_order(df: DataFrame, order: Sequence[Column], out: str, kind: str = "int") -> DataFrame:
+def number_by_order(
+    df: DataFrame, order: Sequence[Column], out: str, kind: str = "int", split_ties: bool = False
+) -> DataFrame:
     """Number rows 1..N along ``order`` (sort expressions, e.g. ``F.col('x').desc_nulls_last()``).
 
     The rows are range-partitioned and sorted on ``order`` and written once to the
     session's shared checkpoint folder; after that, partition index and position
     are stable across re-evaluation and executor loss.  Each partition's size
     becomes an offset, and a row's number is its offset plus its position.
+
+    ``split_ties`` appends a random last sort key, for rows that may tie on the
+    whole order and are interchangeable (identical rows): a huge group of them
+    is then spread over many range partitions instead of landing in one.
     """
     spark = df.sparkSession
     checkpoint_root(spark)
     partitions = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    keys = list(order)
+    if split_ties:
+        df = df.withColumn(_TIE, F.rand(17))
+        keys.append(F.col(_TIE).asc())
     # The range partitioner samples its input in a separate job; keep the input
     # so that it is computed once, until the sorted copy is written.
     source = df.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        frozen = source.repartitionByRange(partitions, *order).sortWithinPartitions(*order).checkpoint(eager=True)
+        frozen = source.repartitionByRange(partitions, *keys).sortWithinPartitions(*keys).checkpoint(eager=True)
     finally:
         source.unpersist()
+    if split_ties:
+        frozen = frozen.drop(_TIE)
     positioned = frozen.select(
         "*",
         F.spark_partition_id().alias(_BUCKET),

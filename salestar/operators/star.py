@@ -96,9 +96,13 @@ def fact_rows(keyed: DataFrame, key_maps: dict[str, DataFrame], dim_date: DataFr
 
 
 def number_facts(facts: DataFrame) -> DataFrame:
-    """``sale_id`` 1..N in ascending order of the eight fact columns, NULL first."""
+    """``sale_id`` 1..N in ascending order of the eight fact columns, NULL first.
+
+    Repeated sales are identical facts and take consecutive ids in any order,
+    so ties are split at random to keep a large group of copies balanced.
+    """
     order = [F.col(c).asc_nulls_first() for c in FACT_KEYS + FACT_MEASURES]
-    numbered = number_by_order(facts, order, "sale_id")
+    numbered = number_by_order(facts, order, "sale_id", split_ties=True)
     return conform(numbered, STAR_TABLES["fact_sales"])
 
 
