@@ -22,14 +22,17 @@ _MEMBER = "__member"
 def entity_members(keyed: DataFrame, entity: Entity) -> DataFrame:
     """Distinct members of one entity with their natural key, not yet numbered.
 
-    Exact tuples are first deduplicated with a hash aggregate (partial
-    aggregation runs map-side, so a hot tuple costs one row per task); the rare
-    differing tuples that share a key are then reduced to the smallest tuple,
-    compared attribute by attribute with NULL lowest.
+    One aggregation on the key: each task first reduces its records to one
+    row per key (partial aggregation, so a hot tuple costs one row per task),
+    then one shuffle on the key merges them.  Differing tuples that share a
+    key (NULL versus the text ``<NULL>``, or ``||`` inside a value) reduce to
+    the smallest tuple, compared attribute by attribute with NULL lowest.
+    Because the kept value is a struct of strings, Spark runs this as a
+    sort-based aggregate.
     """
     attributes = [F.col(raw).alias(dim) for raw, dim in entity.attributes]
     key = F.col(entity.key_column) if entity.key_column in keyed.columns else content_hash(entity.raw_columns)
-    tuples = keyed.select(key.alias(entity.key_column), *attributes).distinct()
+    tuples = keyed.select(key.alias(entity.key_column), *attributes)
     smallest = tuples.groupBy(entity.key_column).agg(F.min(F.struct(*entity.columns)).alias(_MEMBER))
     return smallest.select(entity.key_column, *[F.col(f"{_MEMBER}.{c}").alias(c) for c in entity.columns])
 

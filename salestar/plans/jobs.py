@@ -19,7 +19,7 @@ from salestar.operators import marts
 from salestar.plans.marts_job import is_stored_sorted, marts_build, write_marts
 from salestar.plans.queries import layout_table, raw_records, staged_star
 from salestar.plans.star_job import read_star, star_build
-from salestar.schemas import MART_ORDER, STAR_ORDER, layout_from_ddl, sort_key_from_ddl
+from salestar.schemas import MART_ORDER, STAR_ORDER, Declarations, layout_from_ddl
 from salestar.session import scratch_dir
 from salestar.sources import jdbc
 from salestar.sources.tables import read_table, replace_table, table_path
@@ -41,10 +41,9 @@ def table_report(spark: SparkSession, tables: dict[str, DataFrame], expected: di
 
 
 def declared_mart_layouts(ddl: DataFrame) -> tuple[dict[str, list[tuple[str, str]]], dict[str, list[str]]]:
-    """Column layouts and sort keys of the six marts, read from the declared layout table."""
-    layouts = {name: layout_from_ddl(ddl, name) for name in MART_ORDER}
-    keys = {name: sort_key_from_ddl(ddl, name) for name in MART_ORDER}
-    return layouts, keys
+    """Column layouts and sort keys of the six marts, read once from the declared layout table."""
+    declared = Declarations.read(ddl)
+    return {name: declared.layout(name) for name in MART_ORDER}, {name: declared.sort_key(name) for name in MART_ORDER}
 
 
 def star_build_job(spark: SparkSession, source_dir: str) -> DataFrame:

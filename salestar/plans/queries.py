@@ -25,9 +25,8 @@ from salestar.schemas import (
     STAR_ORDER,
     STAR_TABLES,
     conform,
+    Declarations,
     layout_from_ddl,
-    length_limits_from_ddl,
-    not_null_columns_from_ddl,
 )
 from salestar.session import scratch_dir
 from salestar.sources import csv_files
@@ -233,12 +232,12 @@ def foreign_key_check(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def column_check(spark: SparkSession, source_dir: str) -> DataFrame:
     """Raw text over its declared length, and NULLs in mart columns declared not null."""
-    ddl = layout_table(spark, source_dir)
+    declared = Declarations.read(layout_table(spark, source_dir))
     raw = raw_records(spark, source_dir)
-    findings = [checks.length_violations(raw, length_limits_from_ddl(ddl, "mock_data"), "sale_records")]
+    findings = [checks.length_violations(raw, declared.length_limits("mock_data"), "sale_records")]
     built = staged_marts(spark, source_dir)
     for name in MART_ORDER:
-        findings.append(checks.null_violations(built[name], not_null_columns_from_ddl(ddl, name), name))
+        findings.append(checks.null_violations(built[name], declared.not_null_columns(name), name))
     union = findings[0]
     for frame in findings[1:]:
         union = union.unionByName(frame)

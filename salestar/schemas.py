@@ -195,45 +195,38 @@ def conform(df: DataFrame, layout: list[tuple[str, str]]) -> DataFrame:
     return df.select(*[F.col(name).cast(data_type(kind)).alias(name) for name, kind in layout])
 
 
+class Declarations:
+    """The declared layout table (one row per declared column, a fixed few hundred rows).
+
+    It is collected once and every layout, sort key, length limit and
+    not-null list is derived from that small local copy.
+    """
+
+    def __init__(self, rows: list) -> None:
+        self.rows = sorted({(r["table_name"], r["column_name"]): r for r in rows}.values(), key=lambda r: (r["table_name"], r["position"]))
+
+    @classmethod
+    def read(cls, ddl: DataFrame) -> "Declarations":
+        columns = ["table_name", "column_name", "position", "spark_type", "max_length", "nullable", "sort_position"]
+        return cls(ddl.select(*columns).distinct().collect())
+
+    def _of(self, table_name: str) -> list:
+        return [r for r in self.rows if r["table_name"] == table_name]
+
+    def layout(self, table_name: str) -> list[tuple[str, str]]:
+        return [(r["column_name"], r["spark_type"]) for r in self._of(table_name)]
+
+    def sort_key(self, table_name: str) -> list[str]:
+        keyed = [r for r in self._of(table_name) if r["sort_position"] is not None]
+        return [r["column_name"] for r in sorted(keyed, key=lambda r: r["sort_position"])]
+
+    def length_limits(self, table_name: str) -> dict[str, int]:
+        return {r["column_name"]: int(r["max_length"]) for r in self._of(table_name) if r["max_length"] is not None}
+
+    def not_null_columns(self, table_name: str) -> list[str]:
+        return [r["column_name"] for r in self._of(table_name) if not r["nullable"]]
+
+
 def layout_from_ddl(ddl: DataFrame, table_name: str) -> list[tuple[str, str]]:
-    """Read one table's declared columns from a layout table (at most a few hundred rows)."""
-    rows = (
-        ddl.where(F.col("table_name") == table_name)
-        .select("column_name", "position", "spark_type")
-        .distinct()
-        .orderBy("position")
-        .collect()
-    )
-    return [(r["column_name"], r["spark_type"]) for r in rows]
-
-
-def sort_key_from_ddl(ddl: DataFrame, table_name: str) -> list[str]:
-    rows = (
-        ddl.where((F.col("table_name") == table_name) & F.col("sort_position").isNotNull())
-        .select("column_name", "sort_position")
-        .distinct()
-        .orderBy("sort_position")
-        .collect()
-    )
-    return [r["column_name"] for r in rows]
-
-
-def length_limits_from_ddl(ddl: DataFrame, table_name: str) -> dict[str, int]:
-    rows = (
-        ddl.where((F.col("table_name") == table_name) & F.col("max_length").isNotNull())
-        .select("column_name", "max_length")
-        .distinct()
-        .collect()
-    )
-    return {r["column_name"]: int(r["max_length"]) for r in rows}
-
-
-def not_null_columns_from_ddl(ddl: DataFrame, table_name: str) -> list[str]:
-    rows = (
-        ddl.where((F.col("table_name") == table_name) & ~F.col("nullable"))
-        .select("column_name", "position")
-        .distinct()
-        .orderBy("position")
-        .collect()
-    )
-    return [r["column_name"] for r in rows]
+    """One table's declared columns, in position order."""
+    return Declarations.read(ddl).layout(table_name)
