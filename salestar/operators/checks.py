@@ -25,14 +25,17 @@ def load_audit(clean: DataFrame) -> DataFrame:
 
 
 def layer_counts(raw: DataFrame, fact: DataFrame, dim_date: DataFrame) -> DataFrame:
-    """One row: rows of the raw records, the fact and the date dimension."""
-    counts = [
-        raw.agg(F.count(F.lit(1)).alias("raw_rows")),
-        fact.agg(F.count(F.lit(1)).alias("fact_rows")),
-        dim_date.agg(F.count(F.lit(1)).alias("date_rows")),
-    ]
-    one = [c.withColumn("_one", F.lit(1)) for c in counts]
-    return one[0].join(one[1], "_one").join(one[2], "_one").drop("_one")
+    """One row: rows of the raw records, the fact and the date dimension.
+
+    Three labelled one-row counts are unioned and pivoted into one row.
+    """
+    layers = {"raw_rows": raw, "fact_rows": fact, "date_rows": dim_date}
+    counts = _union(
+        [df.agg(F.count(F.lit(1)).alias("n")).select(F.lit(name).alias("layer"), "n") for name, df in layers.items()]
+    )
+    return counts.groupBy().pivot("layer", list(layers)).agg(F.first("n")).select(
+        *[F.col(name).cast("bigint") for name in layers]
+    )
 
 
 def row_count_gate(raw: DataFrame, expected: int) -> DataFrame:

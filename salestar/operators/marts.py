@@ -261,12 +261,9 @@ def product_quality(fact: DataFrame, dim_product: DataFrame) -> DataFrame:
     )
     best = _rank(joined, "avg_rating", "product_id", "rating_rank_best")
     both = _rank(best, "avg_rating", "product_id", "rating_rank_worst", descending=False)
-    correlation = rating_sales_correlation(fact, dim_product).withColumn("_one", F.lit(1))
-    attached = (
-        both.withColumn("_one", F.lit(1))
-        .join(F.broadcast(correlation), "_one")
-        .withColumnRenamed("correlation", "rating_sales_correlation")
-    )
+    # One global scalar: computed once (a one-row aggregate) and attached as a literal.
+    correlation = rating_sales_correlation(fact, dim_product).collect()[0]["correlation"]
+    attached = both.withColumn("rating_sales_correlation", F.lit(float(correlation)))
     return conform(attached, MART_TABLES["mart_product_quality"])
 
 

@@ -178,14 +178,12 @@ def members_without_sales(star: dict[str, DataFrame]) -> DataFrame:
     fact = star["fact_sales"]
     frames = []
     for entity in ENTITIES:
-        dim = star[entity.table].select(entity.id_column)
-        used = fact.select(entity.id_column).distinct()
-        unused = dim.join(used, entity.id_column, "left_anti").agg(F.count(F.lit(1)).alias("without_sales"))
-        total = dim.agg(F.count(F.lit(1)).alias("members"))
+        used = fact.select(entity.id_column).distinct().withColumn("_used", F.lit(True))
+        flagged = star[entity.table].select(entity.id_column).join(used, entity.id_column, "left")
         frames.append(
-            total.withColumn("_one", F.lit(1))
-            .join(unused.withColumn("_one", F.lit(1)), "_one")
-            .select(F.lit(entity.name).alias("dimension"), "members", "without_sales")
+            flagged.agg(
+                F.count(F.lit(1)).alias("members"), F.count_if(F.col("_used").isNull()).alias("without_sales")
+            ).select(F.lit(entity.name).alias("dimension"), "members", "without_sales")
         )
     return reduce(lambda a, b: a.unionByName(b), frames)
 
