@@ -125,31 +125,37 @@ def fact_sales(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def mart_sales_by_product(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per product with sales: units, revenue, its price, rating and reviews, and a unique revenue rank."""
     star = staged_star(spark, source_dir)
     return marts.sales_by_product(star["fact_sales"], star["dim_product"])
 
 
 def mart_sales_by_customer(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per customer with sales: purchases, spend, mean check and a unique spend rank."""
     star = staged_star(spark, source_dir)
     return marts.sales_by_customer(star["fact_sales"], star["dim_customer"])
 
 
 def mart_sales_by_time(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per calendar month with sales: sale count, revenue, mean units and mean value, in date order."""
     star = staged_star(spark, source_dir)
     return marts.sales_by_time(star["fact_sales"], star["dim_date"])
 
 
 def mart_sales_by_store(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per store with sales: sale count, revenue, mean check and a unique revenue rank."""
     star = staged_star(spark, source_dir)
     return marts.sales_by_store(star["fact_sales"], star["dim_store"])
 
 
 def mart_sales_by_supplier(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per supplier with sales: units, revenue, fact-weighted mean product price and a revenue rank."""
     star = staged_star(spark, source_dir)
     return marts.sales_by_supplier(star["fact_sales"], star["dim_supplier"], star["dim_product"])
 
 
 def mart_product_quality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per product with sales: rating, reviews times facts, units, revenue, best and worst rating ranks, global correlation."""
     star = staged_star(spark, source_dir)
     return marts.product_quality(star["fact_sales"], star["dim_product"])
 
@@ -174,35 +180,43 @@ def entry_monthly_sales(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def monthly_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Year, month, month name, revenue and mean order value of the monthly mart, in date order."""
     return reports.monthly_report(staged_marts(spark, source_dir)["mart_sales_by_time"])
 
 
 def top10_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten highest-revenue products by their unique rank: name, revenue, rank."""
     return reports.top_products(mart_sales_by_product(spark, source_dir), 10)
 
 
 def top5_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The five highest-revenue products by their unique rank: name and revenue."""
     return reports.top_products(mart_sales_by_product(spark, source_dir), 5, with_rank=False)
 
 
 def peak_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The month with the highest exact revenue, ties to the earliest; no row without sales."""
     star = staged_star(spark, source_dir)
     return reports.peak_month(marts.sales_by_time(star["fact_sales"], star["dim_date"], keep_exact=True))
 
 
 def star_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Labelled row counts of the seven star tables."""
     return reports.row_counts(staged_star(spark, source_dir))
 
 
 def mart_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Labelled row counts of the six marts."""
     return reports.row_counts(staged_marts(spark, source_dir))
 
 
 def cardinality_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Exact distinct counts of the eight profiled raw columns or column sets (NULL is a value)."""
     return profiles.cardinality_profile(raw_records(spark, source_dir))
 
 
 def approx_cardinality_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sketch-based distinct counts of the same profiles, exact for small counts."""
     return profiles.approx_cardinality_profile(raw_records(spark, source_dir))
 
 
@@ -210,23 +224,28 @@ def approx_cardinality_profile(spark: SparkSession, source_dir: str) -> DataFram
 
 
 def load_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Records read and records without a usable sale date."""
     return checks.load_audit(clean_sales(spark, source_dir))
 
 
 def layer_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw records, fact rows and date rows after the star load."""
     star = staged_star(spark, source_dir)
     return checks.layer_counts(raw_records(spark, source_dir), star["fact_sales"], star["dim_date"])
 
 
 def row_count_gate(spark: SparkSession, source_dir: str, expected: int = 10000) -> DataFrame:
+    """Actual record count against an expected count, and whether they agree."""
     return checks.row_count_gate(raw_records(spark, source_dir), expected)
 
 
 def key_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """NULL and duplicated primary keys of the seven star tables and of the calendar date."""
     return checks.key_check(staged_star(spark, source_dir))
 
 
 def foreign_key_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fact rows whose dimension id has no parent row, per foreign key."""
     return checks.foreign_key_check(staged_star(spark, source_dir))
 
 
@@ -256,6 +275,7 @@ RANK_COLUMNS = [
 
 
 def surrogate_id_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Whether every surrogate id and every mart rank runs exactly 1..N."""
     star = staged_star(spark, source_dir)
     built = write_marts(marts.build_marts(star), scratch_dir(spark, "marts"))
     frames = [checks.consecutive_check(star[t], STAR_TABLES[t][0][0], t) for t in STAR_ORDER]
@@ -267,44 +287,54 @@ def surrogate_id_check(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def invalid_sale_date_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Records left out of the fact: file, line number and sale date as stored."""
     return profiles.invalid_sale_date_rows(raw_records(spark, source_dir))
 
 
 def whitespace_residue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Text columns whose cleaned values still start or end with non-space white space."""
     return checks.whitespace_residue(clean_sales(spark, source_dir))
 
 
 def null_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """NULL and empty-after-trim counts of every raw column, in declared order."""
     return profiles.null_profile(raw_records(spark, source_dir))
 
 
 def source_file_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per delivered file: load time, records, records without a usable sale date."""
     return profiles.source_file_audit(clean_sales(spark, source_dir))
 
 
 def late_sale_rows(spark: SparkSession, source_dir: str, max_lag_days: int = 30) -> DataFrame:
+    """Records loaded more than ``max_lag_days`` days after their sale date."""
     return profiles.late_sale_rows(clean_sales(spark, source_dir), max_lag_days)
 
 
 def duplicate_sale_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales delivered more than once: fingerprints of identical cleaned records, copies and files."""
     return profiles.duplicate_sale_rows(clean_sales(spark, source_dir))
 
 
 def customer_email_variants(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cleaned e-mails that map to several customer members, with member and record counts."""
     clean = clean_sales(spark, source_dir)
     return profiles.customer_email_variants(entity_dimension(with_natural_keys(clean), CUSTOMER), clean)
 
 
 def product_name_variants(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Product names held by several product members, with member and fact counts."""
     star = staged_star(spark, source_dir)
     return profiles.product_name_variants(star["dim_product"], star["fact_sales"])
 
 
 def members_without_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per entity dimension: members, and members no fact references."""
     return profiles.members_without_sales(staged_star(spark, source_dir))
 
 
 def sales_wide(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every fact with all attributes of its members and its date."""
     return profiles.sales_wide(staged_star(spark, source_dir))
 
 
