@@ -124,17 +124,19 @@ def daily_revenue(
     ``delay``) passes its end; records for days already closed are dropped.
     """
     valid = clean_sales(stream).where(F.col("sale_date_parsed").isNotNull())
+    # The event time is the start of the sale day; grouping on it directly (one
+    # value per day) keeps days intact whatever the session time zone.
     timed = valid.withColumn("sale_time", F.col("sale_date_parsed").cast("timestamp"))
     daily = (
         timed.withWatermark("sale_time", delay)
-        .groupBy(F.window("sale_time", "1 day"))
+        .groupBy("sale_time")
         .agg(
             F.count(F.lit(1)).alias("sales"),
             F.sum("sale_quantity").alias("units"),
             F.sum("sale_total_price").alias("revenue"),
         )
         .select(
-            F.to_date(F.col("window.start")).alias("sale_date"),
+            F.to_date(F.col("sale_time")).alias("sale_date"),
             "sales",
             "units",
             F.col("revenue").cast("double").alias("revenue"),
