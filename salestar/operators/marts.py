@@ -267,14 +267,17 @@ def product_quality(fact: DataFrame, dim_product: DataFrame) -> DataFrame:
     return conform(attached, MART_TABLES["mart_product_quality"])
 
 
+# How each mart is built from the star tables (the seller dimension feeds none).
+MART_BUILDERS = {
+    "mart_sales_by_product": lambda s: sales_by_product(s["fact_sales"], s["dim_product"]),
+    "mart_sales_by_customer": lambda s: sales_by_customer(s["fact_sales"], s["dim_customer"]),
+    "mart_sales_by_time": lambda s: sales_by_time(s["fact_sales"], s["dim_date"]),
+    "mart_sales_by_store": lambda s: sales_by_store(s["fact_sales"], s["dim_store"]),
+    "mart_sales_by_supplier": lambda s: sales_by_supplier(s["fact_sales"], s["dim_supplier"], s["dim_product"]),
+    "mart_product_quality": lambda s: product_quality(s["fact_sales"], s["dim_product"]),
+}
+
+
 def build_marts(star: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """The six marts from star tables keyed by table name (the seller dimension feeds none)."""
-    fact = star["fact_sales"]
-    return {
-        "mart_sales_by_product": sales_by_product(fact, star["dim_product"]),
-        "mart_sales_by_customer": sales_by_customer(fact, star["dim_customer"]),
-        "mart_sales_by_time": sales_by_time(fact, star["dim_date"]),
-        "mart_sales_by_store": sales_by_store(fact, star["dim_store"]),
-        "mart_sales_by_supplier": sales_by_supplier(fact, star["dim_supplier"], star["dim_product"]),
-        "mart_product_quality": product_quality(fact, star["dim_product"]),
-    }
+    """The six marts from star tables keyed by table name."""
+    return {name: build(star) for name, build in MART_BUILDERS.items()}

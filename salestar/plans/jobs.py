@@ -76,7 +76,7 @@ def mart_sorted_write(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store each mart sorted by its declared key and verify the stored order when read back."""
     _, keys = declared_mart_layouts(layout_table(spark, source_dir))
     folder = scratch_dir(spark, "marts")
-    write_marts(marts.build_marts(staged_star(spark, source_dir)), folder, sort_keys=keys)
+    write_marts(staged_star(spark, source_dir), folder, sort_keys=keys)
     frames = [
         is_stored_sorted(spark, table_path(folder, name), keys[name]).select(
             F.lit(name).alias("table_name"), "row_count", "sorted"
@@ -143,7 +143,7 @@ def jdbc_roundtrip(spark: SparkSession, source_dir: str, connection=None) -> Dat
 def mart_jdbc_write(spark: SparkSession, source_dir: str, connection=None) -> DataFrame:
     """Write the six marts over JDBC, replacing earlier contents, and read every one back."""
     star = staged_star(spark, source_dir)
-    built = write_marts(marts.build_marts(star), scratch_dir(spark, "marts"))
+    built = write_marts(star, scratch_dir(spark, "marts"))
     connection = connection or jdbc.embedded_derby(f"marts_{uuid.uuid4().hex[:8]}")
     rows = []
     for name in MART_ORDER:

@@ -49,7 +49,7 @@ def staged_star(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
 def staged_marts(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
     """The six marts built from a staged star, stored sorted in a fresh scratch folder."""
     star = staged_star(spark, source_dir)
-    return write_marts(marts.build_marts(star), scratch_dir(spark, "marts"))
+    return write_marts(star, scratch_dir(spark, "marts"))
 
 
 # Cleaning
@@ -277,7 +277,7 @@ RANK_COLUMNS = [
 def surrogate_id_check(spark: SparkSession, source_dir: str) -> DataFrame:
     """Whether every surrogate id and every mart rank runs exactly 1..N."""
     star = staged_star(spark, source_dir)
-    built = write_marts(marts.build_marts(star), scratch_dir(spark, "marts"))
+    built = write_marts(star, scratch_dir(spark, "marts"))
     frames = [checks.consecutive_check(star[t], STAR_TABLES[t][0][0], t) for t in STAR_ORDER]
     frames += [checks.consecutive_check(built[t], c, t) for t, c in RANK_COLUMNS]
     union = frames[0]
@@ -342,7 +342,7 @@ def revenue_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sales, units and revenue per layer: valid raw records, the fact and the six marts."""
     valid = clean_sales(spark, source_dir).where(F.col("sale_date_parsed").isNotNull())
     star = staged_star(spark, source_dir)
-    built = write_marts(marts.build_marts(star), scratch_dir(spark, "marts"))
+    built = write_marts(star, scratch_dir(spark, "marts"))
     return profiles.revenue_reconciliation(valid, star["fact_sales"], built)
 
 

@@ -26,6 +26,7 @@ from pyspark.storagelevel import StorageLevel
 from salestar.model import ENTITIES
 from salestar.operators.checks import foreign_key_check, key_check, load_audit
 from salestar.operators.reports import row_counts
+from salestar.plans.concurrency import run_all
 from salestar.operators.cleaning import clean_sales, with_natural_keys
 from salestar.operators.star import date_dimension, entity_members, fact_rows, number_facts, number_members
 from salestar.schemas import STAR_ORDER, STAR_TABLES, conform
@@ -51,14 +52,18 @@ def stage_star(clean: DataFrame, staging: str) -> dict[str, DataFrame]:
     # columns it needs, and a lost executor never forces a recomputation.
     replace_table(with_natural_keys(clean), staging, "_keyed_records")
     keyed = read_table(spark, staging, "_keyed_records")
-    for entity in ENTITIES:
+
+    def build_entity(entity):
         # Members feed both the bucket counts and the numbering: compute them once.
         members = entity_members(keyed, entity).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             replace_table(number_members(members, entity, keep_key=True), staging, entity.table)
         finally:
             members.unpersist()
-    replace_table(date_dimension(keyed), staging, "dim_date")
+
+    tasks = {entity.table: (lambda e=entity: build_entity(e)) for entity in ENTITIES}
+    tasks["dim_date"] = lambda: replace_table(date_dimension(keyed), staging, "dim_date")
+    run_all(tasks)
     staged = {name: read_table(spark, staging, name) for name in STAR_ORDER[:-1]}
     key_maps = {entity.name: staged[entity.table] for entity in ENTITIES}
     replace_table(number_facts(fact_rows(keyed, key_maps, staged["dim_date"])), staging, "fact_sales")
