@@ -73,23 +73,29 @@ def stage_star(clean: DataFrame, staging: str) -> dict[str, DataFrame]:
 
 def check_star(star: dict[str, DataFrame]) -> list[str]:
     """Key and foreign-key findings on a star, as messages (empty when the star is sound)."""
+    results = run_all({"keys": lambda: key_check(star).collect(), "references": lambda: foreign_key_check(star).collect()})
     findings = []
-    for row in key_check(star).collect():
+    for row in results["keys"]:
         if row["null_keys"] or row["duplicate_keys"]:
             findings.append(
                 f"{row['table_name']}.{row['key_column']}: {row['null_keys']} NULL, {row['duplicate_keys']} duplicated"
             )
-    for row in foreign_key_check(star).collect():
+    for row in results["references"]:
         if row["orphan_rows"]:
             findings.append(f"fact_sales.{row['fk_column']}: {row['orphan_rows']} rows without a {row['parent_table']} row")
     return findings
 
 
 def publish(tables: dict[str, DataFrame], folder: str, order: list[str]) -> dict[str, DataFrame]:
-    """Replace each published table in ``order`` and return the published tables read back."""
+    """Replace the published tables, dimensions (concurrently) before the fact; return them read back.
+
+    Every table but the last in ``order`` is a dimension; the last (the fact)
+    is written only after all of them are in place.
+    """
     spark = next(iter(tables.values())).sparkSession
-    for name in order:
-        replace_table(tables[name], folder, name)
+    *dimensions, fact = order
+    run_all({name: (lambda n=name: replace_table(tables[n], folder, n)) for name in dimensions})
+    replace_table(tables[fact], folder, fact)
     return {name: read_table(spark, folder, name) for name in order}
 
 
