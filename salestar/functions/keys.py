@@ -22,3 +22,13 @@ def content_hash(columns: Sequence[str | Column]) -> Column:
         F.coalesce((F.col(c) if isinstance(c, str) else c).cast("string"), F.lit(NULL_TOKEN)) for c in columns
     ]
     return F.sha2(F.concat_ws(SEPARATOR, *parts), 256)
+
+
+def content_key(columns: Sequence[str | Column]) -> Column:
+    """The natural key as its 32-byte binary digest, for joins and numbering.
+
+    Binary values compare as unsigned bytes, which is the same order as their
+    lowercase hex text, so ids numbered by this key equal ids numbered by the
+    hex key, while every shuffle carries half the bytes.
+    """
+    return F.unhex(content_hash(columns))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from salestar.functions.cleaning import parse_us_date, parse_us_date_strict, trim_spaces
-from salestar.functions.keys import content_hash
+from salestar.functions.keys import content_hash, content_key
 from salestar.model import ENTITIES
 from salestar.schemas import PARSED_DATES, RAW_COLUMNS
 
@@ -39,8 +39,8 @@ def clean_sales(raw: DataFrame, strict: bool = False) -> DataFrame:
 
 
 def with_natural_keys(clean: DataFrame) -> DataFrame:
-    """Add the five entity natural keys (``customer_nk`` ... ``supplier_nk``) to cleaned records."""
-    return clean.select("*", *[content_hash(entity.raw_columns).alias(entity.key_column) for entity in ENTITIES])
+    """Add the five entity natural keys (``customer_nk`` ... ``supplier_nk``), as binary digests."""
+    return clean.select("*", *[content_key(entity.raw_columns).alias(entity.key_column) for entity in ENTITIES])
 
 
 def natural_keys(clean: DataFrame) -> DataFrame:

@@ -37,10 +37,12 @@ def _offsets(counts: DataFrame) -> DataFrame:
 
 
 def number_by_hash(df: DataFrame, key: str, out: str, prefix_length: int = 3, kind: str = "int") -> DataFrame:
-    """Number rows 1..N in ascending order of a lowercase hex key column (unique per row).
+    """Number rows 1..N in ascending order of a hash key column (unique per row).
 
-    ``prefix_length`` hex digits give ``16 ** prefix_length`` buckets (4,096 by
-    default), which bounds the broadcast offset table whatever the data size.
+    The key is lowercase hex text or a binary digest.  Its first
+    ``prefix_length`` characters (hex: ``16 ** prefix_length`` buckets) or bytes
+    (binary: ``256 ** prefix_length`` buckets) choose the bucket, which bounds
+    the broadcast offset table whatever the data size.
     """
     bucketed = df.withColumn(_BUCKET, F.substring(F.col(key), 1, prefix_length))
     counts = bucketed.groupBy(_BUCKET).agg(F.count(F.lit(1)).alias(_COUNT))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salestar.functions.keys import content_hash
+from salestar.functions.keys import content_key
 from salestar.model import ENTITIES, Entity
 from salestar.operators.joins import join_dimension
 from salestar.operators.numbering import number_by_hash, number_by_order
@@ -31,7 +31,7 @@ def entity_members(keyed: DataFrame, entity: Entity) -> DataFrame:
     sort-based aggregate.
     """
     attributes = [F.col(raw).alias(dim) for raw, dim in entity.attributes]
-    key = F.col(entity.key_column) if entity.key_column in keyed.columns else content_hash(entity.raw_columns)
+    key = F.col(entity.key_column) if entity.key_column in keyed.columns else content_key(entity.raw_columns)
     tuples = keyed.select(key.alias(entity.key_column), *attributes)
     smallest = tuples.groupBy(entity.key_column).agg(F.min(F.struct(*entity.columns)).alias(_MEMBER))
     return smallest.select(entity.key_column, *[F.col(f"{_MEMBER}.{c}").alias(c) for c in entity.columns])
@@ -43,8 +43,11 @@ def entity_dimension(keyed: DataFrame, entity: Entity, keep_key: bool = False) -
 
 
 def number_members(members: DataFrame, entity: Entity, keep_key: bool = False) -> DataFrame:
-    """Number distinct members 1..N in ascending natural-key order."""
-    numbered = number_by_hash(members, entity.key_column, entity.id_column)
+    """Number distinct members 1..N in ascending natural-key order.
+
+    The key is a binary digest; its first two bytes give 65,536 uniform buckets.
+    """
+    numbered = number_by_hash(members, entity.key_column, entity.id_column, prefix_length=2)
     columns = [entity.id_column, *entity.columns] + ([entity.key_column] if keep_key else [])
     dim = numbered.select(*columns)
     if keep_key:

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salestar.functions.keys import content_hash
+from salestar.functions.keys import content_key
 from salestar.model import ENTITIES
 from salestar.operators.cleaning import clean_sales, with_natural_keys
 from salestar.operators.numbering import number_by_hash, number_by_order
@@ -38,7 +38,7 @@ def _shift(df: DataFrame, column: str, offset: int) -> DataFrame:
 def incremental_star_load(new_raw: DataFrame, warehouse: str) -> DataFrame:
     """Append the star rows that ``new_raw`` adds to the star published under ``warehouse``.
 
-    Returns (table_name, appended): the rows appended to each table.
+    Returns (table_name, row_count): each table's rows after the append.
     """
     spark = new_raw.sparkSession
     star = read_star(spark, warehouse)
@@ -48,10 +48,10 @@ def incremental_star_load(new_raw: DataFrame, warehouse: str) -> DataFrame:
     key_maps: dict[str, DataFrame] = {}
     for entity in ENTITIES:
         existing = star[entity.table].select(
-            entity.id_column, content_hash(entity.columns).alias(entity.key_column)
+            entity.id_column, content_key(entity.columns).alias(entity.key_column)
         )
         fresh = entity_members(keyed, entity).join(existing.select(entity.key_column), entity.key_column, "left_anti")
-        numbered = _shift(number_by_hash(fresh, entity.key_column, entity.id_column), entity.id_column,
+        numbered = _shift(number_by_hash(fresh, entity.key_column, entity.id_column, prefix_length=2), entity.id_column,
                           _max_id(star[entity.table], entity.id_column))
         appended[entity.table] = conform(numbered, STAR_TABLES[entity.table])
         key_maps[entity.name] = existing.unionByName(numbered.select(entity.id_column, entity.key_column))
