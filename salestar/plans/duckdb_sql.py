@@ -12,7 +12,7 @@ from pathlib import Path
 SQL_FOLDER = Path(__file__).with_name("sql")
 
 
-def reference_sql(name: str) -> str:
+def duckdb_sql(name: str) -> str:
     """The SQL text of ``sql/<name>.sql``."""
     return (SQL_FOLDER / f"{name}.sql").read_text()
 

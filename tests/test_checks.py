@@ -17,6 +17,7 @@ def _table(spark, name, rows):
 
 
 def broken_star(spark):
+    # Made-up star tables with a duplicated and a NULL key and dangling foreign keys.
     day = dt.date(2021, 1, 1)
     return {
         "dim_customer": _table(spark, "dim_customer", [(1,), (1,), (None,)]),
