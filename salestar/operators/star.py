@@ -7,7 +7,7 @@ distributed (see :mod:`salestar.operators.numbering`).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salestar.functions.keys import content_key
@@ -59,11 +59,14 @@ def date_dimension(clean: DataFrame) -> DataFrame:
     """One row per distinct valid sale date with calendar parts; ``date_id`` in date order.
 
     Sunday is day 1 of the week.  The month name is the full English name.
+    Distinct dates are bounded by the calendar (366 a year, a few thousand in
+    practice) whatever the number of records, so after the partial-aggregated
+    ``distinct`` a single ordered window numbers them.
     """
     dates = clean.where(F.col("sale_date_parsed").isNotNull()).select(
         F.col("sale_date_parsed").alias("full_date")
     ).distinct()
-    numbered = number_by_order(dates, [F.col("full_date").asc()], "date_id")
+    numbered = dates.withColumn("date_id", F.row_number().over(Window.orderBy("full_date")))
     parts = numbered.select(
         "date_id",
         "full_date",
