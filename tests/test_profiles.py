@@ -75,3 +75,44 @@ def test_audit_laws(spark, sf001, name):
     else:
         assert sum(r["raw_rows"] for r in rows) == audit["raw_rows"]
         assert sum(r["invalid_sale_dates"] for r in rows) == audit["invalid_sale_dates"]
+
+
+def test_null_profile_matches_duckdb(spark, sf001):
+    got = [tuple(r) for r in queries.null_profile(spark, sf001).collect()]
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW sale_records AS SELECT * FROM read_parquet('{sf001}/sale_records.parquet')")
+    columns = con.execute("DESCRIBE sale_records").fetchall()
+    total = con.execute("SELECT count(*) FROM sale_records").fetchone()[0]
+    expected = []
+    for name, kind, *_ in columns:
+        nulls = con.execute(f"SELECT count(*) FROM sale_records WHERE {name} IS NULL").fetchone()[0]
+        empties = (
+            con.execute(f"SELECT count(*) FROM sale_records WHERE trim({name}, ' ') = ''").fetchone()[0]
+            if kind == "VARCHAR"
+            else None
+        )
+        expected.append((name, nulls, empties, total))
+    assert got == expected
+
+
+def test_revenue_reconciles_across_layers(spark, sf001):
+    rows = {r["layer"]: r for r in queries.revenue_reconciliation(spark, sf001).collect()}
+    base = rows.pop("valid_raw")
+    assert len(rows) == 7
+    for layer, row in rows.items():
+        if row["sales"] is not None:
+            assert row["sales"] == base["sales"], layer
+        if row["units"] is not None:
+            assert row["units"] == base["units"], layer
+        assert abs(row["revenue"] - base["revenue"]) <= 1e-6 * abs(base["revenue"]), layer
+
+
+def test_sales_wide_keeps_every_fact(spark, sf001):
+    from pyspark.sql import functions as F
+
+    wide = queries.sales_wide(spark, sf001)
+    fact = queries.fact_sales(spark, sf001)
+    assert len(wide.columns) == 59 and wide.columns[:9] == fact.columns
+    totals = lambda df: df.agg(F.count(F.lit(1)), F.sum("sale_quantity"), F.sum("sale_total_price")).collect()[0]
+    assert tuple(totals(wide)) == tuple(totals(fact))
+    assert wide.where(F.col("full_date").isNull() | F.col("product_name").isNull() & F.col("product_id").isNull()).count() == 0
