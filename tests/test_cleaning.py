@@ -69,3 +69,34 @@ def test_natural_key_encoding(spark):
     df = spark.createDataFrame([("a", None, Decimal("10.50"), dt.date(2021, 1, 5))], "s string, n string, d decimal(12,2), t date")
     got = df.select(content_hash(["s", "n", "d", "t"])).collect()[0][0]
     assert got == hashlib.sha256("a||<NULL>||10.50||2021-01-05".encode()).hexdigest()
+
+
+def test_parse_us_date_against_python_calendar(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    texts: list[str] = []
+
+    @settings(max_examples=400, deadline=None)
+    @given(
+        st.integers(0, 14), st.integers(0, 33), st.integers(0, 12000), st.booleans(), st.booleans(),
+    )
+    def collect(month, day, year, pad_month, short_year):
+        m = f"{month:02d}" if pad_month else str(month)
+        y = str(year % 100) if short_year else str(year)
+        texts.append(f"{m}/{day}/{y}")
+
+    collect()
+
+    def expected(text: str):
+        m, d, y = text.split("/")
+        if not (1 <= len(m) <= 2 and 1 <= len(d) <= 2 and len(y) == 4):
+            return None
+        try:
+            return dt.date(int(y), int(m), int(d))
+        except ValueError:
+            return None
+
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = {r[0]: r[1] for r in df.select("t", parse_us_date(F.col("t"))).collect()}
+    assert all(got[t] == expected(t) for t in texts)
