@@ -108,10 +108,11 @@ def star_build(raw: DataFrame, warehouse: str, run_id: str | None = None) -> Dat
     spark = raw.sparkSession
     run_id = run_id or uuid.uuid4().hex[:12]
     clean = clean_sales(spread_scan(raw))
-    audit = load_audit(clean).collect()[0]
-    log.info("loaded %s raw rows, %s without a usable sale date", audit["raw_rows"], audit["invalid_sale_dates"])
     staging = os.path.join(warehouse.rstrip("/"), "_staging", run_id)
     staged = stage_star(clean, staging)
+    # The audit reads one column of the staged cleaned records, not the source again.
+    audit = load_audit(read_table(spark, staging, "_keyed_records")).collect()[0]
+    log.info("loaded %s raw rows, %s without a usable sale date", audit["raw_rows"], audit["invalid_sale_dates"])
     findings = check_star(staged)
     if findings:
         raise CheckFailed("star checks failed: " + "; ".join(findings))
