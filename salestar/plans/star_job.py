@@ -2,7 +2,7 @@
 
 Stages:
 
-1. Clean (trim, parse dates) and log the load audit.
+1. Clean (trim, parse dates), stage the keyed records and log the load audit.
 2. Stage each entity dimension with its natural key, then the date dimension,
    then the fact, whose lookups read the staged keys back (accurate sizes let
    the planner broadcast small dimensions).
