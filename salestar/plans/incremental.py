@@ -9,11 +9,15 @@ new ones are numbered after the current maximum:
 * new sale dates get ``max(date_id) + 1 ..`` in date order;
 * new facts get ``max(sale_id) + 1 ..`` in the order of their eight columns.
 
-Existing rows are never rewritten: new rows are appended to each table.
+Existing rows are never rewritten: new rows are staged, the star as it would
+be after the append is checked (keys and foreign keys), and only then are the
+new rows appended to each table, dimensions before the fact.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +26,7 @@ from salestar.model import ENTITIES
 from salestar.operators.cleaning import clean_sales, with_natural_keys
 from salestar.operators.numbering import number_by_hash, number_by_order
 from salestar.operators.star import FACT_KEYS, FACT_MEASURES, entity_members, fact_rows
+from salestar.operators.reports import row_counts
 from salestar.plans.star_job import check_star, read_star
 from salestar.schemas import STAR_ORDER, STAR_TABLES, conform
 from salestar.sources.tables import table_path
@@ -78,12 +83,16 @@ def incremental_star_load(new_raw: DataFrame, warehouse: str) -> DataFrame:
     order = [F.col(c).asc_nulls_first() for c in FACT_KEYS + FACT_MEASURES]
     numbered_facts = _shift(number_by_order(facts, order, "sale_id"), "sale_id", _max_id(star["fact_sales"], "sale_id"))
     appended["fact_sales"] = conform(numbered_facts, STAR_TABLES["fact_sales"])
-    counts = []
+    # Stage the new rows, check the star as it would be after the append, and
+    # only then append: dimensions first, the fact last.
+    staging = table_path(warehouse, f"_incoming_{uuid.uuid4().hex[:12]}")
     for name in STAR_ORDER:
-        rows = appended[name]
-        rows.write.mode("append").parquet(table_path(warehouse, name))
-        counts.append((name, spark.read.parquet(table_path(warehouse, name)).count()))
-    findings = check_star(read_star(spark, warehouse))
+        appended[name].write.mode("overwrite").parquet(table_path(staging, name))
+    staged = {name: spark.read.parquet(table_path(staging, name)) for name in STAR_ORDER}
+    combined = {name: star[name].unionByName(staged[name]) for name in STAR_ORDER}
+    findings = check_star(combined)
     if findings:
-        raise RuntimeError("star checks failed after the incremental load: " + "; ".join(findings))
-    return spark.createDataFrame(counts, "table_name string, row_count bigint")
+        raise RuntimeError("star checks failed for the incremental load; nothing appended: " + "; ".join(findings))
+    for name in STAR_ORDER:
+        staged[name].write.mode("append").parquet(table_path(warehouse, name))
+    return row_counts(read_star(spark, warehouse))
