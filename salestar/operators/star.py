@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salestar.functions.keys import content_key
+from salestar.operators.cleaning import with_natural_keys
 from salestar.model import ENTITIES, Entity
 from salestar.operators.joins import join_dimension
 from salestar.operators.numbering import number_by_hash, number_by_order
@@ -116,9 +117,7 @@ def number_facts(facts: DataFrame) -> DataFrame:
 
 
 def build_star(clean: DataFrame) -> dict[str, DataFrame]:
-    """All seven star tables from cleaned records, as lazy DataFrames sharing one keyed input."""
-    from salestar.operators.cleaning import with_natural_keys
-
+    """All seven star tables from cleaned records, as DataFrames sharing one keyed input."""
     keyed = with_natural_keys(clean)
     keyed_dims = {entity.name: entity_dimension(keyed, entity, keep_key=True) for entity in ENTITIES}
     tables = {
