@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salestar.llm import byte_bpe, decontamination, toxicity, url_filter
+from salestar.llm import byte_bpe, decontamination, jaccard_join, toxicity, url_filter
 from salestar.session import checkpoint_root
 from salestar.sources.tables import read_source
 
@@ -69,3 +69,9 @@ def toxicity_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     model = toxicity.train(docs, read_source(spark, source_dir, "labels").where(fold_of(F.col("doc_id"), 3) != 1))
     scored = toxicity.measure(docs, model)
     return scored.select("doc_id", (fold_of(F.col("doc_id"), 3) == 1).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"), "n_matches", "density")
+
+
+def near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each document's group of near duplicates, named by the smallest document id in it."""
+    checkpoint_root(spark)
+    return jaccard_join.similar_groups(read_source(spark, source_dir, "documents"))
