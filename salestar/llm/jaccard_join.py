@@ -36,6 +36,8 @@ LEADING = 0.35
 COUNTERS = 1 << 20
 #: Pivots in a region per round, and documents compared with them in one task.
 PIVOTS, CHUNK = 256, 4096
+#: Documents with possible partners that one task handles.
+MEMBERS_IN_PART = 2_000
 REMEMBERED = 1_000_000
 MULTIPLIERS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F], np.uint64)
 
@@ -225,26 +227,27 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     pairs = kept.select(F.col("set_key").alias("a"), F.col("lowest").alias("b")).distinct()
     joined = connected_components(pairs).select(F.col("id").alias("set_key"), F.col("component").alias("region"))
     members = _sets(docs.join(named.join(joined, "set_key").select(F.col("id").alias("doc_id"), "region", "company"), "doc_id").withColumnRenamed("doc_id", "id"))
-    links = _link_members(members.dropDuplicates(["id"]).checkpoint())
+    parts = 1 + named.count() // MEMBERS_IN_PART
+    links = _link_members(members.dropDuplicates(["id"]).coalesce(parts).checkpoint(), parts)
     groups = connected_components(links)
     found = sizes.join(firsts, "set_key", "left").join(groups, "id", "left")
     return found.select("doc_id", "n_shingles", F.coalesce("component", "id", "doc_id").alias("component_id"))
 
 
-def _link_members(members: DataFrame) -> DataFrame:
+def _link_members(members: DataFrame, parts: int) -> DataFrame:
     """Edges that connect exactly the linked documents of each region (``id``, ``region``, ``company``, ``shingles``)."""
     region = Window.partitionBy("region")
     left = members.select("id", "region", "company", F.lit(False).alias("spent"), F.lit(True).alias("outside"))
     links = None
     while True:
         turn = region.orderBy("spent", F.desc("outside"), F.desc("company"), "id")
-        left = left.withColumns({"place": F.row_number().over(turn), "chunks": F.ceil(F.count("*").over(region) / CHUNK).cast("int")}).checkpoint()
+        left = left.withColumns({"place": F.row_number().over(turn), "chunks": F.ceil(F.count("*").over(region) / CHUNK).cast("int")}).coalesce(parts).checkpoint()
         pivots = left.where((F.col("place") <= PIVOTS) & ~F.col("spent"))
         here = members.drop("region", "company")
         measured = _measure(
             here.join(left.select("id", "region", F.pmod(F.xxhash64("id"), "chunks").cast("int").alias("chunk")), "id"),
             here.join(pivots.select("id", "region", "place", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)).alias("chunk")), "id"),
-        ).checkpoint()
+        ).coalesce(parts).checkpoint()
         links = measured.select("a", "b") if links is None else links.union(measured.select("a", "b"))
         # Only regions with more documents than pivots can have anyone left to compare.
         large = left.withColumn("members", F.count("*").over(region)).where(F.col("members") > PIVOTS)
@@ -259,6 +262,6 @@ def _link_members(members: DataFrame) -> DataFrame:
         border = F.min(F.when(F.col("outside") & ~F.col("spent"), F.col("distance"))).over(region)
         # Nearer to the lead pivot than this, a document is out of reach of all that still need comparing.
         state = state.withColumn("border", border).where(F.col("outside") & ~F.col("spent") | (F.col("distance") >= F.col("border") - (1 - LINKED / 100) - 1e-9))
-        left = state.select("id", "region", "company", "spent", "outside").checkpoint()
+        left = state.select("id", "region", "company", "spent", "outside").coalesce(parts).checkpoint()
         if left.isEmpty():
             return links

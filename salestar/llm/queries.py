@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salestar.llm import byte_bpe, decontamination, jaccard_join, toxicity, url_filter
+from salestar.llm import byte_bpe, decontamination, jaccard_join, quality_rules, toxicity, url_filter
 from salestar.session import checkpoint_root
 from salestar.sources.tables import read_source
 
@@ -75,3 +75,16 @@ def near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each document's group of near duplicates, named by the smallest document id in it."""
     checkpoint_root(spark)
     return jaccard_join.similar_groups(read_source(spark, source_dir, "documents"))
+
+
+def quality_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Counts behind each document's quality, and whether it passes the basic rules and the proven cutoffs of its language."""
+    checkpoint_root(spark)
+    docs = read_source(spark, source_dir, "documents").select("doc_id", "text", F.coalesce("lang", F.lit("")).alias("stratum"))
+    measured = quality_rules.measure(docs).drop("text").checkpoint()
+    labels = read_source(spark, source_dir, "labels").where("quality is not null").select("doc_id", (F.col("quality") == 1).alias("good"))
+    judged = quality_rules.apply_cutoffs(measured, quality_rules.proven_cutoffs(measured.join(labels, "doc_id")))
+    failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
+    return judged.select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", failed.alias("base_failed"), (~failed & F.col("passed")).alias("kept"), *quality_rules.CUTOFFS
+    )
