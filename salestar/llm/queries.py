@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salestar.llm import byte_bpe, decontamination, jaccard_join, quality_rules, toxicity, url_filter
+from salestar.llm import byte_bpe, decontamination, jaccard_join, line_dedup, quality_rules, toxicity, url_filter
 from salestar.session import checkpoint_root
 from salestar.sources.tables import read_source
 
@@ -88,3 +88,9 @@ def quality_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
     return judged.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", failed.alias("base_failed"), (~failed & F.col("passed")).alias("kept"), *quality_rules.CUTOFFS
     )
+
+
+def deduplicated_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Documents without the lines that repeat earlier ones, nearly or exactly, and how many went."""
+    checkpoint_root(spark)
+    return line_dedup.dedup_lines(read_source(spark, source_dir, "documents").select("doc_id", "text"))
