@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salestar.llm import byte_bpe, decontamination, jaccard_join, line_dedup, quality_rules, toxicity, url_filter
+from salestar.llm import byte_bpe, decontamination, hidden_markov, jaccard_join, line_dedup, quality_rules, toxicity, url_filter
 from salestar.session import checkpoint_root
 from salestar.sources.tables import read_source
 
@@ -94,3 +94,11 @@ def deduplicated_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """Documents without the lines that repeat earlier ones, nearly or exactly, and how many went."""
     checkpoint_root(spark)
     return line_dedup.dedup_lines(read_source(spark, source_dir, "documents").select("doc_id", "text"))
+
+
+def language_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each document's log10 probability under word frequencies and under a hidden Markov model; a tenth is held out."""
+    checkpoint_root(spark)
+    docs = read_source(spark, source_dir, "documents").select("doc_id", "text", (fold_of(F.col("doc_id"), 10) != 0).alias("training"))
+    scored = hidden_markov.score_texts(docs)
+    return scored.select("doc_id", (~F.col("training")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
