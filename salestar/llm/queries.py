@@ -12,10 +12,23 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salestar.llm import byte_bpe, decontamination, hidden_markov, jaccard_join, line_dedup, quality_rules, toxicity, url_filter
+from salestar.llm import (
+    byte_bpe,
+    decontamination,
+    hidden_markov,
+    jaccard_join,
+    license_scan,
+    line_dedup,
+    quality_rules,
+    surrogates,
+    toxicity,
+    url_filter,
+)
 from salestar.session import checkpoint_root
 from salestar.sources.tables import read_source
 
+#: Toxicity score from which a document is rejected.
+TOXIC = 0.7
 URL_RULES = (
     url_filter.Rule("net", "/", "block"),
     url_filter.Rule("example.net", "/en/", "allow"),
@@ -62,13 +75,17 @@ def benchmark_passages(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def toxicity_model(spark: SparkSession, docs: DataFrame, source_dir: str) -> toxicity.Model:
+    """The model learned from two thirds of the labels, by document id."""
+    checkpoint_root(spark)
+    return toxicity.train(docs, read_source(spark, source_dir, "labels").where(fold_of(F.col("doc_id"), 3) != 1))
+
+
 def toxicity_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each document's toxicity score; a third of the labels, by document id, is held out of training."""
     docs = read_source(spark, source_dir, "documents").select("doc_id", "text")
-    checkpoint_root(spark)
-    model = toxicity.train(docs, read_source(spark, source_dir, "labels").where(fold_of(F.col("doc_id"), 3) != 1))
-    scored = toxicity.measure(docs, model)
-    return scored.select("doc_id", (fold_of(F.col("doc_id"), 3) == 1).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"), "n_matches", "density")
+    scored = toxicity.measure(docs, toxicity_model(spark, docs, source_dir))
+    return scored.select("doc_id", (fold_of(F.col("doc_id"), 3) == 1).alias("held_out"), "score", (F.col("score") >= TOXIC).cast("int").alias("predicted"), "n_matches", "density")
 
 
 def near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -102,3 +119,16 @@ def language_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     docs = read_source(spark, source_dir, "documents").select("doc_id", "text", (fold_of(F.col("doc_id"), 10) != 0).alias("training"))
     scored = hidden_markov.score_texts(docs)
     return scored.select("doc_id", (~F.col("training")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def licenses(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each document's licence, its own or inherited; a document's path is its source, its language and its id."""
+    checkpoint_root(spark)
+    docs = read_source(spark, source_dir, "documents")
+    return license_scan.scan(docs.select("doc_id", "text", F.concat_ws("/", "source", "lang", F.col("doc_id").cast("string")).alias("path")))
+
+
+def pseudonymised_texts(spark: SparkSession, source_dir: str, key: str = "change-me") -> DataFrame:
+    """Documents with personal data replaced by surrogates drawn from ``key``, and how many entities each held."""
+    checkpoint_root(spark)
+    return surrogates.replace_entities(read_source(spark, source_dir, "documents").select("doc_id", "text"), key)
