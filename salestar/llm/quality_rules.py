@@ -1,7 +1,7 @@
 """Quality rules whose cutoffs are proven on labelled texts to lose few good ones.
 
 Texts are measured by a few shares (symbols, repeated lines, repeated passages,
-long words).  For each share the declared cutoffs are tried from the most lenient
+capitals).  For each share the declared cutoffs are tried from the most lenient
 to the strictest on the labelled good texts of a stratum.  A cutoff stands only if the
 exact binomial (Clopper-Pearson) bound says that it rejects at most the allowed share
 of good texts; the first one that fails ends the series, so the series counts as one
@@ -23,7 +23,6 @@ CUTOFFS = {
     "symbol_share": (0.5, 0.3, 0.2, 0.1, 0.05),
     "repeated_line_share": (0.8, 0.6, 0.4, 0.3, 0.2),
     "repeated_word_share": (0.8, 0.6, 0.4, 0.3, 0.2),
-    "lone_symbol_share": (0.5, 0.4, 0.3, 0.2),
     "shouted_share": (0.9, 0.7, 0.5, 0.3),
 }
 
@@ -38,16 +37,18 @@ def repeated_words(words: Column) -> Column:
 
     Windows are compared by 64-bit hashes.
     """
-    places = F.sequence(F.lit(1), F.size(words) - WINDOW + 1)
-    hashes = F.transform(places, lambda i: F.xxhash64(F.slice(words, i, WINDOW)))
+    # Hashes of one word make those of two, of four and of eight.
+    doubled = lambda step: lambda hashes: F.transform(hashes, lambda h, i: F.xxhash64(h, F.get(hashes, i + step)))
+    hashes = once(once(once(F.transform(words, lambda word: F.xxhash64(word)), doubled(1)), doubled(2)), doubled(4))
+    hashes = once(hashes, lambda hashes: F.slice(hashes, 1, F.size(hashes) - WINDOW + 1))
 
     def count(hashes: Column) -> Column:
-        return F.when(F.size(F.array_distinct(hashes)) == F.size(hashes), F.lit(0)).otherwise(once(F.array_sort(F.transform(hashes, lambda h, i: F.struct(h.alias("h"), i.alias("i")))), covered))
+        return F.when(F.size(F.array_distinct(hashes)) == F.size(hashes), F.lit(0)).otherwise(once(F.sort_array(F.transform(hashes, lambda h, i: F.struct(h.alias("h"), i.alias("i")))), covered))
 
     def covered(ordered: Column) -> Column:
         same = lambda x, j: F.coalesce(F.get(ordered, j)["h"] == x["h"], F.lit(False))
         repeated = F.transform(F.filter(ordered, lambda x, j: same(x, j - 1) | same(x, j + 1)), lambda x: x["i"])
-        return once(F.array_sort(repeated), lambda at: F.aggregate(F.transform(at, lambda i, j: F.least(F.coalesce(F.get(at, j + 1) - i, F.lit(WINDOW)), F.lit(WINDOW))), F.lit(0), lambda total, n: total + n))
+        return once(F.sort_array(repeated), lambda at: F.aggregate(F.transform(at, lambda i, j: F.least(F.coalesce(F.get(at, j + 1) - i, F.lit(WINDOW)), F.lit(WINDOW))), F.lit(0), lambda total, n: total + n))
 
     return F.when(F.size(words) <= WINDOW, F.lit(0)).otherwise(once(hashes, count)).cast("long")
 
@@ -61,14 +62,13 @@ def measure(docs: DataFrame, text_col: str = "text") -> DataFrame:
     Existing columns of these names are replaced.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
-    words = F.filter(F.split(text, SPACE), lambda word: word != "")
+    words = F.array_remove(F.split(text, SPACE), "")
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
 
     def counts(words: Column) -> Column:
         joined = F.array_join(words, "")
         return F.struct(
             F.size(words).cast("long").alias("n_words"), F.char_length(joined).cast("long").alias("word_chars"), repeated_words(words).alias("n_repeat_words"),
-            F.size(F.filter(words, lambda word: word.rlike(r"^[^\p{L}\p{N}]+$"))).cast("long").alias("n_lone_symbols"),
         )
 
     line_counts = once(lines, lambda lines: F.struct(F.size(lines).cast("long").alias("n_lines"), (F.size(lines) - F.size(F.array_distinct(lines))).cast("long").alias("n_dup_lines")))
@@ -78,7 +78,6 @@ def measure(docs: DataFrame, text_col: str = "text") -> DataFrame:
             "__lines": line_counts,
             "n_symbols": (F.char_length(text) - F.char_length(F.regexp_replace(text, r"[#*$%&|<>]", ""))).cast("long"),
             "__capitals": F.char_length(F.regexp_replace(text, r"\P{Lu}+", "")),
-            "__letters": F.char_length(F.regexp_replace(text, r"\P{L}+", "")),
         }
     )
     share = lambda part, whole: F.coalesce(F.try_divide(part.cast("double"), whole), F.lit(0.0))
@@ -87,10 +86,9 @@ def measure(docs: DataFrame, text_col: str = "text") -> DataFrame:
         "symbol_share": share(F.col("n_symbols"), F.col("__words.word_chars")),
         "repeated_line_share": share(F.col("__lines.n_dup_lines"), F.col("__lines.n_lines")),
         "repeated_word_share": share(F.col("__words.n_repeat_words"), F.col("__words.n_words")),
-        "lone_symbol_share": share(F.col("__words.n_lone_symbols"), F.col("__words.n_words")),
-        "shouted_share": share(F.col("__capitals"), F.col("__letters")),
+        "shouted_share": share(F.col("__capitals"), F.col("__words.word_chars")),
     }
-    return measured.withColumns(named | shares).drop("__words", "__lines", "__capitals", "__letters")
+    return measured.withColumns(named | shares).drop("__words", "__lines", "__capitals")
 
 
 def binomial_tail(rows: Column, rejected: Column, share: float) -> Column:

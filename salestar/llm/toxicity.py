@@ -156,13 +156,14 @@ def rising_curve(x: np.ndarray, y: np.ndarray, blocks: int = 64) -> tuple[list[f
     order = np.argsort(x, kind="stable")
     x, y = x[order], y[order]
     least = max(20, len(x) // blocks)
-    pools: list[list[float]] = []  # first x, rows, positives
+    pools: list[list[float]] = []  # from which x on, rows, positives
     start = 0
     while start < len(x):
         end = int(np.searchsorted(x, x[min(start + least, len(x)) - 1], "right"))
         if len(x) - end < least and x[end - 1] > x[start]:
             end = len(x)
-        pools.append([float(x[start]), end - start, float(y[start:end].sum())])
+        # A block begins halfway from the values before it.
+        pools.append([float(x[start] + x[max(start - 1, 0)]) / 2, end - start, float(y[start:end].sum())])
         while len(pools) > 1 and pools[-2][2] * pools[-1][1] >= pools[-1][2] * pools[-2][1]:
             _, rows, positives = pools.pop()
             pools[-1][1] += rows
