@@ -10,8 +10,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A US calendar date as delivered: month/day/year, 1-2 digit month and day, 4-digit year.
-US_DATE_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
-US_DATE_PATTERN_GROUPS = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$"
+US_DATE_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z"
+US_DATE_PATTERN_GROUPS = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})\z"
 
 
 def trim_spaces(column: Column) -> Column:
@@ -34,11 +34,9 @@ def parse_us_date(text: Column) -> Column:
     return F.when(text.rlike(US_DATE_PATTERN), iso.try_cast("date"))
 
 
-def parse_us_date_strict(text: Column, label: str) -> Column:
-    """Like :func:`parse_us_date`, but a non-NULL text that is not a valid date fails the job."""
-    parsed = parse_us_date(text)
-    failure = F.raise_error(F.concat(F.lit(f"malformed date in {label}: '"), text, F.lit("'")))
-    return F.when(text.isNotNull() & parsed.isNull(), failure).otherwise(parsed)
+def malformed_us_date(text: Column) -> Column:
+    """True for a non-NULL text that :func:`parse_us_date` cannot read."""
+    return text.isNotNull() & parse_us_date(text).isNull()
 
 
 def leading_or_trailing_whitespace(column: Column) -> Column:

@@ -19,7 +19,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.storagelevel import StorageLevel
 
 from salestar.session import checkpoint_root
 
@@ -76,13 +75,10 @@ def number_by_order(
     if split_ties:
         df = df.withColumn(_TIE, F.rand(17))
         keys.append(F.col(_TIE).asc())
-    # The range partitioner samples its input in a separate job; keep the input
-    # so that it is computed once, until the sorted copy is written.
-    source = df.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        frozen = source.repartitionByRange(partitions, *keys).sortWithinPartitions(*keys).checkpoint(eager=True)
-    finally:
-        source.unpersist()
+    # The range partitioner reads its input twice. A checkpoint, unlike a cache, gives
+    # both readings the same random keys even if an executor is lost in between.
+    source = df.checkpoint(eager=True)
+    frozen = source.repartitionByRange(partitions, *keys).sortWithinPartitions(*keys).checkpoint(eager=True)
     if split_ties:
         frozen = frozen.drop(_TIE)
     positioned = frozen.select(

@@ -46,30 +46,20 @@ def cardinality_profile(raw: DataFrame) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
-def approx_cardinality_profile(raw: DataFrame, lg_config_k: int = 14, exact_below: int = 200) -> DataFrame:
+def approx_cardinality_profile(raw: DataFrame, lg_config_k: int = 14) -> DataFrame:
     """HyperLogLog sketch estimates of the profiled distinct counts, in one pass over the records.
 
     Each column set is hashed to one 64-bit value that also encodes which
     columns are NULL, so a NULL counts as a value; one DataSketches HLL sketch
     per set (``2 ** lg_config_k`` buckets, about 0.8% standard error at 14) is
     built with partial aggregation, so the cost is one scan and tiny buffers at
-    any scale, and sketches could be merged across loads.  The eight estimates
-    come back to the driver; any set estimated below ``exact_below`` is then
-    recounted exactly, which is cheap because it has few distinct values.
+    any scale.  Such a sketch holds small counts exactly.
     """
-    hashed = {name: _profile_hash(columns) for name, columns in CARDINALITY_PROFILES}
     sketches = raw.agg(
-        *[F.hll_sketch_estimate(F.hll_sketch_agg(h, lg_config_k)).alias(name) for name, h in hashed.items()]
+        *[F.hll_sketch_estimate(F.hll_sketch_agg(_profile_hash(columns), lg_config_k)).alias(name) for name, columns in CARDINALITY_PROFILES]
     )
-    row = sketches.collect()[0]
-    frames = []
-    for name, _ in CARDINALITY_PROFILES:
-        if row[name] < exact_below:
-            count = raw.select(hashed[name].alias("h")).distinct().agg(F.count(F.lit(1)).alias("distinct_count"))
-        else:
-            count = raw.sparkSession.createDataFrame([(row[name],)], "distinct_count bigint")
-        frames.append(count.select(F.lit(name).alias("profile"), F.col("distinct_count").cast("bigint")))
-    return reduce(lambda a, b: a.unionByName(b), frames)
+    pairs = [F.struct(F.lit(name).alias("profile"), F.col(name).cast("bigint").alias("distinct_count")) for name, _ in CARDINALITY_PROFILES]
+    return sketches.select(F.inline(F.array(*pairs)))
 
 
 def _profile_hash(columns: list[str]):

@@ -85,24 +85,27 @@ FACT_MEASURES = ["sale_quantity", "sale_total_price"]
 FACT_KEYS = ["customer_id", "seller_id", "product_id", "store_id", "supplier_id", "date_id"]
 
 
-def fact_rows(keyed: DataFrame, key_maps: dict[str, DataFrame], dim_date: DataFrame) -> DataFrame:
+def fact_rows(keyed: DataFrame, key_maps: dict[str, DataFrame], dim_date: DataFrame | None) -> DataFrame:
     """Swap each entity's natural key and the sale date for surrogate ids; not yet numbered.
 
     ``key_maps`` maps an entity name to a DataFrame of (``<entity>_nk``, ``<entity>_id``).
     Only records with a valid sale date become facts; every lookup is an inner
-    equi-join that cannot drop a record, since every key has a member.
+    equi-join that cannot drop a record, since every key has a member.  Entities
+    without a map and a missing ``dim_date`` are left out of the fact.
     """
+    entities = [entity for entity in ENTITIES if entity.name in key_maps]
     facts = keyed.where(F.col("sale_date_parsed").isNotNull()).select(
-        *[entity.key_column for entity in ENTITIES],
+        *[entity.key_column for entity in entities],
         F.col("sale_date_parsed").alias("full_date"),
         F.col("sale_quantity").cast("int").alias("sale_quantity"),
         F.col("sale_total_price").cast("decimal(14,2)").alias("sale_total_price"),
     )
-    for entity in ENTITIES:
+    for entity in entities:
         lookup = key_maps[entity.name].select(entity.key_column, entity.id_column)
         facts = join_dimension(facts, lookup, entity.key_column).drop(entity.key_column)
-    facts = join_dimension(facts, dim_date.select("full_date", "date_id"), "full_date", bounded=True)
-    return facts.select(*FACT_KEYS, *FACT_MEASURES)
+    if dim_date is not None:
+        facts = join_dimension(facts, dim_date.select("full_date", "date_id"), "full_date", bounded=True)
+    return facts.select(*[key for key in FACT_KEYS if key in facts.columns], *FACT_MEASURES)
 
 
 def number_facts(facts: DataFrame) -> DataFrame:

@@ -18,11 +18,11 @@ from pyspark.storagelevel import StorageLevel
 from salestar.operators import marts
 from salestar.plans.marts_job import is_stored_sorted, marts_build, write_marts
 from salestar.plans.queries import layout_table, raw_records, staged_star
-from salestar.plans.star_job import read_star, star_build
+from salestar.plans.star_job import IncompleteLoad, read_star, star_build
 from salestar.schemas import MART_ORDER, STAR_ORDER, Declarations, layout_from_ddl
 from salestar.session import scratch_dir
 from salestar.sources import jdbc
-from salestar.sources.tables import read_table, replace_table, table_path
+from salestar.sources.tables import read_table, replace_table, table_exists, table_path
 
 log = logging.getLogger(__name__)
 
@@ -59,6 +59,24 @@ def marts_build_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return marts_build(spark, warehouse, table_path(warehouse, "marts"), layouts, keys)
 
 
+def gated_star_build(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Run the star job behind its row-count gate: first expecting a record too many, then the true count.
+
+    The first run must stop before it writes anything; ``written_early`` tells
+    whether a table existed after it.
+    """
+    raw = raw_records(spark, source_dir)
+    warehouse, rows = scratch_dir(spark, "warehouse"), raw.count()
+    try:
+        star_build(raw, warehouse, expected_rows=rows + 1)
+    except IncompleteLoad as stopped:
+        log.info("stopped as expected: %s", stopped)
+    early = {name: table_exists(spark, warehouse, name) for name in STAR_ORDER}
+    built = star_build(raw, warehouse, expected_rows=rows)
+    flags = spark.createDataFrame(list(early.items()), "table_name string, written_early boolean")
+    return flags.join(built, "table_name").select("table_name", "written_early", "row_count")
+
+
 def full_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     """Run the star job twice on the same input and location; compare with the first run's tables."""
     raw = raw_records(spark, source_dir)
@@ -122,12 +140,14 @@ def files_to_marts(spark: SparkSession, source_dir: str, expected_rows: int | No
     return spark.createDataFrame(counts, "raw_rows bigint, fact_rows bigint, date_rows bigint")
 
 
-def jdbc_roundtrip(spark: SparkSession, source_dir: str, connection=None) -> DataFrame:
+def jdbc_roundtrip(spark: SparkSession, source_dir: str, connection=None, partitions: int | None = None) -> DataFrame:
     """Write the seven star tables over JDBC, dimensions before the fact, and read them back in ranges.
 
     Without a ``connection`` the target is an in-memory database inside this
-    application's JVM.
+    application's JVM.  ``partitions`` is the number of parallel reads, by default
+    one for each core.
     """
+    partitions = partitions or spark.sparkContext.defaultParallelism
     star = staged_star(spark, source_dir)
     connection = connection or jdbc.embedded_derby(f"star_{uuid.uuid4().hex[:8]}")
     for name in STAR_ORDER:
@@ -135,7 +155,7 @@ def jdbc_roundtrip(spark: SparkSession, source_dir: str, connection=None) -> Dat
     rows = []
     for name in STAR_ORDER:
         key = star[name].columns[0]
-        back = jdbc.with_columns_of(jdbc.read_ranges(spark, connection, name, key), star[name])
+        back = jdbc.with_columns_of(jdbc.read_ranges(spark, connection, name, key, partitions), star[name])
         rows.append((name, star[name].count(), back.count(), same_rows(back, star[name])))
     return spark.createDataFrame(rows, "table_name string, rows_written bigint, rows_read bigint, same boolean")
 
@@ -153,7 +173,7 @@ def mart_jdbc_write(spark: SparkSession, source_dir: str, connection=None) -> Da
     return spark.createDataFrame(rows, "table_name string, rows_written bigint, rows_read bigint, same boolean")
 
 
-def jdbc_raw_read(spark: SparkSession, source_dir: str, connection=None, partitions: int = 4) -> DataFrame:
+def jdbc_raw_read(spark: SparkSession, source_dir: str, connection=None, partitions: int | None = None) -> DataFrame:
     """Store the raw records in a database, then read them back in parallel ranges of ``id``.
 
     This is the star job's JDBC source: each task reads one ``id`` range (NULL
@@ -162,5 +182,5 @@ def jdbc_raw_read(spark: SparkSession, source_dir: str, connection=None, partiti
     raw = raw_records(spark, source_dir)
     connection = connection or jdbc.embedded_derby(f"raw_{uuid.uuid4().hex[:8]}")
     jdbc.replace_table(raw, connection, "sale_records")
-    back = jdbc.read_ranges(spark, connection, "sale_records", "id", partitions)
+    back = jdbc.read_ranges(spark, connection, "sale_records", "id", partitions or spark.sparkContext.defaultParallelism)
     return jdbc.with_columns_of(back, raw)

@@ -19,7 +19,7 @@ from salestar.operators.cleaning import natural_keys as natural_key_columns
 from salestar.operators.cleaning import with_natural_keys
 from salestar.operators.star import date_dimension, entity_dimension
 from salestar.plans.marts_job import write_marts
-from salestar.plans.star_job import materialize_star
+from salestar.plans.star_job import materialize_part, materialize_star
 from salestar.schemas import (
     MART_ORDER,
     STAR_ORDER,
@@ -46,6 +46,11 @@ def staged_star(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
     return materialize_star(raw_records(spark, source_dir), scratch_dir(spark, "star"))
 
 
+def star_part(spark: SparkSession, source_dir: str, *entities: Entity, dates: bool = False) -> dict[str, DataFrame]:
+    """The fact with only the dimensions that a report reads."""
+    return materialize_part(raw_records(spark, source_dir), scratch_dir(spark, "star-part"), entities, dates)
+
+
 def staged_marts(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
     """The six marts built from a staged star, stored sorted in a fresh scratch folder."""
     star = staged_star(spark, source_dir)
@@ -126,43 +131,43 @@ def fact_sales(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def mart_sales_by_product(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per product with sales: units, revenue, its price, rating and reviews, and a unique revenue rank."""
-    star = staged_star(spark, source_dir)
+    star = star_part(spark, source_dir, PRODUCT)
     return marts.sales_by_product(star["fact_sales"], star["dim_product"])
 
 
 def mart_sales_by_customer(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per customer with sales: purchases, spend, mean check and a unique spend rank."""
-    star = staged_star(spark, source_dir)
+    star = star_part(spark, source_dir, CUSTOMER)
     return marts.sales_by_customer(star["fact_sales"], star["dim_customer"])
 
 
 def mart_sales_by_time(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per calendar month with sales: sale count, revenue, mean units and mean value, in date order."""
-    star = staged_star(spark, source_dir)
+    star = star_part(spark, source_dir, dates=True)
     return marts.sales_by_time(star["fact_sales"], star["dim_date"])
 
 
 def mart_sales_by_store(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per store with sales: sale count, revenue, mean check and a unique revenue rank."""
-    star = staged_star(spark, source_dir)
+    star = star_part(spark, source_dir, STORE)
     return marts.sales_by_store(star["fact_sales"], star["dim_store"])
 
 
 def mart_sales_by_supplier(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per supplier with sales: units, revenue, fact-weighted mean product price and a revenue rank."""
-    star = staged_star(spark, source_dir)
+    star = star_part(spark, source_dir, SUPPLIER, PRODUCT)
     return marts.sales_by_supplier(star["fact_sales"], star["dim_supplier"], star["dim_product"])
 
 
 def mart_product_quality(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per product with sales: rating, reviews times facts, units, revenue, best and worst rating ranks, global correlation."""
-    star = staged_star(spark, source_dir)
+    star = star_part(spark, source_dir, PRODUCT)
     return marts.product_quality(star["fact_sales"], star["dim_product"])
 
 
 def rating_sales_corr(spark: SparkSession, source_dir: str) -> DataFrame:
     """Pearson correlation of product rating with units sold over individual sales."""
-    star = staged_star(spark, source_dir)
+    star = star_part(spark, source_dir, PRODUCT)
     return marts.rating_sales_correlation(star["fact_sales"], star["dim_product"])
 
 
@@ -181,7 +186,7 @@ def entry_monthly_sales(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def monthly_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Year, month, month name, revenue and mean order value of the monthly mart, in date order."""
-    return reports.monthly_report(staged_marts(spark, source_dir)["mart_sales_by_time"])
+    return reports.monthly_report(mart_sales_by_time(spark, source_dir))
 
 
 def top10_products(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -196,7 +201,7 @@ def top5_products(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def peak_month(spark: SparkSession, source_dir: str) -> DataFrame:
     """The month with the highest exact revenue, ties to the earliest; no row without sales."""
-    star = staged_star(spark, source_dir)
+    star = star_part(spark, source_dir, dates=True)
     return reports.peak_month(marts.sales_by_time(star["fact_sales"], star["dim_date"], keep_exact=True))
 
 

@@ -19,18 +19,20 @@ from __future__ import annotations
 import logging
 import os
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.storagelevel import StorageLevel
 
-from salestar.model import ENTITIES
+from salestar.functions.keys import content_key
+from salestar.model import ENTITIES, Entity
 from salestar.operators.checks import foreign_key_check, key_check, load_audit
 from salestar.operators.reports import row_counts
 from salestar.plans.concurrency import run_all
 from salestar.operators.cleaning import clean_sales, with_natural_keys
-from salestar.operators.star import date_dimension, entity_members, fact_rows, number_facts, number_members
+from salestar.operators.star import FACT_MEASURES, date_dimension, entity_members, fact_rows, number_facts, number_members
 from salestar.schemas import STAR_ORDER, STAR_TABLES, conform
-from salestar.sources.tables import read_table, replace_table, spread_scan
+from salestar.sources.tables import read_table, replace_table
 
 log = logging.getLogger(__name__)
 
@@ -99,15 +101,22 @@ def publish(tables: dict[str, DataFrame], folder: str, order: list[str]) -> dict
     return {name: read_table(spark, folder, name) for name in order}
 
 
-def star_build(raw: DataFrame, warehouse: str, run_id: str | None = None) -> DataFrame:
+class IncompleteLoad(RuntimeError):
+    """The raw load does not hold the expected number of records."""
+
+
+def star_build(raw: DataFrame, warehouse: str, run_id: str | None = None, expected_rows: int | None = None) -> DataFrame:
     """Build, check and publish the star from raw records; one row per table written.
 
     Returns (table_name, row_count).  Staged files of the run live under
-    ``<warehouse>/_staging/<run_id>``.
+    ``<warehouse>/_staging/<run_id>``.  With ``expected_rows``, a raw load of
+    any other size raises :class:`IncompleteLoad` before anything is written.
     """
     spark = raw.sparkSession
+    if expected_rows is not None and (rows := raw.count()) != expected_rows:
+        raise IncompleteLoad(f"the raw load holds {rows} records, not {expected_rows}")
     run_id = run_id or uuid.uuid4().hex[:12]
-    clean = clean_sales(spread_scan(raw))
+    clean = clean_sales(raw)
     staging = os.path.join(warehouse.rstrip("/"), "_staging", run_id)
     staged = stage_star(clean, staging)
     # The audit reads one column of the staged cleaned records, not the source again.
@@ -126,6 +135,30 @@ def published_counts(spark: SparkSession, tables: dict[str, DataFrame]) -> DataF
     return spark.createDataFrame(rows, "table_name string, row_count bigint")
 
 
+def materialize_part(raw: DataFrame, folder: str, entities: Sequence[Entity] = (), dates: bool = False) -> dict[str, DataFrame]:
+    """Only the named dimensions and an unnumbered fact that refers to them, staged in ``folder``.
+
+    Reports on one or two dimensions need neither the others nor ``sale_id``,
+    the most expensive parts of a whole star.
+    """
+    spark = raw.sparkSession
+    clean = clean_sales(raw)
+    columns = dict.fromkeys([c for entity in entities for c in entity.raw_columns] + ["sale_date_parsed", *FACT_MEASURES])
+    keys = [content_key(entity.raw_columns).alias(entity.key_column) for entity in entities]
+    replace_table(clean.select(*columns, *keys), folder, "_keyed_records")
+    keyed = read_table(spark, folder, "_keyed_records")
+    tables = {}
+    for entity in entities:
+        replace_table(number_members(entity_members(keyed, entity), entity, keep_key=True), folder, entity.table)
+        tables[entity.table] = read_table(spark, folder, entity.table)
+    if dates:
+        replace_table(date_dimension(keyed), folder, "dim_date")
+        tables["dim_date"] = read_table(spark, folder, "dim_date")
+    maps = {entity.name: tables[entity.table] for entity in entities}
+    replace_table(fact_rows(keyed, maps, tables.get("dim_date")), folder, "fact_sales")
+    return {name: conform(df, STAR_TABLES[name]) for name, df in tables.items()} | {"fact_sales": read_table(spark, folder, "fact_sales")}
+
+
 def read_star(spark: SparkSession, warehouse: str) -> dict[str, DataFrame]:
     """The seven published star tables under ``warehouse``."""
     return {name: read_table(spark, warehouse, name) for name in STAR_ORDER}
@@ -133,4 +166,4 @@ def read_star(spark: SparkSession, warehouse: str) -> dict[str, DataFrame]:
 
 def materialize_star(raw: DataFrame, folder: str) -> dict[str, DataFrame]:
     """Stage the star from raw records in ``folder`` (no checks, no publishing) for reports to read."""
-    return stage_star(clean_sales(spread_scan(raw)), folder)
+    return stage_star(clean_sales(raw), folder)

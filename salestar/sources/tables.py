@@ -1,14 +1,16 @@
 """Parquet table store: reading source tables and replacing published tables.
 
 A published table is a folder of Parquet files.  Spark's file commit protocol
-makes each write all-or-nothing (files become visible at job commit), and
-``overwrite`` replaces the previous contents, so a rerun never appends.
+makes each write's files appear at job commit.  ``overwrite`` removes the previous
+contents first, so a rerun never appends, but a crash while a table is being
+replaced leaves that table missing until the job runs again.
 """
 
 from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -21,26 +23,20 @@ def read_source(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, f"{name}.parquet"))
 
 
-def spread_scan(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer partitions than the cluster has cores.
-
-    Parquet splits only at row-group boundaries, so a small table stored as one
-    row group is read by a single task, and heavy per-row work before the first
-    shuffle (trimming, date parsing, five SHA-256 keys) would run on one core.
-    Inputs large enough to matter yield many partitions and come back unchanged,
-    with no extra shuffle.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read a table written by :func:`replace_table`."""
     return spark.read.parquet(table_path(folder, name))
 
 
+def table_exists(spark: SparkSession, folder: str, name: str) -> bool:
+    """Whether :func:`replace_table` has written a table ``name`` under ``folder``."""
+    try:
+        read_table(spark, folder, name)
+    except AnalysisException:
+        return False
+    return True
+
+
 def replace_table(df: DataFrame, folder: str, name: str) -> str:
     """Write ``df`` as table ``name`` under ``folder``, replacing any previous contents."""
     path = table_path(folder, name)

@@ -100,3 +100,15 @@ def test_parse_us_date_against_python_calendar(spark):
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     got = {r[0]: r[1] for r in df.select("t", parse_us_date(F.col("t"))).collect()}
     assert all(got[t] == expected(t) for t in texts)
+
+
+def test_dates_end_where_the_text_ends(spark):
+    texts = spark.createDataFrame([("3/4/2022\n",), ("3/4/2022",)], "t string")
+    assert [r[0] is None for r in texts.select(parse_us_date(F.col("t"))).collect()] == [True, False]
+
+
+def test_strict_cleaning_cannot_be_skipped(spark, sf0001):
+    from salestar.plans.queries import clean_sales_strict
+
+    with pytest.raises(Exception, match="malformed date"):
+        clean_sales_strict(spark, sf0001).count()
