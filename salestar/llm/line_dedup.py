@@ -1,21 +1,22 @@
 """Fuzzy line deduplication: of lines that repeat across a corpus, nearly or exactly, one stays.
 
 Lines are normalised to lower-case words.  Each distinct line gets a 64-bit SimHash
-of its words.  Two hashes that differ in at most three of their 64 bits agree on at
-least two of five blocks, so lines meet through the ten pairs of blocks; what meets is
-compared by edit distance.  In a meeting place with many lines, one leads: all others
-are compared with it, and those unlike it go on with a next leader, so no pairs are
-listed.  Everything is built-in DataFrame work.
+of its words.  Lines of one hash are compared by edit distance with the first of them,
+which then stands for all that resemble it.  Two hashes that differ in at most three of
+their 64 bits agree on at least two of five blocks, so the lines that stand for others
+meet through the ten pairs of blocks; those within three bits are compared by edit
+distance too.  Everything is built-in DataFrame work.
 """
 
 from __future__ import annotations
 
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salestar.llm.components import connected_components
+from salestar.session import scratch_dir
 
 #: Shorter lines are left alone: they repeat without being copies.
 LEAST_WORDS = 5
@@ -24,6 +25,8 @@ EDITS = 0.1
 #: First bit and width of the SimHash blocks.
 BLOCKS = ((0, 13), (13, 13), (26, 13), (39, 13), (52, 12))
 FAR_BITS = 3
+#: Bits between the counts that share a sum.
+LANE = 22
 
 
 def normalised(line: Column) -> Column:
@@ -33,51 +36,60 @@ def normalised(line: Column) -> Column:
 def line_hashes(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``line_no``, ``line_key`` and ``simhash`` of every line of enough words.
 
-    Every word adds its 64-bit hash bit by bit.  One sum carries two of the 64
-    counts, 32 bits apart; a bit is set where over half of the words have it.
+    Every word adds its 64-bit hash bit by bit; a bit is set where over half of the
+    words have it.  One sum carries three of the 64 counts, 22 bits apart, which is
+    enough for lines of a million words.
     """
     lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line")).select("doc_id", "line_no", normalised(F.col("line")).alias("line"))
     words = lines.select("doc_id", "line_no", F.xxhash64("line").alias("line_key"), F.explode(F.split("line", " ")).alias("word")).withColumn("h", F.xxhash64("word"))
-    counts = words.groupBy("doc_id", "line_no", "line_key").agg(
-        F.count("*").alias("n"), *(F.sum(F.shiftrightunsigned("h", bit).bitwiseAND(F.lit(0x0000000100000001))).alias(f"c{bit}") for bit in range(32))
-    )
-    low, high = F.lit(0).cast("long"), F.lit(0).cast("long")
-    for bit in range(32):
-        count = F.col(f"c{bit}")
-        low = low.bitwiseOR(F.when(2 * count.bitwiseAND(F.lit(0xFFFFFFFF)) > F.col("n"), F.lit(1 << bit)).otherwise(F.lit(0)))
-        high = high.bitwiseOR(F.when(2 * F.shiftrightunsigned(count, 32) > F.col("n"), F.lit(1 << bit)).otherwise(F.lit(0)))
-    return counts.where(F.col("n") >= LEAST_WORDS).select("doc_id", "line_no", "line_key", F.shiftleft(high, 32).bitwiseOR(low).alias("simhash"))
-
-
-def meeting_places(lines: DataFrame) -> DataFrame:
-    """``place`` and ``line_key`` for every pair of SimHash blocks where a line meets another."""
+    ones = F.lit(1 | 1 << LANE | 1 << 2 * LANE)
+    sums = (F.sum(F.shiftrightunsigned("h", bit).bitwiseAND(ones)).alias(f"c{bit}") for bit in range(LANE))
+    counts = words.groupBy("doc_id", "line_no", "line_key").agg(F.count("*").alias("n"), *sums).where(F.col("n") >= LEAST_WORDS)
+    simhash = F.lit(0).cast("long")
+    for bit in range(64):
+        count = F.shiftrightunsigned(f"c{bit % LANE}", bit // LANE * LANE).bitwiseAND(F.lit((1 << LANE) - 1))
+        simhash = simhash.bitwiseOR(F.when(2 * count > F.col("n"), F.shiftleft(F.lit(1).cast("long"), bit)).otherwise(F.lit(0).cast("long")))
+    return counts.select("doc_id", "line_no", "line_key", simhash.alias("simhash"))
+
+
+def stored(table: DataFrame, name: str) -> DataFrame:
+    """``table`` written to shared storage and read back, so that joins are planned by its true size."""
+    folder = scratch_dir(table.sparkSession, name)
+    table.write.parquet(folder)
+    return table.sparkSession.read.parquet(folder)
+
+
+def close_hashes(lines: DataFrame) -> DataFrame:
+    """``a``, ``b``: keys of ``lines`` whose SimHashes differ in at most three bits."""
     block = lambda i: F.shiftrightunsigned("simhash", BLOCKS[i][0]).bitwiseAND(F.lit((1 << BLOCKS[i][1]) - 1))
-    pairs = [F.shiftleft(block(i), 13).bitwiseOR(block(j)).bitwiseOR(F.lit(n << 26)) for n, (i, j) in enumerate(combinations(range(5), 2))]
-    met = lines.select("line_key", "simhash", F.explode(F.array(*pairs)).alias("place"))
-    here = Window.partitionBy("place")
-    return met.withColumns({"a": F.min("line_key").over(here), "b": F.max("line_key").over(here)}).where("a < b").drop("a", "b")
+    places = [F.shiftleft(block(i), 13).bitwiseOR(block(j)).bitwiseOR(F.lit(n << 26)) for n, (i, j) in enumerate(combinations(range(5), 2))]
+    met = lines.select("line_key", "simhash", F.explode(F.array(*places)).alias("place"))
+    near = (F.col("l.line_key") < F.col("r.line_key")) & (F.bit_count(F.col("l.simhash").bitwiseXOR(F.col("r.simhash"))) <= FAR_BITS)
+    # A line has ten places, so the planner's guess of its size is too low to broadcast by.
+    return met.alias("l").join(met.alias("r").hint("merge"), (F.col("l.place") == F.col("r.place")) & near).select(F.col("l.line_key").alias("a"), F.col("r.line_key").alias("b")).distinct()
+
+
+def alike(docs: DataFrame, lines: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Those of ``pairs`` (``a``, ``b``) of line keys whose texts are within the allowed edits."""
+    wanted = lines.join(pairs.select(F.explode(F.array("a", "b")).alias("line_key")).distinct(), "line_key")
+    of_docs = stored(wanted.groupBy("doc_id").agg(F.map_from_entries(F.collect_list(F.struct("line_no", "line_key"))).alias("wanted")), "wanted_lines")
+    texts = docs.join(of_docs, "doc_id").select("wanted", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+    texts = texts.select(F.element_at("wanted", F.col("line_no")).alias("line_key"), "line").where("line_key is not null")
+    # Rows that share an id may hold other texts; a key stands for one normalised line only.
+    texts = texts.withColumn("line", normalised(F.col("line"))).where(F.xxhash64("line") == F.col("line_key")).dropDuplicates(["line_key"])
+    compared = pairs.join(texts.select(F.col("line_key").alias("a"), F.col("line").alias("line_a")), "a").join(texts.select(F.col("line_key").alias("b"), F.col("line").alias("line_b")), "b")
+    # Few edits are found fast, also in very long lines; the full allowance is tried only after that.
+    within = lambda share: F.expr(f"levenshtein(line_a, line_b, cast(floor(greatest(char_length(line_a), char_length(line_b)) * {share}) as int)) >= 0")
+    return compared.where(within(EDITS / 10) | within(EDITS)).select("a", "b")
 
 
 def alike_lines(docs: DataFrame, lines: DataFrame) -> DataFrame:
     """Edges ``a``, ``b`` between the keys of different lines that are alike; ``lines`` has one row per key."""
-    left = meeting_places(lines).checkpoint()
-    wanted = lines.join(left.select("line_key").distinct(), "line_key")
-    of_docs = wanted.groupBy("doc_id").agg(F.map_from_entries(F.collect_list(F.struct("line_no", "line_key"))).alias("wanted"))
-    texts = docs.join(of_docs, "doc_id").select("wanted", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    texts = texts.select(F.element_at("wanted", F.col("line_no")).alias("line_key"), normalised(F.col("line")).alias("line")).where("line_key is not null").checkpoint()
-    edges = None
-    while not left.isEmpty():
-        here = Window.partitionBy("place")
-        lead = F.min(F.struct("line_key", "simhash")).over(here)
-        led = left.withColumns({"lead": lead["line_key"], "lead_hash": lead["simhash"]}).where("line_key <> lead").checkpoint()
-        near = led.where(F.bit_count(F.col("simhash").bitwiseXOR(F.col("lead_hash"))) <= FAR_BITS).select("line_key", "lead").distinct()
-        compared = near.join(texts, "line_key").join(texts.select(F.col("line_key").alias("lead"), F.col("line").alias("lead_line")), "lead")
-        allowed = f"cast(floor(greatest(char_length(line), char_length(lead_line)) * {EDITS}) as int)"
-        alike = compared.where(F.expr(f"levenshtein(line, lead_line, {allowed}) >= 0")).select(F.col("line_key").alias("a"), F.col("lead").alias("b")).checkpoint()
-        edges = alike if edges is None else edges.union(alike)
-        rest = led.join(alike, (led["line_key"] == alike["a"]) & (led["lead"] == alike["b"]), "left_anti")
-        left = rest.withColumn("others", F.count("*").over(here)).where("others > 1").select("line_key", "simhash", "place").checkpoint()
-    return edges
+    leaders = lines.groupBy("simhash").agg(F.min("line_key").alias("b"), F.count("*").alias("n")).where("n > 1")
+    led = stored(lines.join(leaders, "simhash").where("line_key <> b").select(F.col("line_key").alias("a"), "b"), "led_lines")
+    same_hash = stored(alike(docs, lines, led), "same_hash")
+    others = lines.join(same_hash, lines["line_key"] == same_hash["a"], "left_anti")
+    return same_hash.union(alike(docs, lines, stored(close_hashes(others), "close_hashes")))
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
@@ -85,19 +97,17 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
 
     The first line of a group, by document and line number, stays.
     """
-    hashed = line_hashes(docs).checkpoint()
+    hashed = stored(line_hashes(docs), "line_hashes")
     lines = hashed.groupBy("line_key").agg(F.min(F.struct("doc_id", "line_no")).alias("first"), F.first("simhash").alias("simhash"))
-    lines = lines.select("line_key", "first.*", "simhash").checkpoint()
-    edges = alike_lines(docs, lines)
+    lines = stored(lines.select("line_key", "first.*", "simhash"), "distinct_lines")
+    groups = connected_components(alike_lines(docs, lines)).withColumnRenamed("id", "line_key")
     firsts = lines.select("line_key", F.struct("doc_id", "line_no").alias("first"))
-    if edges is not None:
-        groups = connected_components(edges).withColumnRenamed("id", "line_key")
-        grouped = firsts.join(groups, "line_key")
-        leaders = grouped.groupBy("component").agg(F.min("first").alias("leader"))
-        led = grouped.join(leaders, "component").select("line_key", "leader")
-        firsts = firsts.join(led, "line_key", "left").select("line_key", F.coalesce("leader", "first").alias("first"))
+    grouped = firsts.join(groups, "line_key")
+    leaders = grouped.groupBy("component").agg(F.min("first").alias("leader"))
+    led = grouped.join(leaders, "component").select("line_key", "leader")
+    firsts = firsts.join(led, "line_key", "left").select("line_key", F.coalesce("leader", "first").alias("first"))
     later = hashed.join(firsts, "line_key").where(F.struct("doc_id", "line_no") != F.col("first"))
-    return later.groupBy("doc_id").agg(F.collect_set("line_no").alias("removed"))
+    return stored(later.groupBy("doc_id").agg(F.collect_set("line_no").alias("removed")), "removed_lines")
 
 
 def dedup_lines(docs: DataFrame) -> DataFrame:
