@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salestar.llm.components import connected_components
-from salestar.session import scratch_dir
+from salestar.llm.storage import stored
 
 #: Shorter lines are left alone: they repeat without being copies.
 LEAST_WORDS = 5
@@ -52,13 +52,6 @@ def line_hashes(docs: DataFrame) -> DataFrame:
     return counts.select("doc_id", "line_no", "line_key", simhash.alias("simhash"))
 
 
-def stored(table: DataFrame, name: str) -> DataFrame:
-    """``table`` written to shared storage and read back, so that joins are planned by its true size."""
-    folder = scratch_dir(table.sparkSession, name)
-    table.write.parquet(folder)
-    return table.sparkSession.read.parquet(folder)
-
-
 def close_hashes(lines: DataFrame) -> DataFrame:
     """``a``, ``b``: keys of ``lines`` whose SimHashes differ in at most three bits."""
     block = lambda i: F.shiftrightunsigned("simhash", BLOCKS[i][0]).bitwiseAND(F.lit((1 << BLOCKS[i][1]) - 1))

@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from salestar.llm.storage import stored
+
 FEMALE_TITLES = "Mrs|Ms|Miss|Frau|Mme|Sra|Señora|Г-жа"
 MALE_TITLES = "Mr|Herr|Sr|Señor|Г-н"
 ENTITY = "|".join(
@@ -117,10 +119,12 @@ def replace_entities(docs: DataFrame, key: str, text_col: str = "text") -> DataF
     # Collisions are rare: a map of those in a document travels to it by its entities.
     numbered = found.withColumn("__entities", F.array_sort(F.array_distinct("__found")))
     attempts = numbered.select("__entities").where("size(__entities) > 0").distinct().select("__entities", F.explode("__entities").alias("entity")).join(again, "entity").groupBy("__entities").agg(F.map_from_entries(F.collect_list(F.struct("entity", "attempt"))).alias("__attempts"))
-    ready = numbered.join(attempts, "__entities", "left")
+    # Texts without entities match nothing; a number of their own spreads them if the join has to shuffle.
+    numbered = numbered.withColumn("__spread", F.when(F.size("__found") == 0, F.monotonically_increasing_id() + 1).otherwise(F.lit(0)))
+    ready = numbered.join(stored(attempts, "redrawn_entities").withColumn("__spread", F.lit(0).cast("long")), ["__entities", "__spread"], "left")
     swapped = F.transform("__found", lambda entity: surrogate(entity, key, F.coalesce(F.element_at("__attempts", entity), F.lit(0))))
     # The text between entities, each piece but the first preceded by a surrogate.
     pieces = F.split(F.col(text_col), ENTITY, -1)
     ready = ready.withColumn("__swapped", swapped)
     text = F.when(F.size("__found") == 0, F.col(text_col)).otherwise(F.array_join(F.zip_with(pieces, F.concat("__swapped", F.array(F.lit(""))), lambda piece, entity: F.concat(piece, entity)), ""))
-    return ready.withColumns({text_col: text, "n_entities": F.size("__found")}).drop("__found", "__entities", "__attempts", "__swapped")
+    return ready.withColumns({text_col: text, "n_entities": F.size("__found")}).drop("__found", "__entities", "__attempts", "__spread", "__swapped")
