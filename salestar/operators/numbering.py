@@ -35,6 +35,14 @@ def _offsets(counts: DataFrame) -> DataFrame:
     return counts.select(_BUCKET, (running - F.col(_COUNT)).alias(_OFFSET))
 
 
+def as_number(number: Column, kind: str) -> Column:
+    """``number`` cast to ``kind``; the job fails with a clear message where an ``int`` cannot hold it."""
+    if kind != "int":
+        return number.cast(kind)
+    too_many = F.raise_error(F.lit("more rows than an int can number; ask for bigint numbers")).cast(kind)
+    return F.when(number > 2**31 - 1, too_many).otherwise(number.cast(kind))
+
+
 def number_by_hash(df: DataFrame, key: str, out: str, prefix_length: int = 3, kind: str = "int") -> DataFrame:
     """Number rows 1..N in ascending order of a hash key column (unique per row).
 
@@ -48,7 +56,7 @@ def number_by_hash(df: DataFrame, key: str, out: str, prefix_length: int = 3, ki
     within = F.row_number().over(Window.partitionBy(_BUCKET).orderBy(F.col(key)))
     numbered = (
         bucketed.join(F.broadcast(_offsets(counts)), _BUCKET)
-        .withColumn(out, (F.col(_OFFSET) + within).cast(kind))
+        .withColumn(out, as_number(F.col(_OFFSET) + within, kind))
         .drop(_BUCKET, _OFFSET)
     )
     return numbered
@@ -91,6 +99,6 @@ def number_by_order(
     local = F.col(_POSITION) - F.shiftleft(F.col(_BUCKET).cast("bigint"), 33)
     return (
         positioned.join(F.broadcast(_offsets(counts)), _BUCKET)
-        .withColumn(out, (F.col(_OFFSET) + local + 1).cast(kind))
+        .withColumn(out, as_number(F.col(_OFFSET) + local + 1, kind))
         .drop(_BUCKET, _OFFSET, _POSITION)
     )

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from salestar.operators.numbering import number_by_hash, number_by_order
+from salestar.operators.numbering import as_number, number_by_hash, number_by_order
 
 
 def _rows(n: int, seed: int):
@@ -41,3 +41,12 @@ def test_numbering_ignores_input_partitioning(spark):
     one = {r["id"]: r["n"] for r in number_by_order(df.coalesce(1), order, "n").collect()}
     many = {r["id"]: r["n"] for r in number_by_order(df.repartition(7), order, "n").collect()}
     assert one == many and sorted(one.values()) == list(range(1, 201))
+
+
+def test_numbers_beyond_int_fail_instead_of_wrapping(spark):
+    last = spark.range(2**31 - 1, 2**31)
+    assert last.select(as_number(F.col("id"), "int").alias("n")).first()["n"] == 2**31 - 1
+    beyond = spark.range(2**31, 2**31 + 1)
+    assert beyond.select(as_number(F.col("id"), "bigint").alias("n")).first()["n"] == 2**31
+    with pytest.raises(Exception, match="more rows than an int can number"):
+        beyond.select(as_number(F.col("id"), "int").alias("n")).collect()
