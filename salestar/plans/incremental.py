@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from salestar.functions.keys import content_key
 from salestar.model import ENTITIES
 from salestar.operators.cleaning import clean_sales, with_natural_keys
-from salestar.operators.numbering import number_by_hash, number_by_order
+from salestar.operators.numbering import as_number, number_by_hash, number_by_order
 from salestar.operators.star import FACT_KEYS, FACT_MEASURES, entity_members, fact_rows
 from salestar.operators.reports import row_counts
 from salestar.plans.star_job import check_star, read_star
@@ -37,7 +37,7 @@ def _max_id(df: DataFrame, column: str) -> int:
 
 
 def _shift(df: DataFrame, column: str, offset: int) -> DataFrame:
-    return df.withColumn(column, (F.col(column) + F.lit(offset)).cast("int"))
+    return df.withColumn(column, as_number(F.col(column).cast("long") + F.lit(offset), "int"))
 
 
 def incremental_star_load(new_raw: DataFrame, warehouse: str) -> DataFrame:
