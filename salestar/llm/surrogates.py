@@ -20,7 +20,7 @@ MALE_TITLES = "Mr|Herr|Sr|Señor|Г-н"
 ENTITY = "|".join(
     [
         r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]{1,64}@[\p{L}\p{N}-]{1,63}(?:\.[\p{L}\p{N}-]{1,63}){1,8}",
-        r"(?<![\p{L}\p{N}])[0-9a-f]{32,128}(?![\p{L}\p{N}])",
+        r"(?<![\p{L}\p{N}])[0-9A-Fa-f]{32,128}(?![\p{L}\p{N}])",
         r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?![\d]|\.\d)",
         r"(?<![\d+])\+\d{1,3}[ -]?\(?\d{2,4}\)?(?:[ -]?\d{2,4}){2,4}(?!\d)",
         r"(?<!\d)\(?\d{3}\)?[ -]\d{3}-\d{4}(?!\d)",
@@ -78,13 +78,23 @@ def surrogate(entity: Column, key: str, attempt: Column) -> Column:
 
         return F.when(surname.rlike(r"\p{IsCyrillic}"), by_script("cyrillic")).otherwise(by_script("latin"))
 
+    def hexadecimal(seed: Column) -> Column:
+        # A digit that turns into a letter is a capital only where the entity has no small letters.
+        capitals = F.when(entity.rlike("[A-F]") & ~entity.rlike("[a-f]"), "[0-9A-F]").otherwise("[A-F]")
+
+        def swap(c: Column, i: Column) -> Column:
+            digit = F.substring(seed, i % 128 + 1, F.lit(1))
+            return F.when(F.rlike(c, capitals), F.upper(digit)).otherwise(digit)
+
+        return F.array_join(F.transform(F.split(entity, ""), swap), "")
+
     def drawn(seed: Column) -> Column:
         address = F.concat_ws(".", *((byte(seed, F.lit(i)) % 223 + 1).cast("string") for i in range(4)))
         domain_end = F.regexp_extract(entity, r"\.[^.]*$", 0)
         before = F.substring(entity, F.lit(1), F.char_length(entity) - F.char_length(domain_end))
         return (
             F.when(entity.contains("@"), F.concat(masked(before, seed, F.lit(0)), domain_end))
-            .when(entity.rlike(r"^[0-9a-f]{32,}$"), F.array_join(F.transform(F.split(entity, ""), lambda c, i: F.substring(seed, i % 128 + 1, F.lit(1))), ""))
+            .when(entity.rlike(r"^[0-9A-Fa-f]{32,}$"), hexadecimal(seed))
             .when(entity.rlike(r"^\d+(\.\d+){3}$"), address)
             .when(entity.rlike(r"^\p{L}"), name(entity))
             .otherwise(masked(entity, seed, F.when(entity.startswith("+"), F.lit(2)).otherwise(F.lit(1))))

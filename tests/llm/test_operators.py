@@ -176,6 +176,14 @@ def test_surrogates_keep_format_and_identity(spark):
     assert len({r["text"] for r in surrogates.replace_entities(frame(spark, short), "key").collect()}) == len(short)
 
 
+def test_secrets_in_capitals_are_replaced(spark):
+    # The keys are made up.
+    small, mixed = "9233a8ec" * 5, "9233A8ec" * 5
+    found = [r["text"] for r in surrogates.replace_entities(frame(spark, [f"key {small.upper()}.", f"key {small}.", f"key {mixed}."]), "key").orderBy("doc_id").collect()]
+    assert re.fullmatch(r"key [0-9A-F]{40}\.", found[0]) and small.upper() not in found[0]
+    assert found[1] == "key " + found[0][4:].lower() and found[2].lower() == found[1] != f"key {small}."
+
+
 def test_licences_come_from_the_nearest_directory(spark):
     files = [("a/LICENSE", license_scan.TEMPLATES["MIT"]), ("a/b/LICENSE", license_scan.TEMPLATES["Apache-2.0"]), ("a/b/c/x", "code"), ("a/y", "code"), ("z", None), (None, ""), ("a/w", prose(1, 30) + "\n" + license_scan.TEMPLATES["GPL-3.0"])]
     found = {r["path"]: (r["license"], r["inherited_from"]) for r in license_scan.scan(spark.createDataFrame(files, "path string, text string")).collect()}
