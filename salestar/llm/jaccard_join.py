@@ -19,6 +19,7 @@ anyone outside; the others recurse with new pivots, until all that remain are li
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -99,6 +100,24 @@ def _commonness(described: DataFrame) -> np.ndarray:
     return np.minimum(counts, np.iinfo(np.uint32).max).astype(np.uint32)
 
 
+def _leading(size):
+    """How many shingles of a set of ``size`` (a number or an array of them) choose its regions."""
+    # A partner lacks at most size * (100 - LINKED) / 100 of them.
+    return np.minimum(np.maximum(np.asarray(size * LEADING).astype(int), size * (100 - LINKED) // 100) + 1, size)
+
+
+@cache
+def _least_shared(size: int) -> int:
+    """How many leading shingles a set of ``size`` shares at least with those of any partner.
+
+    Of two leading parts, the one that ends first in the common order lies within the
+    reach of the other, so all of it that both sets hold is shared.
+    """
+    partner = np.arange(-(-size * LINKED // 100), size * 100 // LINKED + 1)
+    both = -(-(size + partner) * LINKED // (100 + LINKED))
+    return int(np.minimum(_leading(size) - (size - both), _leading(partner) - (partner - both)).min())
+
+
 def _regions(docs: DataFrame, commonness: np.ndarray) -> DataFrame:
     """The leading shingles of each distinct set: ``shingle``, ``set_key``, ``least`` (how many must be shared)."""
     shared = docs.sparkSession.sparkContext.broadcast(commonness)
@@ -113,12 +132,8 @@ def _regions(docs: DataFrame, commonness: np.ndarray) -> DataFrame:
                 if not len(shingles) or key in seen:
                     continue
                 seen.add(key)
-                size = len(shingles)
-                # A partner lacks at most this many of the document's shingles.
-                lacking = size - -(-size * LINKED // 100)
-                leading = max(int(size * LEADING), lacking) + 1
-                first = np.lexsort((shingles, shared.value[_bucket(shingles)]))[:leading]
-                rows.append((shingles[first].view(np.int64), key, len(first) - lacking))
+                first = np.lexsort((shingles, shared.value[_bucket(shingles)]))[: _leading(len(shingles))]
+                rows.append((shingles[first].view(np.int64), key, _least_shared(len(shingles))))
                 if sum(len(r[0]) for r in rows[-64:]) > 1 << 20 or len(rows) >= 2048:
                     yield _rows(rows)
                     rows = []

@@ -57,6 +57,8 @@ def test_bpe_matches_the_public_encoder_and_decodes(spark):
 def test_jaccard_groups_equal_brute_force(spark, monkeypatch):
     base = [prose(seed, 80) for seed in range(6)]
     texts = ODD + base + base[:2] + [edited(base[k], 10 * k + e, e) for k in range(6) for e in (1, 2, 3, 5)] + [base[0] + " " + base[1]]
+    # Short texts and the same with words in front, which are rarer than all that both hold.
+    texts += [prose(60, 7), "more " + prose(60, 7), prose(61, 10), "two more " + prose(61, 10)]
     monkeypatch.setattr(jaccard_join, "PIVOTS", 4)  # so that a group needs several rounds
     monkeypatch.setattr(jaccard_join, "CHUNK", 3)
     sets = []
