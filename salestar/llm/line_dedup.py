@@ -1,17 +1,15 @@
 """Fuzzy line deduplication: of lines that repeat across a corpus, nearly or exactly, one stays.
 
-Lines are normalised to lower-case words.  Each distinct line gets a 64-bit SimHash
-of its words.  Lines of one hash are compared by edit distance with the first of them,
-which then stands for all that resemble it.  Two hashes that differ in at most three of
-their 64 bits agree on at least two of five blocks, so the lines that stand for others
-meet through the ten pairs of blocks; those within three bits are compared by edit
-distance too.  Everything is built-in DataFrame work.
+Lines are normalised to lower-case words.  Two lines meet where they share a part that
+edits left alone: a run of five words at the same place, counted from either end, or in
+a short line all words but one.  If at most a tenth of the words of a line are replaced,
+or one is added, lost or replaced, such a part always remains.  Lines that meet are
+compared by edit distance.  The first line of a part stands for those that resemble it;
+all others are compared with each other.  Everything is built-in DataFrame work.
 """
 
 from __future__ import annotations
 
-from itertools import combinations
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,44 +20,42 @@ from salestar.llm.storage import stored
 LEAST_WORDS = 5
 #: Edits allowed per character of the longer line.
 EDITS = 0.1
-#: First bit and width of the SimHash blocks.
-BLOCKS = ((0, 13), (13, 13), (26, 13), (39, 13), (52, 12))
-FAR_BITS = 3
-#: Bits between the counts that share a sum.
-LANE = 22
+#: Words in a run; lines of up to twice as many also meet by all words but one.
+RUN = 5
 
 
 def normalised(line: Column) -> Column:
     return F.trim(F.lower(F.regexp_replace(line, r"[^\p{L}\p{N}]+", " ")))
 
 
-def line_hashes(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``line_no``, ``line_key`` and ``simhash`` of every line of enough words.
+def parts_of(words: Column) -> Column:
+    """Hashes of the parts by which a line of ``words`` meets others."""
+    size = F.size(words)
+    numbers = lambda last: F.sequence(F.lit(1), last)
+    runs = F.flatten(F.transform(numbers(F.floor(size / RUN).cast("int")), lambda i: F.array(F.xxhash64(i, F.slice(words, (i - 1) * RUN + 1, RUN)), F.xxhash64(-i, F.slice(words, size - i * RUN + 1, RUN)))))
+    but_one = F.transform(numbers(size), lambda i: F.xxhash64(F.lit(0), F.concat(F.slice(words, F.lit(1), i - 1), F.slice(words, i + 1, size))))
+    short = F.concat(F.array(F.xxhash64(F.lit(0), words)), F.when(size > 1, but_one).otherwise(F.array().cast("array<bigint>")))
+    return F.when(size < 2 * RUN, short).when(size == 2 * RUN, F.concat(short, runs)).otherwise(runs)
 
-    Every word adds its 64-bit hash bit by bit; a bit is set where over half of the
-    words have it.  One sum carries three of the 64 counts, 22 bits apart, which is
-    enough for lines of a million words.
-    """
+
+def line_hashes(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``line_no``, ``line_key``, ``n_chars`` and ``parts`` of every line that is long enough."""
     lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line")).select("doc_id", "line_no", normalised(F.col("line")).alias("line"))
-    words = lines.select("doc_id", "line_no", F.xxhash64("line").alias("line_key"), F.explode(F.split("line", " ")).alias("word")).withColumn("h", F.xxhash64("word"))
-    ones = F.lit(1 | 1 << LANE | 1 << 2 * LANE)
-    sums = (F.sum(F.shiftrightunsigned("h", bit).bitwiseAND(ones)).alias(f"c{bit}") for bit in range(LANE))
-    counts = words.groupBy("doc_id", "line_no", "line_key").agg(F.count("*").alias("n"), *sums).where(F.col("n") >= LEAST_WORDS)
-    simhash = F.lit(0).cast("long")
-    for bit in range(64):
-        count = F.shiftrightunsigned(f"c{bit % LANE}", bit // LANE * LANE).bitwiseAND(F.lit((1 << LANE) - 1))
-        simhash = simhash.bitwiseOR(F.when(2 * count > F.col("n"), F.shiftleft(F.lit(1).cast("long"), bit)).otherwise(F.lit(0).cast("long")))
-    return counts.select("doc_id", "line_no", "line_key", simhash.alias("simhash"))
-
-
-def close_hashes(lines: DataFrame) -> DataFrame:
-    """``a``, ``b``: keys of ``lines`` whose SimHashes differ in at most three bits."""
-    block = lambda i: F.shiftrightunsigned("simhash", BLOCKS[i][0]).bitwiseAND(F.lit((1 << BLOCKS[i][1]) - 1))
-    places = [F.shiftleft(block(i), 13).bitwiseOR(block(j)).bitwiseOR(F.lit(n << 26)) for n, (i, j) in enumerate(combinations(range(5), 2))]
-    met = lines.select("line_key", "simhash", F.explode(F.array(*places)).alias("place"))
-    near = (F.col("l.line_key") < F.col("r.line_key")) & (F.bit_count(F.col("l.simhash").bitwiseXOR(F.col("r.simhash"))) <= FAR_BITS)
-    # A line has ten places, so the planner's guess of its size is too low to broadcast by.
-    return met.alias("l").join(met.alias("r").hint("merge"), (F.col("l.place") == F.col("r.place")) & near).select(F.col("l.line_key").alias("a"), F.col("r.line_key").alias("b")).distinct()
+    lines = lines.withColumn("n_chars", F.char_length("line")).where(F.size(F.split("line", " ")) >= LEAST_WORDS)
+    words = F.split("line", " ")
+    split = lines.select("doc_id", "line_no", F.xxhash64("line").alias("line_key"), "n_chars", F.explode(F.array(words)).alias("words"))
+    return split.select("doc_id", "line_no", "line_key", "n_chars", parts_of(F.col("words")).alias("parts"))
+
+
+def lines_that_meet(hashed: DataFrame) -> DataFrame:
+    """``part``, ``line_key``, ``n_chars`` and ``leader`` (the smallest key there) for parts that different lines share."""
+    held = hashed.select("line_key", "n_chars", F.explode("parts").alias("part"))
+    shared = held.groupBy("part").agg(F.min("line_key").alias("leader"), F.max("line_key").alias("highest"), F.min_by("n_chars", "line_key").alias("leader_chars")).where("leader < highest").drop("highest")
+    return held.join(shared, "part").distinct()
+
+
+def near_length(a: str, b: str) -> Column:
+    return F.abs(F.col(a) - F.col(b)) <= F.floor(F.greatest(a, b) * EDITS)
 
 
 def alike(docs: DataFrame, lines: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -76,13 +72,17 @@ def alike(docs: DataFrame, lines: DataFrame, pairs: DataFrame) -> DataFrame:
     return compared.where(within(EDITS / 10) | within(EDITS)).select("a", "b")
 
 
-def alike_lines(docs: DataFrame, lines: DataFrame) -> DataFrame:
-    """Edges ``a``, ``b`` between the keys of different lines that are alike; ``lines`` has one row per key."""
-    leaders = lines.groupBy("simhash").agg(F.min("line_key").alias("b"), F.count("*").alias("n")).where("n > 1")
-    led = stored(lines.join(leaders, "simhash").where("line_key <> b").select(F.col("line_key").alias("a"), "b"), "led_lines")
-    same_hash = stored(alike(docs, lines, led), "same_hash")
-    others = lines.join(same_hash, lines["line_key"] == same_hash["a"], "left_anti")
-    return same_hash.union(alike(docs, lines, stored(close_hashes(others), "close_hashes")))
+def alike_lines(docs: DataFrame, lines: DataFrame, hashed: DataFrame) -> DataFrame:
+    """Edges ``a``, ``b`` that connect the keys of different lines that are alike; ``lines`` has one row per key."""
+    met = stored(lines_that_meet(hashed), "lines_that_meet")
+    led = met.where((F.col("line_key") != F.col("leader")) & near_length("n_chars", "leader_chars")).select(F.col("line_key").alias("a"), F.col("leader").alias("b")).distinct()
+    same = stored(alike(docs, lines, stored(led, "led_lines")), "alike_leaders")
+    known = same.select(F.col("a").alias("line_key"), F.col("b").alias("leader"), F.lit(True).alias("led"))
+    rest = stored(met.where("line_key <> leader").join(known, ["line_key", "leader"], "left").select("part", "line_key", "n_chars", F.coalesce("led", F.lit(False)).alias("led")), "compared_lines")
+    open_pair = (F.col("l.line_key") < F.col("r.line_key")) & ~F.col("r.led")
+    pairs = rest.where("not led").alias("l").join(rest.alias("r"), (F.col("l.part") == F.col("r.part")) & (F.col("l.line_key") != F.col("r.line_key")) & open_pair & near_length("l.n_chars", "r.n_chars"))
+    pairs = pairs.select(F.least("l.line_key", "r.line_key").alias("a"), F.greatest("l.line_key", "r.line_key").alias("b")).distinct()
+    return same.union(alike(docs, lines, stored(pairs, "open_pairs")))
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
@@ -91,15 +91,15 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     The first line of a group, by document and line number, stays.
     """
     hashed = stored(line_hashes(docs), "line_hashes")
-    lines = hashed.groupBy("line_key").agg(F.min(F.struct("doc_id", "line_no")).alias("first"), F.first("simhash").alias("simhash"))
-    lines = stored(lines.select("line_key", "first.*", "simhash"), "distinct_lines")
-    groups = connected_components(alike_lines(docs, lines)).withColumnRenamed("id", "line_key")
+    lines = hashed.groupBy("line_key").agg(F.min(F.struct("doc_id", "line_no")).alias("first"))
+    lines = stored(lines.select("line_key", "first.*"), "distinct_lines")
+    groups = connected_components(alike_lines(docs, lines, hashed)).withColumnRenamed("id", "line_key")
     firsts = lines.select("line_key", F.struct("doc_id", "line_no").alias("first"))
     grouped = firsts.join(groups, "line_key")
     leaders = grouped.groupBy("component").agg(F.min("first").alias("leader"))
     led = grouped.join(leaders, "component").select("line_key", "leader")
     firsts = firsts.join(led, "line_key", "left").select("line_key", F.coalesce("leader", "first").alias("first"))
-    later = hashed.join(firsts, "line_key").where(F.struct("doc_id", "line_no") != F.col("first"))
+    later = hashed.drop("parts", "n_chars").join(firsts, "line_key").where(F.struct("doc_id", "line_no") != F.col("first"))
     return stored(later.groupBy("doc_id").agg(F.collect_set("line_no").alias("removed")), "removed_lines")
 
 

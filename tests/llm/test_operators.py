@@ -142,6 +142,25 @@ def test_repeated_lines_keep_their_first_occurrence(spark):
     assert line_dedup.dedup_lines(frame(spark, texts).limit(0)).count() == 0
 
 
+def kept_lines(spark, lines):
+    return {r["doc_id"] for r in line_dedup.dedup_lines(frame(spark, lines)).collect() if r["text"]}
+
+
+def test_lines_with_one_changed_word_are_found(spark):
+    lines = [prose(seed, seed) for seed in range(8, 31)]
+    for words in [line.split() for line in lines]:
+        lines += [" ".join(words[:at] + ["xy"] + words[at + 1 :]) for at in range(len(words))]
+    group = list(range(len(lines)))
+    for a, b in combinations(range(len(lines)), 2):
+        one, other = lines[a].split(), lines[b].split()
+        changed = [max(len(x), len(y)) for x, y in zip(one, other, strict=False) if x != y]
+        if len(one) == len(other) and len(changed) == 1 and changed[0] <= max(len(lines[a]), len(lines[b])) // 10:
+            low, high = sorted((group[a], group[b]))
+            group = [low if g == high else g for g in group]
+    # Words that share letters need fewer edits than counted here, which can only join more lines.
+    assert len(set(group)) < len(lines) / 2 and kept_lines(spark, lines) <= set(group)
+
+
 def test_language_model_beats_word_frequencies_on_held_out_texts(spark):
     rng = random.Random(5)
     topics = [[prose(100 * t + i, 1) for i in range(40)] for t in range(3)]
