@@ -16,12 +16,14 @@ from pyspark.sql import functions as F
 from salestar.llm.components import connected_components
 from salestar.llm.storage import stored
 
-#: Shorter lines are left alone: they repeat without being copies.
-LEAST_WORDS = 5
+#: Shorter lines are left alone: they repeat without being copies. Any five words are as long.
+LEAST_CHARS = 9
 #: Edits allowed per character of the longer line.
 EDITS = 0.1
 #: Words in a run; lines of up to twice as many also meet by all words but one.
 RUN = 5
+#: Letters of scripts that put no spaces between words (Thai, Lao, Burmese, Khmer, Japanese, Chinese); each counts as a word.
+UNSPACED = r"([\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u4DBF\u4E00-\u9FFF\uF900-\uFAFF\x{20000}-\x{3FFFF}])"
 
 
 def normalised(line: Column) -> Column:
@@ -41,8 +43,8 @@ def parts_of(words: Column) -> Column:
 def line_hashes(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``line_no``, ``line_key``, ``n_chars`` and ``parts`` of every line that is long enough."""
     lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line")).select("doc_id", "line_no", normalised(F.col("line")).alias("line"))
-    lines = lines.withColumn("n_chars", F.char_length("line")).where(F.size(F.split("line", " ")) >= LEAST_WORDS)
-    words = F.split("line", " ")
+    lines = lines.withColumn("n_chars", F.char_length("line")).where(F.col("n_chars") >= LEAST_CHARS)
+    words = F.split(F.trim(F.regexp_replace("line", UNSPACED, " $1 ")), " +")
     split = lines.select("doc_id", "line_no", F.xxhash64("line").alias("line_key"), "n_chars", F.explode(F.array(words)).alias("words"))
     return split.select("doc_id", "line_no", "line_key", "n_chars", parts_of(F.col("words")).alias("parts"))
 
@@ -106,7 +108,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
 def dedup_lines(docs: DataFrame) -> DataFrame:
     """``docs`` (``doc_id``, ``text`` and any others) without repeated lines, plus ``n_removed``.
 
-    Lines of fewer than five words always stay, and so does the order of lines.  A
+    Lines of fewer than nine letters, digits and spaces between words always stay, and so does the order of lines.  A
     null text stays null; a text of repeats only becomes empty.  Rows that share an id
     count as one document and lose the same lines.
     """

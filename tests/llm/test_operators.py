@@ -161,6 +161,11 @@ def test_lines_with_one_changed_word_are_found(spark):
     assert len(set(group)) < len(lines) / 2 and kept_lines(spark, lines) <= set(group)
 
 
+def test_lines_of_few_words_are_compared(spark):
+    passage = "春眠不覚暁処処聞啼鳥夜来風雨声花落知多少"
+    assert kept_lines(spark, [passage, "end of paragraph", passage, "End of paragraph.", passage[:9] + "山" + passage[10:], "short", "short"]) == {0, 1, 5, 6}
+
+
 def test_language_model_beats_word_frequencies_on_held_out_texts(spark):
     rng = random.Random(5)
     topics = [[prose(100 * t + i, 1) for i in range(40)] for t in range(3)]
