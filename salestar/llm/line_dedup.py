@@ -5,7 +5,7 @@ edits left alone: a run of five words at the same place, counted from either end
 a short line all words but one.  If at most a tenth of the words of a line are replaced,
 or one is added, lost or replaced, such a part always remains.  Lines that meet are
 compared by edit distance.  The first line of a part stands for those that resemble it;
-all others are compared with each other.  Everything is built-in DataFrame work.
+all others are compared with each line there.  Everything is built-in DataFrame work.
 """
 
 from __future__ import annotations
@@ -79,9 +79,10 @@ def alike_lines(docs: DataFrame, lines: DataFrame, hashed: DataFrame) -> DataFra
     met = stored(lines_that_meet(hashed), "lines_that_meet")
     led = met.where((F.col("line_key") != F.col("leader")) & near_length("n_chars", "leader_chars")).select(F.col("line_key").alias("a"), F.col("leader").alias("b")).distinct()
     same = stored(alike(docs, lines, stored(led, "led_lines")), "alike_leaders")
+    # Two lines that resemble their leader are connected already; any other pair is still open.
     known = same.select(F.col("a").alias("line_key"), F.col("b").alias("leader"), F.lit(True).alias("led"))
     rest = stored(met.where("line_key <> leader").join(known, ["line_key", "leader"], "left").select("part", "line_key", "n_chars", F.coalesce("led", F.lit(False)).alias("led")), "compared_lines")
-    open_pair = (F.col("l.line_key") < F.col("r.line_key")) & ~F.col("r.led")
+    open_pair = (F.col("l.line_key") < F.col("r.line_key")) | F.col("r.led")
     pairs = rest.where("not led").alias("l").join(rest.alias("r"), (F.col("l.part") == F.col("r.part")) & (F.col("l.line_key") != F.col("r.line_key")) & open_pair & near_length("l.n_chars", "r.n_chars"))
     pairs = pairs.select(F.least("l.line_key", "r.line_key").alias("a"), F.greatest("l.line_key", "r.line_key").alias("b")).distinct()
     return same.union(alike(docs, lines, stored(pairs, "open_pairs")))

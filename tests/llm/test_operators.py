@@ -166,6 +166,12 @@ def test_lines_of_few_words_are_compared(spark):
     assert kept_lines(spark, [passage, "end of paragraph", passage, "End of paragraph.", passage[:9] + "山" + passage[10:], "short", "short"]) == {0, 1, 5, 6}
 
 
+def test_gradually_changing_lines_form_one_group(spark):
+    words = prose(70, 40).split()
+    family = [" ".join(["changed"] * n + words[n:]) for n in range(0, 20, 2)]
+    assert kept_lines(spark, family) == {0}
+
+
 def test_language_model_beats_word_frequencies_on_held_out_texts(spark):
     rng = random.Random(5)
     topics = [[prose(100 * t + i, 1) for i in range(40)] for t in range(3)]
