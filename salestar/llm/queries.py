@@ -1,8 +1,7 @@
 """The corpus operators applied to stored tables: each query takes ``(spark, source_dir)``.
 
 ``source_dir`` holds ``documents.parquet``, ``labels.parquet``, ``benchmark.parquet``
-and ``pages.parquet``.  Every query reads its whole table and returns one row per
-document or page.
+and ``pages.parquet``.  Every query reads its whole table.
 """
 
 from __future__ import annotations
@@ -19,8 +18,11 @@ from salestar.llm import (
     jaccard_join,
     license_scan,
     line_dedup,
+    phrases,
     quality_rules,
+    spelling_variants,
     surrogates,
+    token_counts,
     toxicity,
     url_filter,
 )
@@ -29,6 +31,8 @@ from salestar.sources.tables import read_source
 
 #: Toxicity score from which a document is rejected.
 TOXIC = 0.7
+#: Tokens that a model's context holds.
+CONTEXT = 4096
 URL_RULES = (
     url_filter.Rule("net", "/", "block"),
     url_filter.Rule("example.net", "/en/", "allow"),
@@ -132,3 +136,23 @@ def pseudonymised_texts(spark: SparkSession, source_dir: str, key: str = "change
     """Documents with personal data replaced by surrogates drawn from ``key``, and how many entities each held."""
     checkpoint_root(spark)
     return surrogates.replace_entities(read_source(spark, source_dir, "documents").select("doc_id", "text"), key)
+
+
+def word_variants(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Words of at least five letters with three occurrences or more, and the more frequent form that each is a variant of.
+
+    One in 97 words of a document gets a typing error, always the same one, so that the groups can be judged.
+    """
+    words = spelling_variants.count_words(read_source(spark, source_dir, "documents"), typo_every=97)
+    return spelling_variants.group_variants(words.where((F.char_length("word") >= 5) & (F.col("n") >= 3)))
+
+
+def token_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Bytes and tokens of each document, and whether it exceeds a context of 4096 tokens."""
+    counted = token_counts.count_tokens(read_source(spark, source_dir, "documents"), tokenizer_file("piece_bpe_32k.model"))
+    return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > CONTEXT).alias("over_limit"))
+
+
+def common_phrases(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 2,000 firmest phrases of each language, with the counts behind their rank."""
+    return phrases.collocations(read_source(spark, source_dir, "documents"))
