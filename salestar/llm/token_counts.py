@@ -16,7 +16,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterable, Iterator
-from itertools import repeat
+from itertools import filterfalse, repeat
 from operator import mul
 
 import pyarrow as pa
@@ -120,7 +120,7 @@ def count_tokens(docs: DataFrame, model_path: str, id_col: str = "doc_id", text_
             for text in batch.column("text"):
                 times = cutter.frequencies(text.as_py())
                 sums.append(sum(map(mul, map(known.get, times, repeat(0)), times.values())))
-                rare = list(times.keys() - known.keys())
+                rare = list(filterfalse(known.__contains__, times))
                 rare_parts.append(rare)
                 rare_times.append([times[part] for part in rare])
             kept = [batch.column(name) for name in ("row", "id", "n_bytes")]
