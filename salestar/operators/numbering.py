@@ -43,28 +43,30 @@ def as_number(number: Column, kind: str) -> Column:
     return F.when(number > 2**31 - 1, too_many).otherwise(number.cast(kind))
 
 
-def number_by_hash(df: DataFrame, key: str, out: str, prefix_length: int = 3, kind: str = "int") -> DataFrame:
-    """Number rows 1..N in ascending order of a hash key column (unique per row).
+def number_by_hash(df: DataFrame, key: str, out: str, prefix_length: int = 3, kind: str = "int", ties: Sequence[str] = ()) -> DataFrame:
+    """Number the distinct values of a hash key column 1..N in ascending order, one row each.
 
     The key is lowercase hex text or a binary digest.  Its first
     ``prefix_length`` characters (hex: ``16 ** prefix_length`` buckets) or bytes
     (binary: ``256 ** prefix_length`` buckets) choose the bucket, which bounds
-    the broadcast offset table whatever the data size.
+    the broadcast offset table whatever the data size.  Of rows that share a key,
+    the smallest by the ``ties`` columns stays (NULL lowest).  ``df`` is read twice,
+    the first time for its key only, so it should be a stored table.
     """
     bucketed = df.withColumn(_BUCKET, F.substring(F.col(key), 1, prefix_length))
-    counts = bucketed.groupBy(_BUCKET).agg(F.count(F.lit(1)).alias(_COUNT))
-    within = F.row_number().over(Window.partitionBy(_BUCKET).orderBy(F.col(key)))
-    numbered = (
-        bucketed.join(F.broadcast(_offsets(counts)), _BUCKET)
-        .withColumn(out, as_number(F.col(_OFFSET) + within, kind))
-        .drop(_BUCKET, _OFFSET)
+    counts = bucketed.groupBy(_BUCKET).agg(F.count_distinct(key).alias(_COUNT))
+    bucket = Window.partitionBy(_BUCKET)
+    # Both windows share one sort: the order by key is a part of the order by key and ties.
+    marked = bucketed.withColumn(_TIE, F.lag(key).over(bucket.orderBy(key, *ties))).withColumn(_POSITION, F.dense_rank().over(bucket.orderBy(key)))
+    first = marked.where(F.col(_TIE).isNull() | (F.col(_TIE) != F.col(key)))
+    return (
+        first.join(F.broadcast(_offsets(counts)), _BUCKET)
+        .withColumn(out, as_number(F.col(_OFFSET) + F.col(_POSITION), kind))
+        .drop(_BUCKET, _OFFSET, _TIE, _POSITION)
     )
-    return numbered
 
 
-def number_by_order(
-    df: DataFrame, order: Sequence[Column], out: str, kind: str = "int", split_ties: bool = False
-) -> DataFrame:
+def number_by_order(df: DataFrame, order: Sequence[Column], out: str, kind: str = "int") -> DataFrame:
     """Number rows 1..N along ``order`` (sort expressions, e.g. ``F.col('x').desc_nulls_last()``).
 
     The rows are range-partitioned and sorted on ``order`` and written once to the
@@ -72,23 +74,14 @@ def number_by_order(
     are stable across re-evaluation and executor loss.  Each partition's size
     becomes an offset, and a row's number is its offset plus its position.
 
-    ``split_ties`` appends a random last sort key, for rows that may tie on the
-    whole order and are interchangeable (identical rows): a huge group of them
-    is then spread over many range partitions instead of landing in one.
+    ``order`` must give the same values whenever ``df`` is computed again.  Rows that
+    tie on all of it meet in one task, so where many may, it should end with a column
+    that splits them, such as a number stored with each record.
     """
     spark = df.sparkSession
     checkpoint_root(spark)
     partitions = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    keys = list(order)
-    if split_ties:
-        df = df.withColumn(_TIE, F.rand(17))
-        keys.append(F.col(_TIE).asc())
-    # The range partitioner reads its input twice. A checkpoint, unlike a cache, gives
-    # both readings the same random keys even if an executor is lost in between.
-    source = df.checkpoint(eager=True)
-    frozen = source.repartitionByRange(partitions, *keys).sortWithinPartitions(*keys).checkpoint(eager=True)
-    if split_ties:
-        frozen = frozen.drop(_TIE)
+    frozen = df.repartitionByRange(partitions, *order).sortWithinPartitions(*order).checkpoint(eager=True)
     positioned = frozen.select(
         "*",
         F.spark_partition_id().alias(_BUCKET),

@@ -16,44 +16,42 @@ from salestar.model import ENTITIES, Entity
 from salestar.operators.joins import join_dimension
 from salestar.operators.numbering import number_by_hash, number_by_order
 from salestar.schemas import STAR_TABLES, conform
+from salestar.sources.tables import store
 
-_MEMBER = "__member"
+#: A number stored with each cleaned record; it tells identical sales apart.
+RECORD = "record_number"
 
 
 def entity_members(keyed: DataFrame, entity: Entity) -> DataFrame:
-    """Distinct members of one entity with their natural key, not yet numbered.
-
-    One aggregation on the key: each task first reduces its records to one
-    row per key (partial aggregation, so a hot tuple costs one row per task),
-    then one shuffle on the key merges them.  Differing tuples that share a
-    key (NULL versus the text ``<NULL>``, or ``||`` inside a value) reduce to
-    the smallest tuple, compared attribute by attribute with NULL lowest.
-    Because the kept value is a struct of strings, Spark runs this as a
-    sort-based aggregate.
+    """Distinct attribute tuples of one entity with their natural key, not yet numbered.
+
+    A hash aggregation: each task first reduces its records to its distinct tuples,
+    so a hot tuple costs one row per task, and nothing is sorted.  Differing tuples
+    can share a key (NULL versus the text ``<NULL>``, or ``||`` inside a value); the
+    numbering keeps the smallest of them.
     """
     attributes = [F.col(raw).alias(dim) for raw, dim in entity.attributes]
     key = F.col(entity.key_column) if entity.key_column in keyed.columns else content_key(entity.raw_columns)
-    tuples = keyed.select(key.alias(entity.key_column), *attributes)
-    smallest = tuples.groupBy(entity.key_column).agg(F.min(F.struct(*entity.columns)).alias(_MEMBER))
-    return smallest.select(entity.key_column, *[F.col(f"{_MEMBER}.{c}").alias(c) for c in entity.columns])
+    return keyed.select(key.alias(entity.key_column), *attributes).distinct()
 
 
 def entity_dimension(keyed: DataFrame, entity: Entity, keep_key: bool = False) -> DataFrame:
-    """One row per distinct natural key, ``<entity>_id`` numbering them 1..N in key order."""
-    return number_members(entity_members(keyed, entity), entity, keep_key)
+    """One row per distinct natural key, ``<entity>_id`` numbering them 1..N in key order.
+
+    The records are read once: their distinct members are stored in the session's
+    scratch space, and counted and numbered from there.
+    """
+    return number_members(store(entity_members(keyed, entity), entity.table), entity, keep_key)
 
 
 def number_members(members: DataFrame, entity: Entity, keep_key: bool = False) -> DataFrame:
-    """Number distinct members 1..N in ascending natural-key order.
+    """Number stored members 1..N in ascending natural-key order.
 
     The key is a binary digest; its first two bytes give 65,536 uniform buckets.
     """
-    numbered = number_by_hash(members, entity.key_column, entity.id_column, prefix_length=2)
-    columns = [entity.id_column, *entity.columns] + ([entity.key_column] if keep_key else [])
-    dim = numbered.select(*columns)
-    if keep_key:
-        return dim
-    return conform(dim, STAR_TABLES[entity.table])
+    numbered = number_by_hash(members, entity.key_column, entity.id_column, prefix_length=2, ties=entity.columns)
+    layout = STAR_TABLES[entity.table] + ([(entity.key_column, "binary")] if keep_key else [])
+    return conform(numbered, layout)
 
 
 def date_dimension(clean: DataFrame) -> DataFrame:
@@ -99,23 +97,24 @@ def fact_rows(keyed: DataFrame, key_maps: dict[str, DataFrame], dim_date: DataFr
         F.col("sale_date_parsed").alias("full_date"),
         F.col("sale_quantity").cast("int").alias("sale_quantity"),
         F.col("sale_total_price").cast("decimal(14,2)").alias("sale_total_price"),
+        *[F.col(c) for c in keyed.columns if c == RECORD],
     )
     for entity in entities:
         lookup = key_maps[entity.name].select(entity.key_column, entity.id_column)
         facts = join_dimension(facts, lookup, entity.key_column).drop(entity.key_column)
     if dim_date is not None:
         facts = join_dimension(facts, dim_date.select("full_date", "date_id"), "full_date", bounded=True)
-    return facts.select(*[key for key in FACT_KEYS if key in facts.columns], *FACT_MEASURES)
+    return facts.select(*[key for key in FACT_KEYS if key in facts.columns], *FACT_MEASURES, *[c for c in facts.columns if c == RECORD])
 
 
 def number_facts(facts: DataFrame) -> DataFrame:
     """``sale_id`` 1..N in ascending order of the eight fact columns, NULL first.
 
-    Repeated sales are identical facts and take consecutive ids in any order,
-    so ties are split at random to keep a large group of copies balanced.
+    Repeated sales are identical facts and take consecutive ids in any order;
+    their record numbers, where stored, spread a large group of copies over tasks.
     """
-    order = [F.col(c).asc_nulls_first() for c in FACT_KEYS + FACT_MEASURES]
-    numbered = number_by_order(facts, order, "sale_id", split_ties=True)
+    order = [F.col(c).asc_nulls_first() for c in [*FACT_KEYS, *FACT_MEASURES, RECORD] if c in facts.columns]
+    numbered = number_by_order(facts, order, "sale_id")
     return conform(numbered, STAR_TABLES["fact_sales"])
 
 

@@ -16,13 +16,13 @@ from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
 from salestar.operators import marts
-from salestar.plans.marts_job import is_stored_sorted, marts_build, write_marts
+from salestar.plans.marts_job import is_stored_sorted, marts_build, read_marts, star_and_marts_build, write_marts
 from salestar.plans.queries import layout_table, raw_records, staged_star
 from salestar.plans.star_job import IncompleteLoad, read_star, star_build
 from salestar.schemas import MART_ORDER, STAR_ORDER, Declarations, layout_from_ddl
 from salestar.session import scratch_dir
-from salestar.sources import jdbc
-from salestar.sources.tables import read_table, replace_table, table_exists, table_path
+from salestar.sources import jdbc, releases
+from salestar.sources.tables import read_table, replace_table, table_path
 
 log = logging.getLogger(__name__)
 
@@ -55,8 +55,7 @@ def marts_build_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Publish the star, then build the six marts in their declared layout and sort order."""
     warehouse = scratch_dir(spark, "warehouse")
     star_build(raw_records(spark, source_dir), warehouse)
-    layouts, keys = declared_mart_layouts(layout_table(spark, source_dir))
-    return marts_build(spark, warehouse, table_path(warehouse, "marts"), layouts, keys)
+    return marts_build(spark, warehouse, *declared_mart_layouts(layout_table(spark, source_dir)))
 
 
 def gated_star_build(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -71,8 +70,11 @@ def gated_star_build(spark: SparkSession, source_dir: str) -> DataFrame:
         star_build(raw, warehouse, expected_rows=rows + 1)
     except IncompleteLoad as stopped:
         log.info("stopped as expected: %s", stopped)
-    early = {name: table_exists(spark, warehouse, name) for name in STAR_ORDER}
+    tables = releases.released(spark, warehouse)
+    early = {name: name in tables for name in STAR_ORDER}
     built = star_build(raw, warehouse, expected_rows=rows)
+    for row in built.collect():
+        print(f"{row['table_name']}: {row['row_count']} rows")
     flags = spark.createDataFrame(list(early.items()), "table_name string, written_early boolean")
     return flags.join(built, "table_name").select("table_name", "written_early", "row_count")
 
@@ -83,8 +85,8 @@ def full_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     warehouse = scratch_dir(spark, "warehouse")
     star_build(raw, warehouse)
     first_copy = scratch_dir(spark, "first-run")
-    for name in STAR_ORDER:
-        replace_table(read_table(spark, warehouse, name), first_copy, name)
+    for name, table in read_star(spark, warehouse).items():
+        replace_table(table, first_copy, name)
     star_build(raw, warehouse)
     first = {name: read_table(spark, first_copy, name) for name in STAR_ORDER}
     return table_report(spark, read_star(spark, warehouse), first)
@@ -113,7 +115,7 @@ def files_to_marts(spark: SparkSession, source_dir: str, expected_rows: int | No
 
     Files holding a malformed record are quarantined; when ``expected_rows`` is
     given and differs from the loaded count the job stops before any write.
-    Returns (raw_rows, fact_rows, date_rows) and logs the five top products.
+    Returns (raw_rows, fact_rows, date_rows) and prints the five top products.
     """
     from salestar.operators.reports import top_products
     from salestar.sources import csv_files
@@ -129,13 +131,12 @@ def files_to_marts(spark: SparkSession, source_dir: str, expected_rows: int | No
         if expected_rows is not None and raw_rows != expected_rows:
             raise RowCountMismatch(f"loaded {raw_rows} records, expected {expected_rows}; nothing written")
         replace_table(rejected, warehouse, "csv_quarantine")
-        written = {row["table_name"]: row["row_count"] for row in star_build(records, warehouse).collect()}
+        built = star_and_marts_build(records, warehouse, *declared_mart_layouts(ddl))
+        written = {row["table_name"]: row["row_count"] for row in built.collect()}
     finally:
         records.unpersist()
-    layouts, keys = declared_mart_layouts(ddl)
-    marts_build(spark, warehouse, table_path(warehouse, "marts"), layouts, keys)
-    for row in top_products(read_table(spark, table_path(warehouse, "marts"), "mart_sales_by_product"), 5).collect():
-        log.info("top product %s: %s revenue %.2f", row["product_rank"], row["product_name"], row["total_revenue"])
+    for row in top_products(read_marts(spark, warehouse)["mart_sales_by_product"], 5).collect():
+        print(f"top product {row['product_rank']}: {row['product_name']}, revenue {row['total_revenue']:.2f}")
     counts = [(raw_rows, written["fact_sales"], written["dim_date"])]
     return spark.createDataFrame(counts, "raw_rows bigint, fact_rows bigint, date_rows bigint")
 

@@ -2,80 +2,83 @@
 
 Stages:
 
-1. Clean (trim, parse dates), stage the keyed records and log the load audit.
-2. Stage each entity dimension with its natural key, then the date dimension,
-   then the fact, whose lookups read the staged keys back (accurate sizes let
+1. Clean (trim, parse dates), store the keyed records for the length of the build
+   and print the load audit.
+2. Write each entity dimension with its natural key, then the date dimension,
+   then the fact, whose lookups read the written keys back (accurate sizes let
    the planner broadcast small dimensions).
-3. Run the key and foreign-key checks on the staged tables; any finding fails
+3. Run the key and foreign-key checks on the written tables; any finding fails
    the job and leaves the published tables as they were.
-4. Replace the published tables, dimensions before the fact.
+4. Release all tables at once (see :mod:`salestar.sources.releases`).
 
-Every table is rebuilt from the input, so a rerun, or a restart after a stop,
-writes the same tables as one uninterrupted run.
+Every table is written once, straight to its place, and rebuilt from the input, so a
+rerun, or a restart after a stop, publishes the same tables as one uninterrupted run.
 """
 
 from __future__ import annotations
 
-import logging
-import os
-import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.storagelevel import StorageLevel
+from pyspark.sql import functions as F
 
 from salestar.functions.keys import content_key
 from salestar.model import ENTITIES, Entity
 from salestar.operators.checks import foreign_key_check, key_check, load_audit
+from salestar.operators.cleaning import clean_sales, with_natural_keys
 from salestar.operators.reports import row_counts
+from salestar.operators.star import FACT_MEASURES, RECORD, date_dimension, entity_members, fact_rows, number_facts, number_members
 from salestar.plans.concurrency import run_all
-from salestar.operators.cleaning import clean_sales, with_natural_keys
-from salestar.operators.star import FACT_MEASURES, date_dimension, entity_members, fact_rows, number_facts, number_members
 from salestar.schemas import STAR_ORDER, STAR_TABLES, conform
-from salestar.sources.tables import read_table, replace_table
-
-log = logging.getLogger(__name__)
+from salestar.sources import releases
+from salestar.sources.tables import read_table, replace_table, stored, table_path
 
 
 class CheckFailed(RuntimeError):
     """A data check found violations; nothing was published."""
 
 
-def stage_star(clean: DataFrame, staging: str) -> dict[str, DataFrame]:
-    """Write the seven star tables under ``staging`` and return them read back.
+@contextmanager
+def stored_records(clean: DataFrame) -> Iterator[DataFrame]:
+    """Cleaned records with their natural keys and a number each, stored while a job builds tables from them.
 
-    Entity dimensions are staged with their natural-key column so the fact's
-    lookups can read (key, id) pairs only; the returned tables are conformed
-    to the declared layouts.
+    Trimming, date parsing and the five hashes thus run once per record; each table
+    reads only the columns it needs, and a lost executor never forces a recomputation.
     """
-    spark = clean.sparkSession
-    # Trimming, date parsing and the five hashes run once per record.  The
-    # keyed records are staged as Parquet: each table below reads only the
-    # columns it needs, and a lost executor never forces a recomputation.
-    replace_table(with_natural_keys(clean), staging, "_keyed_records")
-    keyed = read_table(spark, staging, "_keyed_records")
-
-    def build_entity(entity):
-        # Members feed both the bucket counts and the numbering: compute them once.
-        members = entity_members(keyed, entity).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            replace_table(number_members(members, entity, keep_key=True), staging, entity.table)
-        finally:
-            members.unpersist()
+    with stored(with_natural_keys(clean).withColumn(RECORD, F.monotonically_increasing_id()), "records") as keyed:
+        yield keyed
+
+
+def write_star(keyed: DataFrame, folder: str) -> dict[str, DataFrame]:
+    """Write the seven star tables under ``folder`` and return them read back in their declared layouts.
+
+    The files of an entity dimension also hold its natural key, for the fact's
+    lookups and for later incremental loads.
+    """
+    spark = keyed.sparkSession
+
+    def build_entity(entity: Entity) -> None:
+        with stored(entity_members(keyed, entity), entity.table) as members:
+            replace_table(number_members(members, entity, keep_key=True), folder, entity.table)
 
     tasks = {entity.table: (lambda e=entity: build_entity(e)) for entity in ENTITIES}
-    tasks["dim_date"] = lambda: replace_table(date_dimension(keyed), staging, "dim_date")
+    tasks["dim_date"] = lambda: replace_table(date_dimension(keyed), folder, "dim_date")
     run_all(tasks)
-    staged = {name: read_table(spark, staging, name) for name in STAR_ORDER[:-1]}
-    key_maps = {entity.name: staged[entity.table] for entity in ENTITIES}
-    replace_table(number_facts(fact_rows(keyed, key_maps, staged["dim_date"])), staging, "fact_sales")
-    staged["fact_sales"] = read_table(spark, staging, "fact_sales")
-    return {name: conform(df, STAR_TABLES[name]) for name, df in staged.items()}
+    tables = {name: read_table(spark, folder, name) for name in STAR_ORDER[:-1]}
+    key_maps = {entity.name: tables[entity.table] for entity in ENTITIES}
+    replace_table(number_facts(fact_rows(keyed, key_maps, tables["dim_date"])), folder, "fact_sales")
+    tables["fact_sales"] = read_table(spark, folder, "fact_sales")
+    return {name: conform(df, STAR_TABLES[name]) for name, df in tables.items()}
+
 
+def check_star(star: dict[str, DataFrame], parents: dict[str, DataFrame] | None = None) -> list[str]:
+    """Key and foreign-key findings on a star, as messages (empty when the star is sound).
 
-def check_star(star: dict[str, DataFrame]) -> list[str]:
-    """Key and foreign-key findings on a star, as messages (empty when the star is sound)."""
-    results = run_all({"keys": lambda: key_check(star).collect(), "references": lambda: foreign_key_check(star).collect()})
+    Where ``star`` holds only added rows, ``parents`` holds the whole dimensions that its facts may refer to.
+    """
+    referred = star | (parents or {})
+    results = run_all({"keys": lambda: key_check(star).collect(), "references": lambda: foreign_key_check(referred).collect()})
     findings = []
     for row in results["keys"]:
         if row["null_keys"] or row["duplicate_keys"]:
@@ -88,45 +91,38 @@ def check_star(star: dict[str, DataFrame]) -> list[str]:
     return findings
 
 
-def publish(tables: dict[str, DataFrame], folder: str, order: list[str]) -> dict[str, DataFrame]:
-    """Replace the published tables, dimensions (concurrently) before the fact; return them read back.
-
-    Every table but the last in ``order`` is a dimension; the last (the fact)
-    is written only after all of them are in place.
-    """
-    spark = next(iter(tables.values())).sparkSession
-    *dimensions, fact = order
-    run_all({name: (lambda n=name: replace_table(tables[n], folder, n)) for name in dimensions})
-    replace_table(tables[fact], folder, fact)
-    return {name: read_table(spark, folder, name) for name in order}
-
-
 class IncompleteLoad(RuntimeError):
     """The raw load does not hold the expected number of records."""
 
 
-def star_build(raw: DataFrame, warehouse: str, run_id: str | None = None, expected_rows: int | None = None) -> DataFrame:
+def checked_star(raw: DataFrame, folder: str) -> dict[str, DataFrame]:
+    """Clean raw records, write their star under ``folder`` and check it; raises :class:`CheckFailed` on any finding."""
+    with stored_records(clean_sales(raw)) as keyed:
+        # The audit reads one column of the stored records, not the source again.
+        audit = load_audit(keyed).first()
+        print(f"loaded {audit['raw_rows']} raw rows, {audit['invalid_sale_dates']} without a usable sale date")
+        star = write_star(keyed, folder)
+    findings = check_star(star)
+    if findings:
+        raise CheckFailed("star checks failed: " + "; ".join(findings))
+    return star
+
+
+def star_build(raw: DataFrame, warehouse: str, expected_rows: int | None = None) -> DataFrame:
     """Build, check and publish the star from raw records; one row per table written.
 
-    Returns (table_name, row_count).  Staged files of the run live under
-    ``<warehouse>/_staging/<run_id>``.  With ``expected_rows``, a raw load of
-    any other size raises :class:`IncompleteLoad` before anything is written.
+    Returns (table_name, row_count).  Other tables of the warehouse, such as marts,
+    stay published as they are.  With ``expected_rows``, a raw load of any other size
+    raises :class:`IncompleteLoad` before anything is written.
     """
     spark = raw.sparkSession
     if expected_rows is not None and (rows := raw.count()) != expected_rows:
         raise IncompleteLoad(f"the raw load holds {rows} records, not {expected_rows}")
-    run_id = run_id or uuid.uuid4().hex[:12]
-    clean = clean_sales(raw)
-    staging = os.path.join(warehouse.rstrip("/"), "_staging", run_id)
-    staged = stage_star(clean, staging)
-    # The audit reads one column of the staged cleaned records, not the source again.
-    audit = load_audit(read_table(spark, staging, "_keyed_records")).collect()[0]
-    log.info("loaded %s raw rows, %s without a usable sale date", audit["raw_rows"], audit["invalid_sale_dates"])
-    findings = check_star(staged)
-    if findings:
-        raise CheckFailed("star checks failed: " + "; ".join(findings))
-    published = publish(staged, warehouse, STAR_ORDER)
-    return published_counts(spark, published)
+    folder = releases.new_folder(warehouse)
+    star = checked_star(raw, folder)
+    releases.release(spark, warehouse, releases.released(spark, warehouse) | {name: [table_path(folder, name)] for name in STAR_ORDER})
+    releases.remove_superseded(spark, warehouse)
+    return published_counts(spark, star)
 
 
 def published_counts(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
@@ -145,25 +141,26 @@ def materialize_part(raw: DataFrame, folder: str, entities: Sequence[Entity] = (
     clean = clean_sales(raw)
     columns = dict.fromkeys([c for entity in entities for c in entity.raw_columns] + ["sale_date_parsed", *FACT_MEASURES])
     keys = [content_key(entity.raw_columns).alias(entity.key_column) for entity in entities]
-    replace_table(clean.select(*columns, *keys), folder, "_keyed_records")
-    keyed = read_table(spark, folder, "_keyed_records")
-    tables = {}
-    for entity in entities:
-        replace_table(number_members(entity_members(keyed, entity), entity, keep_key=True), folder, entity.table)
-        tables[entity.table] = read_table(spark, folder, entity.table)
-    if dates:
-        replace_table(date_dimension(keyed), folder, "dim_date")
-        tables["dim_date"] = read_table(spark, folder, "dim_date")
-    maps = {entity.name: tables[entity.table] for entity in entities}
-    replace_table(fact_rows(keyed, maps, tables.get("dim_date")), folder, "fact_sales")
+    with stored(clean.select(*columns, *keys), "records") as keyed:
+        tables = {}
+        for entity in entities:
+            with stored(entity_members(keyed, entity), entity.table) as members:
+                replace_table(number_members(members, entity, keep_key=True), folder, entity.table)
+            tables[entity.table] = read_table(spark, folder, entity.table)
+        if dates:
+            replace_table(date_dimension(keyed), folder, "dim_date")
+            tables["dim_date"] = read_table(spark, folder, "dim_date")
+        maps = {entity.name: tables[entity.table] for entity in entities}
+        replace_table(fact_rows(keyed, maps, tables.get("dim_date")), folder, "fact_sales")
     return {name: conform(df, STAR_TABLES[name]) for name, df in tables.items()} | {"fact_sales": read_table(spark, folder, "fact_sales")}
 
 
 def read_star(spark: SparkSession, warehouse: str) -> dict[str, DataFrame]:
-    """The seven published star tables under ``warehouse``."""
-    return {name: read_table(spark, warehouse, name) for name in STAR_ORDER}
+    """The seven published star tables under ``warehouse``, in their declared layouts."""
+    return {name: conform(df, STAR_TABLES[name]) for name, df in releases.read_released(spark, warehouse, STAR_ORDER).items()}
 
 
 def materialize_star(raw: DataFrame, folder: str) -> dict[str, DataFrame]:
-    """Stage the star from raw records in ``folder`` (no checks, no publishing) for reports to read."""
-    return stage_star(clean_sales(raw), folder)
+    """Write the star of raw records to ``folder`` (no checks, no publishing) for reports to read."""
+    with stored_records(clean_sales(raw)) as keyed:
+        return write_star(keyed, folder)

@@ -166,6 +166,7 @@ CLEAN_COLUMNS: list[tuple[str, str]] = (
 
 
 _SIMPLE_TYPES = {
+    "binary": T.BinaryType(),
     "int": T.IntegerType(),
     "bigint": T.LongType(),
     "double": T.DoubleType(),

@@ -35,6 +35,13 @@ def test_hash_numbering_matches_sorted_keys(spark, n):
     assert got == {k: i + 1 for i, k in enumerate(sorted(keys))}
 
 
+def test_rows_that_share_a_key_count_once_and_the_smallest_stays(spark):
+    keys = [hashlib.sha256(str(i).encode()).hexdigest() for i in range(40)]
+    rows = [(k, text) for k in keys for text in ("b", None, "a")]
+    got = sorted((r["n"], r["k"], r["text"]) for r in number_by_hash(spark.createDataFrame(rows, "k string, text string"), "k", "n", prefix_length=1, ties=["text"]).collect())
+    assert got == [(i, k, None) for i, k in enumerate(sorted(keys), 1)]
+
+
 def test_numbering_ignores_input_partitioning(spark):
     df = spark.createDataFrame(_rows(200, 3), "id int, metric int")
     order = [F.col("metric").asc_nulls_first(), F.col("id").asc()]
