@@ -5,6 +5,10 @@ dimension (the join then touches one row per member rather than one per sale),
 except where a mean must be recombined: there the partial sums are kept exact
 and divided once.  Sums and means are exact decimals until the final cast to
 double; ranks are computed on the exact values, ties going to the lower id.
+
+All a mart needs of the fact are sums per id.  So every builder takes either the fact
+or sums of it that were stored before (see :func:`fact_sums`), at the grain in
+``SUM_KEYS`` or finer.
 """
 
 from __future__ import annotations
@@ -24,12 +28,19 @@ def _rank(df: DataFrame, metric: str, id_column: str, out: str, descending: bool
     return number_by_order(df, [first, F.col(id_column).asc()], out)
 
 
-def _product_totals(fact: DataFrame) -> DataFrame:
-    """Per product: fact count, unit and revenue sums, and the moments of the quantity."""
-    return fact.groupBy("product_id").agg(
+def fact_sums(rows: DataFrame, *keys: str) -> DataFrame:
+    """Per key: fact count, unit and revenue sums with the facts that have them, and squared quantities.
+
+    ``rows`` are facts or such sums, which add up.
+    """
+    sums = ["facts", "units", "revenue", "priced", "quantity_count", "quantity_squares"]
+    if "facts" in rows.columns:
+        return rows.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in sums])
+    return rows.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("facts"),
         F.sum("sale_quantity").alias("units"),
         F.sum("sale_total_price").alias("revenue"),
+        F.count("sale_total_price").alias("priced"),
         F.count("sale_quantity").alias("quantity_count"),
         F.sum(F.col("sale_quantity").cast("decimal(20,0)") * F.col("sale_quantity")).alias("quantity_squares"),
     )
@@ -41,7 +52,7 @@ def sales_by_product(fact: DataFrame, dim_product: DataFrame) -> DataFrame:
     The three averages are means over the product's facts of constant values, so
     they equal the product's attributes (NULL when the attribute is NULL).
     """
-    totals = _product_totals(fact)
+    totals = fact_sums(fact, "product_id")
     product = dim_product.select(
         "product_id",
         F.col("name").alias("product_name"),
@@ -72,11 +83,7 @@ def sales_by_customer(fact: DataFrame, dim_customer: DataFrame) -> DataFrame:
     ``customer_name`` joins first and last name with one space, skipping a NULL
     part; two NULL parts give the empty string.
     """
-    totals = fact.groupBy("customer_id").agg(
-        F.count(F.lit(1)).alias("total_purchases"),
-        F.sum("sale_total_price").alias("total_spent"),
-        F.count("sale_total_price").alias("priced"),
-    )
+    totals = fact_sums(fact, "customer_id").withColumnsRenamed({"facts": "total_purchases", "revenue": "total_spent"})
     customer = dim_customer.select(
         "customer_id",
         F.concat_ws(" ", "first_name", "last_name").alias("customer_name"),
@@ -100,16 +107,14 @@ def sales_by_customer(fact: DataFrame, dim_customer: DataFrame) -> DataFrame:
 
 def _monthly(rows: DataFrame, keep_exact: bool) -> DataFrame:
     """Aggregate rows carrying year, month, month_name, quarter and the two measures, per month."""
-    monthly = rows.groupBy("year", "month", "month_name", "quarter").agg(
-        F.count(F.lit(1)).alias("total_sales"),
-        F.sum("sale_total_price").alias("revenue_exact"),
-        F.avg("sale_quantity").alias("avg_order_size"),
-        F.count("sale_total_price").alias("_priced"),
-    )
+    monthly = fact_sums(rows, "year", "month", "month_name", "quarter")
     result = monthly.select(
         "*",
-        F.col("revenue_exact").alias("total_revenue"),
-        money_mean(F.col("revenue_exact"), F.col("_priced")).alias("avg_order_value"),
+        F.col("facts").alias("total_sales"),
+        F.col("revenue").alias("revenue_exact"),
+        F.col("revenue").alias("total_revenue"),
+        (F.col("units").cast("double") / F.when(F.col("quantity_count") > 0, F.col("quantity_count"))).alias("avg_order_size"),
+        money_mean(F.col("revenue"), F.col("priced")).alias("avg_order_value"),
     )
     layout = MART_TABLES["mart_sales_by_time"]
     conformed = conform(result, layout + ([("revenue_exact", "decimal(38,2)")] if keep_exact else []))
@@ -124,7 +129,7 @@ def sales_by_time(fact: DataFrame, dim_date: DataFrame, keep_exact: bool = False
     ``keep_exact`` adds the exact decimal revenue as ``revenue_exact``.
     """
     dates = dim_date.select("date_id", "year", "month", "month_name", "quarter")
-    joined = join_dimension(fact.select("date_id", "sale_quantity", "sale_total_price"), dates, "date_id", True)
+    joined = join_dimension(fact, dates, "date_id", True)
     return _monthly(joined, keep_exact)
 
 
@@ -144,11 +149,7 @@ def monthly_summary(records: DataFrame, date_column: str) -> DataFrame:
 
 def sales_by_store(fact: DataFrame, dim_store: DataFrame) -> DataFrame:
     """Sale count, revenue, mean check and a revenue rank per store."""
-    totals = fact.groupBy("store_id").agg(
-        F.count(F.lit(1)).alias("total_sales"),
-        F.sum("sale_total_price").alias("total_revenue"),
-        F.count("sale_total_price").alias("priced"),
-    )
+    totals = fact_sums(fact, "store_id").withColumnsRenamed({"facts": "total_sales", "revenue": "total_revenue"})
     store = dim_store.select(
         "store_id",
         F.col("name").alias("store_name"),
@@ -174,11 +175,7 @@ def sales_by_supplier(fact: DataFrame, dim_supplier: DataFrame, dim_product: Dat
     The fact is first reduced to one row per (supplier, product); the price
     weighted by fact count is summed exactly and divided once.
     """
-    pairs = fact.groupBy("supplier_id", "product_id").agg(
-        F.count(F.lit(1)).alias("facts"),
-        F.sum("sale_quantity").alias("units"),
-        F.sum("sale_total_price").alias("revenue"),
-    )
+    pairs = fact_sums(fact, "supplier_id", "product_id")
     priced = pairs.join(dim_product.select("product_id", "price"), "product_id", "inner")
     totals = priced.groupBy("supplier_id").agg(
         F.sum("units").alias("total_products_sold"),
@@ -207,10 +204,11 @@ def rating_moments(fact: DataFrame, dim_product: DataFrame) -> DataFrame:
     The fact is reduced per product first; a product's rating is constant over
     its facts, so its contributions are rating times the product's sums.
     """
-    per_product = fact.where(F.col("sale_quantity").isNotNull()).groupBy("product_id").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum(F.col("sale_quantity").cast("decimal(20,0)")).alias("sy"),
-        F.sum(F.col("sale_quantity").cast("decimal(20,0)") * F.col("sale_quantity")).alias("syy"),
+    per_product = fact_sums(fact, "product_id").select(
+        "product_id",
+        F.col("quantity_count").alias("n"),
+        F.col("units").cast("decimal(30,0)").alias("sy"),
+        F.col("quantity_squares").alias("syy"),
     )
     rated = per_product.join(
         dim_product.where(F.col("rating").isNotNull()).select("product_id", "rating"), "product_id", "inner"
@@ -240,7 +238,7 @@ def product_quality(fact: DataFrame, dim_product: DataFrame) -> DataFrame:
     reviews times facts.  Both rating ranks break ties by the lower id, so the
     worst rank is not ``N + 1 - best``.
     """
-    totals = _product_totals(fact)
+    totals = fact_sums(fact, "product_id")
     product = dim_product.select(
         "product_id",
         F.col("name").alias("product_name"),
@@ -267,6 +265,16 @@ def product_quality(fact: DataFrame, dim_product: DataFrame) -> DataFrame:
     return conform(attached, MART_TABLES["mart_product_quality"])
 
 
+# The ids that the sums behind each mart are kept for.
+SUM_KEYS = {
+    "mart_sales_by_product": ("product_id",),
+    "mart_sales_by_customer": ("customer_id",),
+    "mart_sales_by_time": ("date_id",),
+    "mart_sales_by_store": ("store_id",),
+    "mart_sales_by_supplier": ("supplier_id", "product_id"),
+    "mart_product_quality": ("product_id",),
+}
+
 # How each mart is built from the star tables (the seller dimension feeds none).
 MART_BUILDERS = {
     "mart_sales_by_product": lambda s: sales_by_product(s["fact_sales"], s["dim_product"]),

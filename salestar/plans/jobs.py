@@ -15,7 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
-from salestar.operators import marts
+from salestar.model import ENTITIES, Entity
+from salestar.operators import analysis
+from salestar.plans.concurrency import run_all
 from salestar.plans.marts_job import is_stored_sorted, marts_build, read_marts, star_and_marts_build, write_marts
 from salestar.plans.queries import layout_table, raw_records, staged_star
 from salestar.plans.star_job import IncompleteLoad, read_star, star_build
@@ -58,6 +60,20 @@ def marts_build_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return marts_build(spark, warehouse, *declared_mart_layouts(layout_table(spark, source_dir)))
 
 
+def business_marts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish one mart per entity with sales by business key, all at once, and return their rows."""
+    star, warehouse = staged_star(spark, source_dir), scratch_dir(spark, "warehouse")
+    folder = releases.new_folder(warehouse)
+
+    def build(entity: Entity) -> str:
+        return replace_table(analysis.business_mart(star["fact_sales"], star[entity.table], entity), folder, f"business_{entity.name}")
+
+    written = run_all({f"business_{entity.name}": (lambda e=entity: build(e)) for entity in ENTITIES})
+    releases.release(spark, warehouse, releases.released(spark, warehouse) | {name: [path] for name, path in written.items()})
+    releases.remove_superseded(spark, warehouse)
+    return reduce(DataFrame.unionByName, releases.read_released(spark, warehouse, written).values())
+
+
 def gated_star_build(spark: SparkSession, source_dir: str) -> DataFrame:
     """Run the star job behind its row-count gate: first expecting a record too many, then the true count.
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salestar.model import CUSTOMER, PRODUCT, SELLER, STORE, SUPPLIER, Entity
-from salestar.operators import checks, marts, profiles, reports
+from salestar.operators import analysis, checks, marts, profiles, reports
 from salestar.operators.cleaning import clean_sales as clean_records
 from salestar.operators.cleaning import natural_keys as natural_key_columns
 from salestar.operators.cleaning import with_natural_keys
@@ -378,3 +378,35 @@ def csv_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rejected files with their first malformed record and the reason."""
     _, rejected = _csv_load(spark, source_dir)
     return rejected
+
+
+# Reports across dimensions
+
+
+def sales_cube(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales by product category, store country and quarter, with every subtotal."""
+    star = star_part(spark, source_dir, PRODUCT, STORE, CUSTOMER, dates=True)
+    return analysis.sales_cube(star["fact_sales"], star["dim_product"], star["dim_store"], star["dim_customer"], star["dim_date"])
+
+
+def customer_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many customers of each first-purchase month buy again in later months, and for how much."""
+    star = star_part(spark, source_dir, CUSTOMER, dates=True)
+    return analysis.customer_cohorts(star["fact_sales"], star["dim_customer"], star["dim_date"])
+
+
+def member_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The members behind each customer e-mail in order of first sale, and what changed between them."""
+    star = star_part(spark, source_dir, CUSTOMER, dates=True)
+    return analysis.member_history(star["fact_sales"], star["dim_customer"], star["dim_date"])
+
+
+def store_sales_by_region(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stores and their sales by country and state, by country, and in total."""
+    star = star_part(spark, source_dir, STORE)
+    return analysis.store_sales_by_region(star["fact_sales"], star["dim_store"])
+
+
+def late_data_by_month(spark: SparkSession, source_dir: str, max_lag_days: int = 30) -> DataFrame:
+    """Per month of sale: the sales loaded more than ``max_lag_days`` days later and their share of revenue."""
+    return analysis.late_data_by_month(clean_sales(spark, source_dir), max_lag_days)

@@ -35,6 +35,10 @@ from salestar.sources import releases
 from salestar.sources.tables import read_table, replace_table, stored, table_path
 
 
+#: The name under which a release lists the folders of facts that the marts' stored sums cover.
+COVERED = "facts_in_marts"
+
+
 class CheckFailed(RuntimeError):
     """A data check found violations; nothing was published."""
 
@@ -120,7 +124,8 @@ def star_build(raw: DataFrame, warehouse: str, expected_rows: int | None = None)
         raise IncompleteLoad(f"the raw load holds {rows} records, not {expected_rows}")
     folder = releases.new_folder(warehouse)
     star = checked_star(raw, folder)
-    releases.release(spark, warehouse, releases.released(spark, warehouse) | {name: [table_path(folder, name)] for name in STAR_ORDER})
+    others = {name: folders for name, folders in releases.released(spark, warehouse).items() if name != COVERED}
+    releases.release(spark, warehouse, others | {name: [table_path(folder, name)] for name in STAR_ORDER})
     releases.remove_superseded(spark, warehouse)
     return published_counts(spark, star)
 
