@@ -13,7 +13,7 @@ or sums of it that were stored before (see :func:`fact_sums`), at the grain in
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salestar.functions.measures import money_mean, pearson
@@ -77,6 +77,15 @@ def sales_by_product(fact: DataFrame, dim_product: DataFrame) -> DataFrame:
     return conform(ranked, MART_TABLES["mart_sales_by_product"])
 
 
+def best_products(fact: DataFrame, dim_product: DataFrame, k: int) -> DataFrame:
+    """The ``k`` products with the highest revenue, as :func:`sales_by_product` ranks them, without ranking the others."""
+    order = [F.col("revenue").desc_nulls_last(), F.col("product_id").asc()]
+    best = fact_sums(fact, "product_id").orderBy(*order).limit(k)
+    ranked = best.withColumn("product_rank", F.row_number().over(Window.orderBy(*order)))
+    named = dim_product.select("product_id", F.col("name").alias("product_name")).join(F.broadcast(ranked), "product_id")
+    return named.select("product_name", F.col("revenue").cast("double").alias("total_revenue"), "product_rank").orderBy("product_rank")
+
+
 def sales_by_customer(fact: DataFrame, dim_customer: DataFrame) -> DataFrame:
     """Purchases, spend, mean check and a spend rank per customer.
 

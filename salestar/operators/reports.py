@@ -13,11 +13,9 @@ def monthly_report(by_time: DataFrame) -> DataFrame:
     return by_time.select("year", "month", "month_name", "total_revenue", "avg_order_value").orderBy("year", "month")
 
 
-def top_products(by_product: DataFrame, k: int, with_rank: bool = True) -> DataFrame:
-    """The ``k`` highest-revenue products by their unique revenue rank (a top-k report)."""
-    top = by_product.where(F.col("product_rank") <= k).select("product_name", "total_revenue", "product_rank")
-    top = top.orderBy("product_rank")
-    return top if with_rank else top.select("product_name", "total_revenue")
+def top_products(by_product: DataFrame, k: int) -> DataFrame:
+    """The ``k`` highest-revenue products of a product mart by their unique revenue rank (a top-k report)."""
+    return by_product.where(F.col("product_rank") <= k).select("product_name", "total_revenue", "product_rank").orderBy("product_rank")
 
 
 def peak_month(by_time: DataFrame) -> DataFrame:

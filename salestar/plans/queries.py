@@ -191,12 +191,14 @@ def monthly_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def top10_products(spark: SparkSession, source_dir: str) -> DataFrame:
     """The ten highest-revenue products by their unique rank: name, revenue, rank."""
-    return reports.top_products(mart_sales_by_product(spark, source_dir), 10)
+    star = star_part(spark, source_dir, PRODUCT)
+    return marts.best_products(star["fact_sales"], star["dim_product"], 10)
 
 
 def top5_products(spark: SparkSession, source_dir: str) -> DataFrame:
     """The five highest-revenue products by their unique rank: name and revenue."""
-    return reports.top_products(mart_sales_by_product(spark, source_dir), 5, with_rank=False)
+    star = star_part(spark, source_dir, PRODUCT)
+    return marts.best_products(star["fact_sales"], star["dim_product"], 5).drop("product_rank")
 
 
 def peak_month(spark: SparkSession, source_dir: str) -> DataFrame:

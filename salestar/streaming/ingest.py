@@ -122,8 +122,11 @@ def daily_revenue(
 
     A day's row is emitted once the watermark (latest sale date seen minus
     ``delay``) passes its end; records for days already closed are dropped.
+    A sale dated after the day its file was loaded is a typing error; it is left out,
+    since it would close every day before it.
     """
-    valid = clean_sales(stream).where(F.col("sale_date_parsed").isNotNull())
+    possible = F.coalesce(F.col("sale_date_parsed") <= F.to_date("ingested_at"), F.lit(True))
+    valid = clean_sales(stream).where(F.col("sale_date_parsed").isNotNull() & possible)
     # The event time is the start of the sale day; grouping on it directly (one
     # value per day) keeps days intact whatever the session time zone.
     timed = valid.withColumn("sale_time", F.col("sale_date_parsed").cast("timestamp"))

@@ -7,12 +7,17 @@ import os
 import time
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
 from bags import same_bag
 from fixtures import RAW_LAYOUT, raw_frame
 from salestar.operators.cleaning import clean_sales
+from salestar.plans.incremental import facts_by_content, incremental_star_load
+from salestar.plans.jobs import same_rows
+from salestar.plans.star_job import read_star
 from salestar.schemas import struct_type
 from salestar.session import scratch_dir
-from salestar.streaming import ingest
+from salestar.streaming import ingest, star_ingest
 
 
 def _deliveries(spark, folder):
@@ -66,3 +71,21 @@ def test_running_aggregates_match_batch(spark):
     months = {(r["year"], r["month"]): r for r in ingest.monthly_sales_result(spark, monthly).collect()}
     assert sorted(months) == [(2022, 1), (2022, 2), (2022, 3)]
     assert all(r["total_sales"] == 5 and r["total_revenue"] == 17.5 and r["avg_order_value"] == 3.5 for r in months.values())
+
+
+def test_streamed_star_holds_every_fact_once_over_a_restart(spark):
+    incoming = scratch_dir(spark, "stream-in")
+    raw = _deliveries(spark, incoming)
+    stream = ingest.raw_stream(spark, incoming, struct_type(RAW_LAYOUT))
+    warehouse, checkpoint = scratch_dir(spark, "stream-star"), scratch_dir(spark, "star-checkpoint")
+    first = star_ingest.keep_star(stream, warehouse, checkpoint)
+    while first.isActive and first.lastProgress is None:
+        time.sleep(0.05)
+    first.stop()
+    star_ingest.keep_star(stream, warehouse, checkpoint).awaitTermination()
+    # The last batch runs again, as after a stop before its progress was noted.
+    incremental_star_load(raw.where("source_file = 'file_2.csv'"), warehouse, load=f"{checkpoint}#2")
+    star = read_star(spark, warehouse)
+    assert {name: table.count() for name, table in star.items()} == {"dim_customer": 5, "dim_seller": 1, "dim_product": 1, "dim_store": 1, "dim_supplier": 1, "dim_date": 15, "fact_sales": 15}
+    facts = facts_by_content(spark, warehouse).select("full_date", "sale_quantity", "sale_total_price")
+    assert same_rows(facts, clean_sales(raw).select(F.col("sale_date_parsed").alias("full_date"), "sale_quantity", "sale_total_price"))
