@@ -29,7 +29,9 @@ from pyspark.sql import functions as F
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: Distinct chunks of text that a Python worker remembers before it starts anew.
-REMEMBERED = 1_000_000
+REMEMBERED = 250_000
+#: Texts that a task encodes or decodes at once.
+SIDE_BY_SIDE = 500
 #: An id that no vocabulary uses.
 NO_TOKEN = (1 << 31) - 1
 #: A text is cut into chunks before each space that stands alone between other characters; no piece crosses such a cut.
@@ -230,7 +232,9 @@ def encode(docs: DataFrame, rank_path: str, text_col: str = "text", ids_col: str
     def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = Encoder(parse_ranks(ranks.value))
         for batch in batches:
-            yield pa.array(encoder.encode([text or "" for text in batch.to_pylist()]), pa.binary())
+            for start in range(0, len(batch), SIDE_BY_SIDE):
+                texts = batch.slice(start, SIDE_BY_SIDE).to_pylist()
+                yield pa.array(encoder.encode([text or "" for text in texts]), pa.binary())
 
     return docs.withColumn(ids_col, encoded(F.col(text_col)))
 
@@ -246,6 +250,8 @@ def decode(docs: DataFrame, rank_path: str, ids_col: str = "token_ids", bytes_co
     def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         token = {rank: piece for piece, rank in parse_ranks(ranks.value).items()}.__getitem__
         for batch in batches:
-            yield pa.array([b"".join(map(token, np.frombuffer(ids.as_py() or b"", "<u4").tolist())) for ids in batch], pa.binary())
+            for start in range(0, len(batch), SIDE_BY_SIDE):
+                packed = batch.slice(start, SIDE_BY_SIDE).to_pylist()
+                yield pa.array([b"".join(map(token, np.frombuffer(ids or b"", "<u4").tolist())) for ids in packed], pa.binary())
 
     return docs.withColumn(bytes_col, decoded(F.col(ids_col)))
