@@ -6,9 +6,10 @@ import os
 
 import pytest
 
+from fixtures import golden_rows, raw_frame
 from salestar.plans import queries
-from salestar.plans.marts_job import read_marts, star_and_marts_build
-from salestar.plans.star_job import read_star
+from salestar.plans.marts_job import is_stored_sorted, marts_build, read_marts, sorted_write, star_and_marts_build
+from salestar.plans.star_job import IncompleteLoad, read_star, star_build
 from salestar.schemas import MART_TABLES
 from salestar.sources import releases
 from salestar.sources.tables import replace_table
@@ -43,3 +44,24 @@ def test_a_build_that_stops_leaves_the_earlier_tables(spark, sf0001, tmp_path):
     star_and_marts_build(raw, warehouse)
     assert read_star(spark, warehouse)["fact_sales"].count() == raw.join(queries.invalid_sale_date_rows(spark, sf0001), ["source_file", "id"], "left_anti").count()
     assert len([name for name in os.listdir(warehouse) if name.startswith("tables-")]) == 1
+
+
+def test_a_wrong_record_count_stops_the_build_before_it_writes(spark, sf0001, tmp_path):
+    with pytest.raises(IncompleteLoad):
+        star_build(queries.raw_records(spark, sf0001), str(tmp_path), expected_rows=1)
+    assert os.listdir(tmp_path) == []
+
+
+def test_marts_are_published_beside_the_star(spark, tmp_path):
+    warehouse = str(tmp_path)
+    star_build(raw_frame(spark, golden_rows()), warehouse, expected_rows=5)
+    assert {r["table_name"]: r["row_count"] for r in marts_build(spark, warehouse).collect()} == {
+        "mart_sales_by_product": 3, "mart_sales_by_customer": 2, "mart_sales_by_time": 2, "mart_sales_by_store": 2, "mart_sales_by_supplier": 2, "mart_product_quality": 3,
+    }
+    best = read_marts(spark, warehouse)["mart_sales_by_product"].where("product_rank = 1").first()
+    assert (best["product_name"], best["total_revenue"]) == ("Cage", 40.0) and read_star(spark, warehouse)["fact_sales"].count() == 4
+
+
+def test_an_empty_mart_has_no_rows(spark, tmp_path):
+    sorted_write(spark.createDataFrame([], "a int"), f"{tmp_path}/mart", ["a"])
+    assert tuple(is_stored_sorted(spark, f"{tmp_path}/mart", ["a"]).first()) == (0, True)
