@@ -19,7 +19,6 @@ anyone outside; the others recurse with new pivots, until all that remain are li
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -106,7 +105,6 @@ def _leading(size):
     return np.minimum(np.maximum(np.asarray(size * LEADING).astype(int), size * (100 - LINKED) // 100) + 1, size)
 
 
-@cache
 def _least_shared(size: int) -> int:
     """How many leading shingles a set of ``size`` shares at least with those of any partner.
 
@@ -123,7 +121,7 @@ def _regions(docs: DataFrame, commonness: np.ndarray) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(commonness)
 
     def lead(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
+        hashes, least = WordHashes(), {}
         for batch in batches:
             seen, rows = set(), []
             for text in batch.column("text").to_pylist():
@@ -133,7 +131,9 @@ def _regions(docs: DataFrame, commonness: np.ndarray) -> DataFrame:
                     continue
                 seen.add(key)
                 first = np.lexsort((shingles, shared.value[_bucket(shingles)]))[: _leading(len(shingles))]
-                rows.append((shingles[first].view(np.int64), key, _least_shared(len(shingles))))
+                if len(shingles) not in least:
+                    least[len(shingles)] = _least_shared(len(shingles))
+                rows.append((shingles[first].view(np.int64), key, least[len(shingles)]))
                 if sum(len(r[0]) for r in rows[-64:]) > 1 << 20 or len(rows) >= 2048:
                     yield _rows(rows)
                     rows = []

@@ -1,15 +1,22 @@
 """Fuzzy line deduplication: of lines that repeat across a corpus, nearly or exactly, one stays.
 
-Lines are normalised to lower-case words.  Two lines meet where they share a part that
-edits left alone: a run of five words at the same place, counted from either end, or in
-a short line all words but one.  If at most a tenth of the words of a line are replaced,
-or one is added, lost or replaced, such a part always remains.  Lines that meet are
-compared by edit distance.  The first line of a part stands for those that resemble it;
-all others are compared with each line there.  Everything is built-in DataFrame work.
+A line's normalised words are dealt into classes by hash, and each class is one block of
+the line's SimHash: 64 bits, each set if more than half of the class's words have it.  A
+replaced word touches at most two blocks, so lines that differ in few words still
+agree in others.  Lines that share a block (short lines: two) are compared by edit
+distance, and each connected group of like lines keeps its first.  The first line of a
+block stands for those that resemble it; all others are compared with each line there.
+
+The hashes come from Arrow batches: built-in functions took about three times as long for them.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,33 +27,154 @@ from salestar.llm.storage import stored
 LEAST_CHARS = 9
 #: Edits allowed per character of the longer line.
 EDITS = 0.1
-#: Words in a run; lines of up to twice as many also meet by all words but one.
-RUN = 5
-#: Letters of scripts that put no spaces between words (Thai, Lao, Burmese, Khmer, Japanese, Chinese); each counts as a word.
-UNSPACED = r"([\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u4DBF\u4E00-\u9FFF\uF900-\uFAFF\x{20000}-\x{3FFFF}])"
+#: Lines of fewer words have four blocks and meet by any two of them.
+SHORT = 20
+#: Longer lines come in bands, each reaching to this multiple of its least number of words.
+BAND = 1.5
+#: Characters hashed at a time.
+CHARS = 1_000_000
+SPACE, NEWLINE = 32, 10
+#: Scripts that put no spaces between words (Thai, Lao, Burmese, Khmer, Japanese, Chinese); each of their letters counts as a word.
+UNSPACED = ((0x0E00, 0x0EFF), (0x1000, 0x109F), (0x1780, 0x17FF), (0x3040, 0x30FF), (0x3400, 0x4DBF), (0x4E00, 0x9FFF), (0xF900, 0xFAFF), (0x20000, 0x3FFFF))
+
 
+def letter_table() -> np.ndarray:
+    """What each character up to U+FFFF becomes: small letters and digits stay, all others but line ends turn into spaces."""
+    table = np.array([ord(chr(i).lower()[0]) if chr(i).isalnum() else SPACE for i in range(0x10000)], np.uint32)
+    table[NEWLINE] = NEWLINE
+    return table
 
-def normalised(line: Column) -> Column:
-    return F.trim(F.lower(F.regexp_replace(line, r"[^\p{L}\p{N}]+", " ")))
 
+def normalised(text: str | None, table: np.ndarray) -> np.ndarray:
+    """The characters of a text as ``table`` gives them, with single spaces between words and none around lines.
 
-def parts_of(words: Column) -> Column:
-    """Hashes of the parts by which a line of ``words`` meets others."""
-    size = F.size(words)
-    numbers = lambda last: F.sequence(F.lit(1), last)
-    runs = F.flatten(F.transform(numbers(F.floor(size / RUN).cast("int")), lambda i: F.array(F.xxhash64(i, F.slice(words, (i - 1) * RUN + 1, RUN)), F.xxhash64(-i, F.slice(words, size - i * RUN + 1, RUN)))))
-    but_one = F.transform(numbers(size), lambda i: F.xxhash64(F.lit(0), F.concat(F.slice(words, F.lit(1), i - 1), F.slice(words, i + 1, size))))
-    short = F.concat(F.array(F.xxhash64(F.lit(0), words)), F.when(size > 1, but_one).otherwise(F.array().cast("array<bigint>")))
-    return F.when(size < 2 * RUN, short).when(size == 2 * RUN, F.concat(short, runs)).otherwise(runs)
+    Of the characters past U+FFFF, Chinese ones are letters.
+    """
+    chars = np.frombuffer((text or "").encode("utf-32-le"), np.uint32)
+    chars = np.where(chars < 0x10000, table[np.minimum(chars, 0xFFFF)], np.where((chars >= 0x20000) & (chars < 0x40000), chars, SPACE))
+    # A space stays where a letter precedes it, and goes again where a line end follows.
+    chars = chars[(chars != SPACE) | (np.concatenate([[NEWLINE], chars[:-1]]) > SPACE)]
+    return chars[(chars != SPACE) | (np.concatenate([chars[1:], [NEWLINE]]) > SPACE)]
+
+
+def lines_of(chars: np.ndarray) -> list[str]:
+    return chars.astype("<u4").tobytes().decode("utf-32-le").split("\n")
+
+
+def word_hashes(chars: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of each word of normalised ``chars``, and where it starts."""
+    letter = chars > SPACE
+    alone = np.zeros(len(chars), bool)
+    if len(chars) and chars.max() >= UNSPACED[0][0]:
+        for low, high in UNSPACED:
+            alone |= (chars >= low) & (chars <= high)
+    starts = letter.copy()
+    starts[1:] &= ~letter[:-1] | alone[1:] | alone[:-1]
+    starts = np.flatnonzero(starts)
+    if not len(starts):
+        return np.zeros(0, np.uint64), starts
+    # Each character counts by its place in its word.
+    place = np.arange(len(chars)) - np.repeat(starts, np.diff(starts, append=len(chars)))
+    spread = _mixed(chars.astype(np.uint64) + (place.astype(np.uint64) << np.uint64(21))) * letter
+    return _mixed(np.add.reduceat(spread, starts)), starts
+
+
+def _mixed(numbers: np.ndarray) -> np.ndarray:
+    """Spread 64-bit numbers evenly."""
+    numbers = (numbers ^ (numbers >> np.uint64(31))) * np.uint64(0x9E3779B97F4A7C15)
+    return (numbers ^ (numbers >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
+
+
+def simhashes(hashes: np.ndarray, block: np.ndarray, n_blocks: int) -> np.ndarray:
+    """The SimHash of each block's word hashes; 0 for a block without words."""
+    order = np.argsort(block, kind="stable")
+    sizes = np.bincount(block, minlength=n_blocks)
+    held = np.flatnonzero(sizes)
+    starts, hashes = (np.cumsum(sizes) - sizes)[held], hashes[order]
+    found = np.zeros(n_blocks, np.uint64)
+    for bit in range(16):
+        # One sum counts the votes for four bits, each in 16 binary digits of its own.
+        votes = np.add.reduceat((hashes >> np.uint64(bit)) & np.uint64(0x0001000100010001), starts)
+        for lane in range(0, 64, 16):
+            most = 2 * ((votes >> np.uint64(lane)) & np.uint64(0xFFFF)).astype(np.int64) > sizes[held]
+            found[held] |= most.astype(np.uint64) << np.uint64(lane + bit)
+    return found
+
+
+def _band(sizes: np.ndarray) -> np.ndarray:
+    """-1 for short lines, and the number of the band for others."""
+    return np.where(sizes < SHORT, -1, np.floor(np.log(np.maximum(sizes, SHORT) / SHORT) / np.log(BAND))).astype(np.int64)
+
+
+def parts_of(hashes: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Keys by which lines meet others, and the line of each; ``sizes`` deals the word ``hashes`` to lines."""
+    own, below = _band(sizes), _band(sizes - np.maximum(sizes // 10, 1))
+    keys, owners = [], []
+    # Lines that a tenth fewer words would move to the band below also meet the lines there.
+    for band, chosen in ((own, sizes > 0), (below, (sizes > 0) & (below < own))):
+        lines = np.flatnonzero(chosen)
+        if not len(lines):
+            continue
+        words, band = hashes[np.repeat(chosen, sizes)], band[lines]
+        classes = np.where(band < 0, 4, 4 + SHORT * BAND ** (band + 0.5) / 12).astype(np.int64)
+        first = np.cumsum(classes) - classes
+        line = np.repeat(np.arange(len(lines)), sizes[lines])
+        block = first[line] + ((words >> np.uint64(32)) % classes[line].astype(np.uint64)).astype(np.int64)
+        found = simhashes(words, block, int(classes.sum()))
+        place = np.arange(len(found)) - np.repeat(first, classes)
+        marked = _mixed(found + _mixed((place + 1000 * np.repeat(band + 2, classes)).astype(np.uint64)))
+        single = np.repeat(band >= 0, classes) & (found != 0)
+        keys.append(marked[single])
+        owners.append(np.repeat(lines, classes)[single])
+        short = first[band < 0]
+        for i in range(4):
+            for j in range(i):
+                some = (found[short + i] != 0) | (found[short + j] != 0)
+                keys.append(_mixed(marked[short + i] + np.uint64(3) * marked[short + j])[some])
+                owners.append(lines[band < 0][some])
+    if not keys:
+        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
+    keys, owners = np.concatenate(keys), np.concatenate(owners)
+    order = np.argsort(owners, kind="stable")
+    return keys[order], owners[order]
 
 
 def line_hashes(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``line_no``, ``line_key``, ``n_chars`` and ``parts`` of every line that is long enough."""
-    lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line")).select("doc_id", "line_no", normalised(F.col("line")).alias("line"))
-    lines = lines.withColumn("n_chars", F.char_length("line")).where(F.col("n_chars") >= LEAST_CHARS)
-    words = F.split(F.trim(F.regexp_replace("line", UNSPACED, " $1 ")), " +")
-    split = lines.select("doc_id", "line_no", F.xxhash64("line").alias("line_key"), "n_chars", F.explode(F.array(words)).alias("words"))
-    return split.select("doc_id", "line_no", "line_key", "n_chars", parts_of(F.col("words")).alias("parts"))
+
+    def hashed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = letter_table()
+
+        def finished(ids: pa.Array, texts: list[tuple[int, np.ndarray]]) -> pa.RecordBatch:
+            chars = np.concatenate([part for _, text in texts for part in (text, [NEWLINE])]).astype(np.uint32)
+            lines = lines_of(chars[:-1])
+            ends = np.flatnonzero(chars == NEWLINE)
+            n_chars = np.diff(ends, prepend=-1) - 1
+            counts = np.array([np.count_nonzero(text == NEWLINE) + 1 for _, text in texts])
+            doc = np.repeat([doc for doc, _ in texts], counts)
+            line_no = np.arange(len(lines)) - np.repeat(np.cumsum(counts) - counts, counts)
+            hashes, starts = word_hashes(chars)
+            of_line = np.searchsorted(ends, starts)
+            enough = n_chars >= LEAST_CHARS
+            parts, owners = parts_of(hashes[enough[of_line]], np.bincount(of_line, minlength=len(lines))[enough])
+            bounds = np.concatenate([[0], np.cumsum(np.bincount(owners, minlength=int(enough.sum())))]).astype(np.int32)
+            keys = np.array([xxhash.xxh64_intdigest(lines[i], 42) for i in np.flatnonzero(enough)], np.uint64).view(np.int64)
+            lists = pa.ListArray.from_arrays(pa.array(bounds), pa.array(parts.view(np.int64)))
+            return pa.RecordBatch.from_arrays([ids.take(pa.array(doc[enough])), pa.array(line_no[enough].astype(np.int32)), pa.array(keys), pa.array(n_chars[enough].astype(np.int32)), lists], ["doc_id", "line_no", "line_key", "n_chars", "parts"])
+
+        for batch in batches:
+            texts, size = [], 0
+            for doc, text in enumerate(batch.column("text")):
+                texts.append((doc, normalised(text.as_py(), table)))
+                size += len(texts[-1][1])
+                if size >= CHARS:
+                    yield finished(batch.column("doc_id"), texts)
+                    texts, size = [], 0
+            if texts:
+                yield finished(batch.column("doc_id"), texts)
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return docs.select("doc_id", "text").mapInArrow(hashed, f"doc_id {kind}, line_no int, line_key long, n_chars int, parts array<long>")
 
 
 def lines_that_meet(hashed: DataFrame) -> DataFrame:
@@ -62,12 +190,19 @@ def near_length(a: str, b: str) -> Column:
 
 def alike(docs: DataFrame, lines: DataFrame, pairs: DataFrame) -> DataFrame:
     """Those of ``pairs`` (``a``, ``b``) of line keys whose texts are within the allowed edits."""
+
+    @F.arrow_udf("array<string>")
+    def split(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        table = letter_table()
+        for texts in batches:
+            yield pa.array([lines_of(normalised(text.as_py(), table)) for text in texts], pa.list_(pa.string()))
+
     wanted = lines.join(pairs.select(F.explode(F.array("a", "b")).alias("line_key")).distinct(), "line_key")
     of_docs = stored(wanted.groupBy("doc_id").agg(F.map_from_entries(F.collect_list(F.struct("line_no", "line_key"))).alias("wanted")), "wanted_lines")
-    texts = docs.join(of_docs, "doc_id").select("wanted", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+    texts = docs.join(of_docs, "doc_id").select("wanted", F.posexplode(split("text")).alias("line_no", "line"))
     texts = texts.select(F.element_at("wanted", F.col("line_no")).alias("line_key"), "line").where("line_key is not null")
     # Rows that share an id may hold other texts; a key stands for one normalised line only.
-    texts = texts.withColumn("line", normalised(F.col("line"))).where(F.xxhash64("line") == F.col("line_key")).dropDuplicates(["line_key"])
+    texts = texts.where(F.xxhash64("line") == F.col("line_key")).dropDuplicates(["line_key"])
     compared = pairs.join(texts.select(F.col("line_key").alias("a"), F.col("line").alias("line_a")), "a").join(texts.select(F.col("line_key").alias("b"), F.col("line").alias("line_b")), "b")
     # Few edits are found fast, also in very long lines; the full allowance is tried only after that.
     within = lambda share: F.expr(f"levenshtein(line_a, line_b, cast(floor(greatest(char_length(line_a), char_length(line_b)) * {share}) as int)) >= 0")
@@ -76,7 +211,8 @@ def alike(docs: DataFrame, lines: DataFrame, pairs: DataFrame) -> DataFrame:
 
 def alike_lines(docs: DataFrame, lines: DataFrame, hashed: DataFrame) -> DataFrame:
     """Edges ``a``, ``b`` that connect the keys of different lines that are alike; ``lines`` has one row per key."""
-    met = stored(lines_that_meet(hashed), "lines_that_meet")
+    # Of equal lines only the first goes on; joined by place as well, copies of one line spread over all tasks.
+    met = stored(lines_that_meet(hashed.join(lines, ["line_key", "doc_id", "line_no"])), "lines_that_meet")
     led = met.where((F.col("line_key") != F.col("leader")) & near_length("n_chars", "leader_chars")).select(F.col("line_key").alias("a"), F.col("leader").alias("b")).distinct()
     same = stored(alike(docs, lines, stored(led, "led_lines")), "alike_leaders")
     # Two lines that resemble their leader are connected already; any other pair is still open.
@@ -113,7 +249,7 @@ def dedup_lines(docs: DataFrame) -> DataFrame:
     null text stays null; a text of repeats only becomes empty.  Rows that share an id
     count as one document and lose the same lines.
     """
-    removed = repeated_lines(docs.select("doc_id", "text").where("doc_id is not null"))
+    removed = repeated_lines(docs.select("doc_id", "text").where("doc_id is not null")).withColumnRenamed("removed", "__removed")
     found = docs.drop("n_removed").join(removed, "doc_id", "left")
-    kept = F.array_join(F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("removed", i)), "\n")
-    return found.withColumns({"text": F.when(F.col("removed").isNull(), F.col("text")).otherwise(kept), "n_removed": F.coalesce(F.size("removed"), F.lit(0))}).drop("removed")
+    kept = F.array_join(F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("__removed", i)), "\n")
+    return found.withColumns({"text": F.when(F.col("__removed").isNull(), F.col("text")).otherwise(kept), "n_removed": F.coalesce(F.size("__removed"), F.lit(0))}).drop("__removed")

@@ -8,6 +8,7 @@ import re
 from collections import Counter
 from itertools import combinations
 
+import numpy as np
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -161,6 +162,33 @@ def test_lines_with_one_changed_word_are_found(spark):
     assert len(set(group)) < len(lines) / 2 and kept_lines(spark, lines) <= set(group)
 
 
+def test_lines_with_a_tenth_of_their_words_changed_are_found(spark):
+    # Words that an edit replaces have at most as many letters as the line allows edits for each.
+    lines = []
+    for seed in range(300):
+        words = prose(seed, 8 + seed % 80).split()
+        changed, rng = list(words), random.Random(seed)
+        short = [i for i, word in enumerate(words) if len(word) <= 4]
+        for i in rng.sample(short, min(len(short), max(1, len(words) // 12))):
+            changed[i] = "xyz"[: len(words[i])]
+        if seed % 3 == 0 and len(words) > 12:
+            del changed[rng.randrange(len(changed))]
+        lines += [" ".join(words), " ".join(changed)]
+    pairs = spark.createDataFrame([(i, lines[i], lines[i + 1]) for i in range(0, 600, 2)], "i long, a string, b string")
+    near = {r["i"] + 1 for r in pairs.where("levenshtein(a, b) <= floor(greatest(length(a), length(b)) * 0.1)").collect()}
+    kept = kept_lines(spark, lines)
+    assert len(near) > 250 and len(near - kept) >= 0.95 * len(near)
+    assert kept >= set(range(600)) - near
+
+
+def test_blocks_are_the_majority_of_their_words():
+    rng = random.Random(1)
+    words = [[rng.getrandbits(64) for _ in range(n)] for n in (1, 2, 3, 8, 40)]
+    blocks = np.repeat(np.arange(5), [len(w) for w in words])
+    found = line_dedup.simhashes(np.array(sum(words, []), np.uint64), blocks, 6)
+    assert found.tolist() == [sum(1 << bit for bit in range(64) if 2 * sum(h >> bit & 1 for h in w) > len(w)) for w in words] + [0]
+
+
 def test_lines_of_few_words_are_compared(spark):
     passage = "春眠不覚暁処処聞啼鳥夜来風雨声花落知多少"
     assert kept_lines(spark, [passage, "end of paragraph", passage, "End of paragraph.", passage[:9] + "山" + passage[10:], "short", "short"]) == {0, 1, 5, 6}
