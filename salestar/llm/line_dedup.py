@@ -79,6 +79,17 @@ def word_hashes(chars: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return _mixed(np.add.reduceat(spread, starts)), starts
 
 
+def sketches(chars: np.ndarray, ends: np.ndarray) -> list[np.ndarray]:
+    """Two longs for each line, which ends at a line end: the parities of its pairs of neighbouring characters, by hash.
+
+    One edit removes and adds at most two pairs each, so it changes at most four of the 128 bits.
+    """
+    pair = _mixed(chars.astype(np.uint64) + (np.append(chars[1:], NEWLINE).astype(np.uint64) << np.uint64(21))) >> np.uint64(57)
+    inside = (chars != NEWLINE) & (np.append(chars[1:], NEWLINE) != NEWLINE)
+    bit, starts = np.uint64(1) << (pair & np.uint64(63)), np.append(0, ends[:-1] + 1)
+    return [np.bitwise_xor.reduceat(bit * (inside & (pair >> np.uint64(6) == half)), starts).view(np.int64) for half in (0, 1)]
+
+
 def _mixed(numbers: np.ndarray) -> np.ndarray:
     """Spread 64-bit numbers evenly."""
     numbers = (numbers ^ (numbers >> np.uint64(31))) * np.uint64(0x9E3779B97F4A7C15)
@@ -140,7 +151,7 @@ def parts_of(hashes: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndar
 
 
 def line_hashes(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``line_no``, ``line_key``, ``n_chars`` and ``parts`` of every line that is long enough."""
+    """``doc_id``, ``line_no``, ``line_key``, ``n_chars``, ``parts`` and a sketch (``even``, ``odd``) of every line that is long enough."""
 
     def hashed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = letter_table()
@@ -160,7 +171,7 @@ def line_hashes(docs: DataFrame) -> DataFrame:
             bounds = np.concatenate([[0], np.cumsum(np.bincount(owners, minlength=int(enough.sum())))]).astype(np.int32)
             keys = np.array([xxhash.xxh64_intdigest(lines[i], 42) for i in np.flatnonzero(enough)], np.uint64).view(np.int64)
             lists = pa.ListArray.from_arrays(pa.array(bounds), pa.array(parts.view(np.int64)))
-            return pa.RecordBatch.from_arrays([ids.take(pa.array(doc[enough])), pa.array(line_no[enough].astype(np.int32)), pa.array(keys), pa.array(n_chars[enough].astype(np.int32)), lists], ["doc_id", "line_no", "line_key", "n_chars", "parts"])
+            return pa.RecordBatch.from_arrays([ids.take(pa.array(doc[enough])), pa.array(line_no[enough].astype(np.int32)), pa.array(keys), pa.array(n_chars[enough].astype(np.int32)), lists, *(pa.array(s[enough]) for s in sketches(chars, ends))], ["doc_id", "line_no", "line_key", "n_chars", "parts", "even", "odd"])
 
         for batch in batches:
             texts, size = [], 0
@@ -174,7 +185,7 @@ def line_hashes(docs: DataFrame) -> DataFrame:
                 yield finished(batch.column("doc_id"), texts)
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(hashed, f"doc_id {kind}, line_no int, line_key long, n_chars int, parts array<long>")
+    return docs.select("doc_id", "text").mapInArrow(hashed, f"doc_id {kind}, line_no int, line_key long, n_chars int, parts array<long>, even long, odd long")
 
 
 def lines_that_meet(hashed: DataFrame) -> DataFrame:
@@ -188,6 +199,12 @@ def near_length(a: str, b: str) -> Column:
     return F.abs(F.col(a) - F.col(b)) <= F.floor(F.greatest(a, b) * EDITS)
 
 
+def near_sketch(a: str, b: str) -> Column:
+    """Whether two lines, whose columns start with ``a`` and ``b``, can be within the allowed edits by their sketches."""
+    differ = F.bit_count(F.col(a + "even").bitwiseXOR(F.col(b + "even"))) + F.bit_count(F.col(a + "odd").bitwiseXOR(F.col(b + "odd")))
+    return differ <= 4 * F.floor(F.greatest(a + "chars", b + "chars") * EDITS)
+
+
 def alike(docs: DataFrame, lines: DataFrame, pairs: DataFrame) -> DataFrame:
     """Those of ``pairs`` (``a``, ``b``) of line keys whose texts are within the allowed edits."""
 
@@ -212,14 +229,17 @@ def alike(docs: DataFrame, lines: DataFrame, pairs: DataFrame) -> DataFrame:
 def alike_lines(docs: DataFrame, lines: DataFrame, hashed: DataFrame) -> DataFrame:
     """Edges ``a``, ``b`` that connect the keys of different lines that are alike; ``lines`` has one row per key."""
     # Of equal lines only the first goes on; joined by place as well, copies of one line spread over all tasks.
-    met = stored(lines_that_meet(hashed.join(lines, ["line_key", "doc_id", "line_no"])), "lines_that_meet")
-    led = met.where((F.col("line_key") != F.col("leader")) & near_length("n_chars", "leader_chars")).select(F.col("line_key").alias("a"), F.col("leader").alias("b")).distinct()
+    firsts = hashed.join(lines.select("line_key", "doc_id", "line_no"), ["line_key", "doc_id", "line_no"])
+    sketch = lines.select("line_key", "even", "odd")
+    met = lines_that_meet(firsts).withColumnRenamed("n_chars", "chars").join(sketch, "line_key")
+    met = stored(met.join(sketch.toDF("leader", "leader_even", "leader_odd"), "leader"), "lines_that_meet")
+    led = met.where((F.col("line_key") != F.col("leader")) & near_length("chars", "leader_chars") & near_sketch("", "leader_")).select(F.col("line_key").alias("a"), F.col("leader").alias("b")).distinct()
     same = stored(alike(docs, lines, stored(led, "led_lines")), "alike_leaders")
     # Two lines that resemble their leader are connected already; any other pair is still open.
     known = same.select(F.col("a").alias("line_key"), F.col("b").alias("leader"), F.lit(True).alias("led"))
-    rest = stored(met.where("line_key <> leader").join(known, ["line_key", "leader"], "left").select("part", "line_key", "n_chars", F.coalesce("led", F.lit(False)).alias("led")), "compared_lines")
+    rest = stored(met.where("line_key <> leader").join(known, ["line_key", "leader"], "left").select("part", "line_key", "chars", "even", "odd", F.coalesce("led", F.lit(False)).alias("led")), "compared_lines")
     open_pair = (F.col("l.line_key") < F.col("r.line_key")) | F.col("r.led")
-    pairs = rest.where("not led").alias("l").join(rest.alias("r"), (F.col("l.part") == F.col("r.part")) & (F.col("l.line_key") != F.col("r.line_key")) & open_pair & near_length("l.n_chars", "r.n_chars"))
+    pairs = rest.where("not led").alias("l").join(rest.alias("r"), (F.col("l.part") == F.col("r.part")) & (F.col("l.line_key") != F.col("r.line_key")) & open_pair & near_length("l.chars", "r.chars") & near_sketch("l.", "r."))
     pairs = pairs.select(F.least("l.line_key", "r.line_key").alias("a"), F.greatest("l.line_key", "r.line_key").alias("b")).distinct()
     return same.union(alike(docs, lines, stored(pairs, "open_pairs")))
 
@@ -230,15 +250,15 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     The first line of a group, by document and line number, stays.
     """
     hashed = stored(line_hashes(docs), "line_hashes")
-    lines = hashed.groupBy("line_key").agg(F.min(F.struct("doc_id", "line_no")).alias("first"))
-    lines = stored(lines.select("line_key", "first.*"), "distinct_lines")
+    lines = hashed.groupBy("line_key").agg(F.min(F.struct("doc_id", "line_no")).alias("first"), F.min("even").alias("even"), F.min("odd").alias("odd"))
+    lines = stored(lines.select("line_key", "first.*", "even", "odd"), "distinct_lines")
     groups = connected_components(alike_lines(docs, lines, hashed)).withColumnRenamed("id", "line_key")
     firsts = lines.select("line_key", F.struct("doc_id", "line_no").alias("first"))
     grouped = firsts.join(groups, "line_key")
     leaders = grouped.groupBy("component").agg(F.min("first").alias("leader"))
     led = grouped.join(leaders, "component").select("line_key", "leader")
     firsts = firsts.join(led, "line_key", "left").select("line_key", F.coalesce("leader", "first").alias("first"))
-    later = hashed.drop("parts", "n_chars").join(firsts, "line_key").where(F.struct("doc_id", "line_no") != F.col("first"))
+    later = hashed.select("doc_id", "line_no", "line_key").join(firsts, "line_key").where(F.struct("doc_id", "line_no") != F.col("first"))
     return stored(later.groupBy("doc_id").agg(F.collect_set("line_no").alias("removed")), "removed_lines")
 
 
