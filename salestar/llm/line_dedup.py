@@ -1,8 +1,8 @@
 """Fuzzy line deduplication: of lines that repeat across a corpus, nearly or exactly, one stays.
 
-A line's normalised words are dealt into classes by hash, and each class is one block of
-the line's SimHash: 64 bits, each set if more than half of the class's words have it.  A
-replaced word touches at most two blocks, so lines that differ in few words still
+A line's distinct normalised words are dealt into classes by hash, and each class is one block of
+the line's SimHash: 64 bits, each set if more than half of the class's words have it.  (Were
+repeats counted, the commonest words would decide most blocks.)  A replaced word touches at most two blocks, so lines that differ in few words still
 agree in others.  Lines that share a block (short lines: two) are compared by edit
 distance, and each connected group of like lines keeps its first.  The first line of a
 block stands for those that resemble it; all others are compared with each line there.
@@ -31,6 +31,8 @@ EDITS = 0.1
 SHORT = 20
 #: Longer lines come in bands, each reaching to this multiple of its least number of words.
 BAND = 1.5
+#: A block of a longer line needs so many words; fewer are shared by lines that have nothing else in common.
+BLOCK_WORDS = 3
 #: Characters hashed at a time.
 CHARS = 1_000_000
 SPACE, NEWLINE = 32, 10
@@ -79,6 +81,15 @@ def word_hashes(chars: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return _mixed(np.add.reduceat(spread, starts)), starts
 
 
+def distinct_words(hashes: np.ndarray, lines: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each hash once per line, ordered by line."""
+    order = np.lexsort((hashes, lines))
+    hashes, lines = hashes[order], lines[order]
+    new = np.ones(len(hashes), bool)
+    new[1:] = (hashes[1:] != hashes[:-1]) | (lines[1:] != lines[:-1])
+    return hashes[new], lines[new]
+
+
 def sketches(chars: np.ndarray, ends: np.ndarray) -> list[np.ndarray]:
     """Two longs for each line, which ends at a line end: the parities of its pairs of neighbouring characters, by hash.
 
@@ -118,7 +129,7 @@ def _band(sizes: np.ndarray) -> np.ndarray:
 
 
 def parts_of(hashes: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Keys by which lines meet others, and the line of each; ``sizes`` deals the word ``hashes`` to lines."""
+    """Keys by which lines meet others, and the line of each; ``sizes`` deals the distinct word ``hashes`` to lines."""
     own, below = _band(sizes), _band(sizes - np.maximum(sizes // 10, 1))
     keys, owners = [], []
     # Lines that a tenth fewer words would move to the band below also meet the lines there.
@@ -134,7 +145,7 @@ def parts_of(hashes: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndar
         found = simhashes(words, block, int(classes.sum()))
         place = np.arange(len(found)) - np.repeat(first, classes)
         marked = _mixed(found + _mixed((place + 1000 * np.repeat(band + 2, classes)).astype(np.uint64)))
-        single = np.repeat(band >= 0, classes) & (found != 0)
+        single = np.repeat(band >= 0, classes) & (np.bincount(block, minlength=len(found)) >= BLOCK_WORDS)
         keys.append(marked[single])
         owners.append(np.repeat(lines, classes)[single])
         short = first[band < 0]
@@ -165,7 +176,7 @@ def line_hashes(docs: DataFrame) -> DataFrame:
             doc = np.repeat([doc for doc, _ in texts], counts)
             line_no = np.arange(len(lines)) - np.repeat(np.cumsum(counts) - counts, counts)
             hashes, starts = word_hashes(chars)
-            of_line = np.searchsorted(ends, starts)
+            hashes, of_line = distinct_words(hashes, np.searchsorted(ends, starts))
             enough = n_chars >= LEAST_CHARS
             parts, owners = parts_of(hashes[enough[of_line]], np.bincount(of_line, minlength=len(lines))[enough])
             bounds = np.concatenate([[0], np.cumsum(np.bincount(owners, minlength=int(enough.sum())))]).astype(np.int32)
@@ -188,11 +199,11 @@ def line_hashes(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(hashed, f"doc_id {kind}, line_no int, line_key long, n_chars int, parts array<long>, even long, odd long")
 
 
-def lines_that_meet(hashed: DataFrame) -> DataFrame:
-    """``part``, ``line_key``, ``n_chars`` and ``leader`` (the smallest key there) for parts that different lines share."""
-    held = hashed.select("line_key", "n_chars", F.explode("parts").alias("part"))
-    shared = held.groupBy("part").agg(F.min("line_key").alias("leader"), F.max("line_key").alias("highest"), F.min_by("n_chars", "line_key").alias("leader_chars")).where("leader < highest").drop("highest")
-    return held.join(shared, "part").distinct()
+def lines_that_meet(lines: DataFrame) -> DataFrame:
+    """``part``, ``line_key`` and ``leader`` (the smallest key there) for parts that different lines share."""
+    held = lines.select("line_key", F.explode("parts").alias("part"))
+    shared = held.groupBy("part").agg(F.min("line_key").alias("leader"), F.max("line_key").alias("highest")).where("leader < highest").drop("highest")
+    return held.join(shared, "part")
 
 
 def near_length(a: str, b: str) -> Column:
@@ -226,13 +237,11 @@ def alike(docs: DataFrame, lines: DataFrame, pairs: DataFrame) -> DataFrame:
     return compared.where(within(EDITS / 10) | within(EDITS)).select("a", "b")
 
 
-def alike_lines(docs: DataFrame, lines: DataFrame, hashed: DataFrame) -> DataFrame:
+def alike_lines(docs: DataFrame, lines: DataFrame) -> DataFrame:
     """Edges ``a``, ``b`` that connect the keys of different lines that are alike; ``lines`` has one row per key."""
-    # Of equal lines only the first goes on; joined by place as well, copies of one line spread over all tasks.
-    firsts = hashed.join(lines.select("line_key", "doc_id", "line_no"), ["line_key", "doc_id", "line_no"])
-    sketch = lines.select("line_key", "even", "odd")
-    met = lines_that_meet(firsts).withColumnRenamed("n_chars", "chars").join(sketch, "line_key")
-    met = stored(met.join(sketch.toDF("leader", "leader_even", "leader_odd"), "leader"), "lines_that_meet")
+    about = lines.select("line_key", F.col("n_chars").alias("chars"), "even", "odd")
+    met = lines_that_meet(lines).join(about, "line_key").join(about.toDF("leader", "leader_chars", "leader_even", "leader_odd"), "leader")
+    met = stored(met, "lines_that_meet")
     led = met.where((F.col("line_key") != F.col("leader")) & near_length("chars", "leader_chars") & near_sketch("", "leader_")).select(F.col("line_key").alias("a"), F.col("leader").alias("b")).distinct()
     same = stored(alike(docs, lines, stored(led, "led_lines")), "alike_leaders")
     # Two lines that resemble their leader are connected already; any other pair is still open.
@@ -250,9 +259,9 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     The first line of a group, by document and line number, stays.
     """
     hashed = stored(line_hashes(docs), "line_hashes")
-    lines = hashed.groupBy("line_key").agg(F.min(F.struct("doc_id", "line_no")).alias("first"), F.min("even").alias("even"), F.min("odd").alias("odd"))
-    lines = stored(lines.select("line_key", "first.*", "even", "odd"), "distinct_lines")
-    groups = connected_components(alike_lines(docs, lines, hashed)).withColumnRenamed("id", "line_key")
+    first = F.min(F.struct("doc_id", "line_no", "n_chars", "even", "odd", "parts"))
+    lines = stored(hashed.groupBy("line_key").agg(first.alias("first")).select("line_key", "first.*"), "distinct_lines")
+    groups = connected_components(alike_lines(docs, lines)).withColumnRenamed("id", "line_key")
     firsts = lines.select("line_key", F.struct("doc_id", "line_no").alias("first"))
     grouped = firsts.join(groups, "line_key")
     leaders = grouped.groupBy("component").agg(F.min("first").alias("leader"))
