@@ -7,6 +7,7 @@ and ``pages.parquet``.  Every query reads its whole table.
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -132,10 +133,13 @@ def licenses(spark: SparkSession, source_dir: str) -> DataFrame:
     return license_scan.scan(docs.select("doc_id", "text", F.concat_ws("/", "source", "lang", F.col("doc_id").cast("string")).alias("path")))
 
 
-def pseudonymised_texts(spark: SparkSession, source_dir: str, key: str = "change-me") -> DataFrame:
-    """Documents with personal data replaced by surrogates drawn from ``key``, and how many entities each held."""
+def pseudonymised_texts(spark: SparkSession, source_dir: str, key: str | None = None) -> DataFrame:
+    """Documents with personal data replaced by surrogates drawn from ``key``, and how many entities each held.
+
+    Without a key, a random one serves this run alone: nobody can compute its surrogates, and other runs have others.
+    """
     checkpoint_root(spark)
-    return surrogates.replace_entities(read_source(spark, source_dir, "documents").select("doc_id", "text"), key)
+    return surrogates.replace_entities(read_source(spark, source_dir, "documents").select("doc_id", "text"), key or secrets.token_hex(32))
 
 
 def word_variants(spark: SparkSession, source_dir: str) -> DataFrame:

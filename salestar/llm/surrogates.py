@@ -1,16 +1,18 @@
 """Personal data: replace detected entities by keyed surrogates of the same type and format.
 
-Addresses, numbers, secrets and titled names are found by one pattern.  A surrogate
-follows from a secret key and the entity alone, so one person or account has the same
-surrogate everywhere.  Digits stay digits and letters keep their case; a name gets
-a given name of the same gender and script, and its surname is replaced by itself, so
-"Ms. Ann Smith" and "Ms. Smith" still agree.  Two entities that would share a surrogate, or
-one whose surrogate is a real entity of the corpus, are drawn again until none collide.
+Addresses, numbers, secrets and titled names are found by one pattern.  Each entity is
+reduced to what identifies it: a number to its digits, an address to its small letters, a name to
+its surname and its given name.  A surrogate follows from a secret key and such a part alone,
+so "Ms. Ann Smith" and "Mr. Smith" still share a surname, and a number is the same however it
+is written.  Letters stay letters of their script (Latin, Cyrillic or Greek) and keep
+their case, and given names keep their gender.  Two parts that would share a surrogate, or one whose surrogate
+is a real part of the corpus, are drawn again until none collide; later draws
+are longer, so that free surrogates never run out.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salestar.llm.storage import stored
@@ -28,6 +30,9 @@ ENTITY = "|".join(
         rf"(?<!\p{{L}})(?:{FEMALE_TITLES}|{MALE_TITLES})\.? \p{{Lu}}\p{{L}}{{1,30}}(?: \p{{Lu}}\p{{L}}{{1,30}})?",
     ]
 )
+HEXADECIMAL = r"^[0-9A-Fa-f]{32,}$"
+ADDRESS = r"^\d+(\.\d+){3}$"
+LATIN, CYRILLIC, GREEK = "abcdefghijklmnopqrstuvwxyz", "абвгдежзийклмнопрстуфхцчшщъыьэюя", "αβγδεζηθικλμνξοπρστυφχψω"
 #: Given names by script and gender.
 GIVEN = {
     ("latin", "f"): ["Ada", "Clara", "Elena", "Greta", "Ines", "Julia", "Laura", "Maria", "Nora", "Paula", "Rosa", "Vera"],
@@ -47,94 +52,124 @@ def _pick(names: list[str], number: Column) -> Column:
     return F.element_at(F.array(*map(F.lit, names)), (number % len(names) + 1).cast("int"))
 
 
-def surrogate(entity: Column, key: str, attempt: Column) -> Column:
-    """The surrogate of one entity on a given attempt."""
+def parts_of(entity: Column) -> Column:
+    """What identifies an entity, as strings of a kind and a text; a name has its surname first and then its given name, if any."""
+    words = F.split(entity, " ")
+    script = F.when(F.element_at(words, -1).rlike(r"\p{IsCyrillic}"), "cyrillic").otherwise("latin")
+    gender = F.when(entity.rlike(rf"^(?:{FEMALE_TITLES})\b"), "f").otherwise("m")
+    surname = F.concat(F.lit("surname "), script, F.lit("|"), F.lower(F.element_at(words, -1)))
+    given = F.concat(gender, F.lit(" "), script, F.lit("|"), F.lower(F.get(words, F.lit(1))))
+    return (
+        F.when(entity.contains("@"), F.array(F.concat(F.lit("mail|"), F.lower(entity))))
+        .when(entity.rlike(HEXADECIMAL), F.array(F.concat(F.lit("hex|"), F.lower(entity))))
+        .when(entity.rlike(ADDRESS), F.array(F.concat(F.lit("ip|"), entity)))
+        .when(entity.rlike(r"^\p{L}"), F.when(F.size(words) > 2, F.array(surname, given)).otherwise(F.array(surname)))
+        .otherwise(F.array(F.concat(F.lit("number|"), F.regexp_replace(entity, r"[^\d+]", ""))))
+    )
 
-    def seeded(text: Column) -> Column:
-        return F.sha2(F.concat_ws("|", F.lit(key), attempt.cast("string"), F.lower(text)).cast("binary"), 512)
 
-    def byte(seed: Column, i: Column) -> Column:
-        return F.conv(F.substring(seed, F.pmod(2 * i, F.lit(126)) + 1, F.lit(2)), 16, 10).cast("int")
+def surrogate(part: Column, key: str, attempt: Column) -> Column:
+    """The surrogate of one part on a given attempt: a part of the same kind."""
+    kind = F.substring_index(part, "|", 1)
+
+    def drawn(seed: Column, text: Column) -> Column:
+        def byte(i: Column) -> Column:
+            return F.conv(F.substring(seed, F.pmod(2 * i, F.lit(126)) + 1, F.lit(2)), 16, 10).cast("int")
+
+        def letter(alphabet: str, i: Column) -> Column:
+            return F.substring(F.lit(alphabet), byte(i) % len(alphabet) + 1, F.lit(1))
 
-    def masked(text: Column, seed: Column, kept: Column) -> Column:
         def swap(c: Column, i: Column) -> Column:
-            n = byte(seed, i)
             return (
-                F.when((i < kept) | ~c.rlike(r"[\p{L}\p{N}]"), c).when(c.rlike(r"\p{N}"), (n % 10).cast("string"))
-                .when(c.rlike(r"\p{Lu}"), F.char(n % 26 + 65)).otherwise(F.char(n % 26 + 97))
+                F.when(c.rlike(r"\p{N}"), (byte(i) % 10).cast("string")).when(~c.rlike(r"\p{L}"), c)
+                .when(c.rlike(r"\p{IsCyrillic}"), letter(CYRILLIC, i)).when(c.rlike(r"\p{IsGreek}"), letter(GREEK, i)).otherwise(letter(LATIN, i))
             )
 
-        return F.array_join(F.transform(F.split(text, ""), swap), "")
+        def masked(value: Column) -> Column:
+            return F.array_join(F.transform(F.split(value, ""), swap), "")
+
+        def syllables(script: str, n: Column) -> Column:
+            places = F.slice(F.sequence(F.lit(1), F.lit(16)), F.lit(1), F.least(n, F.lit(16)))
+            return F.array_join(F.transform(places, lambda i: _pick(SYLLABLES[script], byte(i))), "")
+
+        def named(script: str) -> Column:
+            given = F.when(kind.startswith("f "), _pick(GIVEN[script, "f"], byte(F.lit(0)))).otherwise(_pick(GIVEN[script, "m"], byte(F.lit(0))))
+            return F.when(kind.startswith("surname"), syllables(script, attempt + 5)).otherwise(F.concat(syllables(script, attempt), F.lower(given)))
+
+        end = F.regexp_extract(text, r"\.[^.]*$", 0)
+        more_letters = F.substring(F.translate(seed, "0123456789", "ghijklmnop"), F.lit(1), F.floor(attempt / 3).cast("int"))
+        more_digits = F.substring(F.translate(seed, "abcdef", "012345"), F.lit(1), F.floor(attempt / 8).cast("int"))
+        fixed = F.when(text.startswith("+"), F.lit(2)).otherwise(F.lit(1))
+        new = (
+            F.when(kind == "mail", F.concat(more_letters, masked(F.substring(text, F.lit(1), F.char_length(text) - F.char_length(end))), end))
+            .when(kind == "hex", F.substring(seed, F.lit(1), F.char_length(text)))
+            .when(kind == "ip", F.concat_ws(".", *((byte(F.lit(i)) % 223 + 1).cast("string") for i in range(4))))
+            .when(kind == "number", F.concat(F.substring(text, F.lit(1), fixed), masked(F.substring(text, fixed + 1, F.char_length(text))), more_digits))
+            .when(kind.endswith("cyrillic"), named("cyrillic")).otherwise(named("latin"))
+        )
+        return F.concat(kind, F.lit("|"), new)
 
-    def name(text: Column) -> Column:
-        parts = F.split(text, " ")
-        surname = F.element_at(parts, -1)
+    seed = F.sha2(F.concat_ws("|", F.lit(key), attempt.cast("string"), part).cast("binary"), 512)
+    return once(F.struct(seed.alias("seed"), F.regexp_replace(part, r"^[^|]*\|", "").alias("text")), lambda both: drawn(both["seed"], both["text"]))
 
-        def by_script(script: str) -> Column:
-            given = lambda gender: once(seeded(F.element_at(parts, 2)), lambda s: _pick(GIVEN[script, gender], byte(s, F.lit(0))))
-            first = F.when(F.size(parts) < 3, F.lit(None)).when(text.rlike(rf"^(?:{FEMALE_TITLES})\b"), given("f")).otherwise(given("m"))
-            last = once(seeded(surname), lambda s: F.initcap(F.concat(*(_pick(SYLLABLES[script], byte(s, F.lit(i))) for i in range(5)))))
-            return F.concat_ws(" ", F.element_at(parts, 1), first, last)
 
-        return F.when(surname.rlike(r"\p{IsCyrillic}"), by_script("cyrillic")).otherwise(by_script("latin"))
+def dressed(entity: Column, texts: Column) -> Column:
+    """The ``texts`` of surrogate parts written the way ``entity`` is."""
+    text = F.element_at(texts, 1)
 
-    def hexadecimal(seed: Column) -> Column:
-        # A digit that turns into a letter is a capital only where the entity has no small letters.
-        capitals = F.when(entity.rlike("[A-F]") & ~entity.rlike("[a-f]"), "[0-9A-F]").otherwise("[A-F]")
+    def cased(c: Column, i: Column) -> Column:
+        return F.when(F.substring(entity, i + 1, F.lit(1)).rlike(r"\p{Lu}"), F.upper(c)).otherwise(c)
 
-        def swap(c: Column, i: Column) -> Column:
-            digit = F.substring(seed, i % 128 + 1, F.lit(1))
-            return F.when(F.rlike(c, capitals), F.upper(digit)).otherwise(digit)
-
-        return F.array_join(F.transform(F.split(entity, ""), swap), "")
-
-    def drawn(seed: Column) -> Column:
-        address = F.concat_ws(".", *((byte(seed, F.lit(i)) % 223 + 1).cast("string") for i in range(4)))
-        domain_end = F.regexp_extract(entity, r"\.[^.]*$", 0)
-        before = F.substring(entity, F.lit(1), F.char_length(entity) - F.char_length(domain_end))
-        return (
-            F.when(entity.contains("@"), F.concat(masked(before, seed, F.lit(0)), domain_end))
-            .when(entity.rlike(r"^[0-9A-Fa-f]{32,}$"), hexadecimal(seed))
-            .when(entity.rlike(r"^\d+(\.\d+){3}$"), address)
-            .when(entity.rlike(r"^\p{L}"), name(entity))
-            .otherwise(masked(entity, seed, F.when(entity.startswith("+"), F.lit(2)).otherwise(F.lit(1))))
-        )
+    def digit(c: Column, i: Column) -> Column:
+        return F.when(c.rlike(r"\d"), F.substring(digits, F.char_length(F.regexp_replace(F.substring(entity, F.lit(1), i + 1), r"\D", "")), F.lit(1))).otherwise(c)
 
-    return once(seeded(entity), drawn)
+    digits = F.regexp_replace(text, r"\D", "")
+    beyond = F.substring(digits, F.char_length(F.regexp_replace(entity, r"\D", "")) + 1, F.char_length(digits))
+    capitals = entity.rlike(r"\p{Lu}") & ~entity.rlike(r"\p{Ll}")
+    return (
+        F.when(entity.rlike(rf"@|{HEXADECIMAL}"), F.when(capitals, F.upper(text)).otherwise(F.array_join(F.transform(F.split(text, ""), cased), "")))
+        .when(entity.rlike(ADDRESS), text)
+        .when(entity.rlike(r"^\p{L}"), F.concat_ws(" ", F.substring_index(entity, " ", 1), F.initcap(F.get(texts, F.lit(1))), F.initcap(text)))
+        .otherwise(F.concat(F.array_join(F.transform(F.split(entity, ""), digit), ""), beyond))
+    )
 
 
-def redrawn(entities: DataFrame, key: str) -> DataFrame:
-    """``entity`` and ``attempt`` (1 or more) of the entities whose first surrogates collide; ``entities`` are distinct."""
-    drawn = entities.withColumn("attempt", F.lit(0)).withColumn("surrogate", surrogate(F.col("entity"), key, F.col("attempt"))).checkpoint()
+def redrawn(parts: DataFrame, key: str) -> DataFrame:
+    """``part`` and ``attempt`` (1 or more) of the parts whose first surrogates collide; ``parts`` are distinct."""
+    drawn = parts.withColumn("attempt", F.lit(0)).withColumn("surrogate", surrogate(F.col("part"), key, F.col("attempt"))).checkpoint()
     while True:
-        same = Window.partitionBy("surrogate").orderBy("attempt", "entity")
-        taken = entities.select(F.col("entity").alias("surrogate"), F.lit(True).alias("taken"))
-        checked = drawn.withColumn("place", F.row_number().over(same)).join(taken, "surrogate", "left")
-        collide = (F.col("place") > 1) | F.col("taken").isNotNull()
+        # Of the parts with one surrogate, the one drawn least often keeps it.
+        holder = drawn.groupBy("surrogate").agg(F.min(F.struct("attempt", "part"))["part"].alias("holder"))
+        taken = parts.select(F.col("part").alias("surrogate"), F.lit(True).alias("taken"))
+        checked = drawn.join(holder, "surrogate").join(taken, "surrogate", "left")
+        collide = (F.col("part") != F.col("holder")) | F.col("taken").isNotNull()
         if checked.where(collide).isEmpty():
-            return drawn.where("attempt > 0").select("entity", "attempt")
-        again = checked.withColumn("attempt", F.col("attempt") + collide.cast("int")).drop("place", "taken", "surrogate")
-        drawn = again.withColumn("surrogate", surrogate(F.col("entity"), key, F.col("attempt"))).checkpoint()
+            return drawn.where("attempt > 0").select("part", "attempt")
+        again = checked.select("part", (F.col("attempt") + collide.cast("int")).alias("attempt"))
+        drawn = again.withColumn("surrogate", surrogate(F.col("part"), key, F.col("attempt"))).checkpoint()
 
 
 def replace_entities(docs: DataFrame, key: str, text_col: str = "text") -> DataFrame:
     """``docs`` with every detected entity of ``text_col`` replaced, plus ``n_entities``.
 
     Null texts stay null with 0 entities; all other characters stay as they are.
-    An existing ``n_entities`` is replaced.
+    An existing ``n_entities`` is replaced.  An empty ``key`` is refused, as anyone could
+    then compute the surrogates.
     """
+    if not key:
+        raise ValueError("surrogates need a secret key")
     found = docs.withColumn("__found", F.coalesce(F.regexp_extract_all(F.col(text_col), F.lit(ENTITY), F.lit(0)), F.expr("cast(array() as array<string>)")))
-    entities = found.select(F.explode("__found").alias("entity")).distinct().checkpoint()
-    again = redrawn(entities, key)
-    # Collisions are rare: a map of those in a document travels to it by its entities.
-    numbered = found.withColumn("__entities", F.array_sort(F.array_distinct("__found")))
-    attempts = numbered.select("__entities").where("size(__entities) > 0").distinct().select("__entities", F.explode("__entities").alias("entity")).join(again, "entity").groupBy("__entities").agg(F.map_from_entries(F.collect_list(F.struct("entity", "attempt"))).alias("__attempts"))
+    numbered = found.withColumn("__parts", F.array_sort(F.array_distinct(F.flatten(F.transform("__found", parts_of)))))
+    again = redrawn(numbered.select(F.explode("__parts").alias("part")).distinct().checkpoint(), key)
+    # Collisions are rare: a map of those in a document travels to it by its parts.
+    attempts = numbered.select("__parts").where("size(__parts) > 0").distinct().select("__parts", F.explode("__parts").alias("part")).join(again, "part").groupBy("__parts").agg(F.map_from_entries(F.collect_list(F.struct("part", "attempt"))).alias("__attempts"))
     # Texts without entities match nothing; a number of their own spreads them if the join has to shuffle.
     numbered = numbered.withColumn("__spread", F.when(F.size("__found") == 0, F.monotonically_increasing_id() + 1).otherwise(F.lit(0)))
-    ready = numbered.join(stored(attempts, "redrawn_entities").withColumn("__spread", F.lit(0).cast("long")), ["__entities", "__spread"], "left")
-    swapped = F.transform("__found", lambda entity: surrogate(entity, key, F.coalesce(F.element_at("__attempts", entity), F.lit(0))))
+    ready = numbered.join(stored(attempts, "redrawn_parts").withColumn("__spread", F.lit(0).cast("long")), ["__parts", "__spread"], "left")
+    new_text = lambda part: F.regexp_replace(surrogate(part, key, F.coalesce(F.element_at("__attempts", part), F.lit(0))), r"^[^|]*\|", "")
+    swapped = F.transform("__found", lambda entity: once(F.transform(parts_of(entity), new_text), lambda texts: dressed(entity, texts)))
     # The text between entities, each piece but the first preceded by a surrogate.
     pieces = F.split(F.col(text_col), ENTITY, -1)
     ready = ready.withColumn("__swapped", swapped)
     text = F.when(F.size("__found") == 0, F.col(text_col)).otherwise(F.array_join(F.zip_with(pieces, F.concat("__swapped", F.array(F.lit(""))), lambda piece, entity: F.concat(piece, entity)), ""))
-    return ready.withColumns({text_col: text, "n_entities": F.size("__found")}).drop("__found", "__entities", "__attempts", "__spread", "__swapped")
+    return ready.withColumns({text_col: text, "n_entities": F.size("__found")}).drop("__found", "__parts", "__attempts", "__spread", "__swapped")
