@@ -189,6 +189,20 @@ def test_blocks_are_the_majority_of_their_words():
     assert found.tolist() == [sum(1 << bit for bit in range(64) if 2 * sum(h >> bit & 1 for h in w) > len(w)) for w in words] + [0]
 
 
+def test_edits_are_counted_exactly(spark):
+    rng, rows = random.Random(3), []
+    for size in [*range(60), 300, 700]:
+        line = "".join(rng.choices("abcé ", k=size))
+        changed = list(line)
+        for _ in range(rng.randint(0, 2 + size // 8)):
+            at = rng.randrange(len(changed) + 1)
+            changed[at : at + rng.randint(0, 1)] = rng.choice(["", "a", "bc"])
+        rows += [(line, "".join(changed)), (line, "".join(rng.choices("abcé ", k=size)))]
+    for row in spark.createDataFrame(rows, "a string, b string").selectExpr("a", "b", "levenshtein(a, b) as edits").collect():
+        assert [line_dedup.within_edits(row["a"], row["b"], row["edits"] + more) for more in (0, 1)] == [True, True]
+        assert row["edits"] == 0 or not line_dedup.within_edits(row["a"], row["b"], row["edits"] - 1)
+
+
 def test_lines_of_few_words_are_compared(spark):
     passage = "春眠不覚暁処処聞啼鳥夜来風雨声花落知多少"
     assert kept_lines(spark, [passage, "end of paragraph", passage, "End of paragraph.", passage[:9] + "山" + passage[10:], "short", "short"]) == {0, 1, 5, 6}
