@@ -34,7 +34,9 @@ BAND = 1.5
 #: A block of a longer line needs so many words; fewer are shared by lines that have nothing else in common.
 BLOCK_WORDS = 3
 #: Characters hashed at a time.
-CHARS = 1_000_000
+CHARS = 250_000
+#: Pairs of lines that one task compares.
+PAIRS_IN_PART = 2_000
 SPACE, NEWLINE = 32, 10
 #: Scripts that put no spaces between words (Thai, Lao, Burmese, Khmer, Japanese, Chinese); each of their letters counts as a word.
 UNSPACED = ((0x0E00, 0x0EFF), (0x1000, 0x109F), (0x1780, 0x17FF), (0x3040, 0x30FF), (0x3400, 0x4DBF), (0x4E00, 0x9FFF), (0xF900, 0xFAFF), (0x20000, 0x3FFFF))
@@ -256,7 +258,7 @@ def _common(a: str, b: str) -> int:
 
 
 def alike(docs: DataFrame, lines: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Those of ``pairs`` (``a``, ``b``) of line keys whose texts are within the allowed edits."""
+    """Those of the stored ``pairs`` (``a``, ``b``) of line keys whose texts are within the allowed edits."""
 
     @F.arrow_udf("array<string>")
     def split(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -276,7 +278,8 @@ def alike(docs: DataFrame, lines: DataFrame, pairs: DataFrame) -> DataFrame:
     # Rows that share an id may hold other texts; a key stands for one normalised line only.
     texts = texts.where(F.xxhash64("line") == F.col("line_key")).dropDuplicates(["line_key"])
     compared = pairs.join(texts.select(F.col("line_key").alias("a"), F.col("line").alias("line_a")), "a").join(texts.select(F.col("line_key").alias("b"), F.col("line").alias("line_b")), "b")
-    return compared.where(resemble("line_a", "line_b")).select("a", "b")
+    # Comparing takes far longer than the size of the texts suggests, so pairs are dealt out by number.
+    return compared.repartition(1 + pairs.count() // PAIRS_IN_PART).where(resemble("line_a", "line_b")).select("a", "b")
 
 
 def alike_lines(docs: DataFrame, lines: DataFrame) -> DataFrame:
