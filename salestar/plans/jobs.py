@@ -33,7 +33,9 @@ def same_rows(left: DataFrame, right: DataFrame) -> bool:
     """Whether two DataFrames hold the same bag of rows (NULLs equal, repeats counted)."""
     if left.columns != right.columns:
         return False
-    return left.exceptAll(right).isEmpty() and right.exceptAll(left).isEmpty()
+    # Each row counts for one side and against the other, so both are compared in one shuffle.
+    both = left.select("*", F.lit(1).alias("_surplus")).union(right.select("*", F.lit(-1).alias("_surplus")))
+    return both.groupBy(*left.columns).agg(F.sum("_surplus").alias("_surplus")).where("_surplus <> 0").isEmpty()
 
 
 def table_report(spark: SparkSession, tables: dict[str, DataFrame], expected: dict[str, DataFrame]) -> DataFrame:

@@ -38,7 +38,7 @@ def test_jdbc_round_trips(spark, sf0001):
     assert len(marts) == 6 and all(r["same"] for r in marts)
     raw = jobs.jdbc_raw_read(spark, sf0001)
     assert raw.rdd.getNumPartitions() > 1
-    assert jobs.same_rows(raw, queries.raw_records(spark, sf0001))
+    assert jobs.jobs.same_rows(raw, queries.raw_records(spark, sf0001))
 
 
 def test_files_to_marts_counts_layers(spark, sf0001):
@@ -52,3 +52,17 @@ def test_files_to_marts_gate_stops_before_writing(spark, sf0001):
 
     with pytest.raises(jobs.RowCountMismatch):
         jobs.files_to_marts(spark, sf0001, expected_rows=1)
+
+
+def test_tables_are_compared_in_one_reading(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("long")
+    def counted(value):
+        read.add(1)
+        return value
+
+    rows = spark.createDataFrame([(1, None), (1, None), (2, ""), (None, "x")], "a long, b string")
+    assert jobs.same_rows(rows.withColumn("a", counted("a")), rows) and read.value == 4
+    assert not jobs.same_rows(rows, rows.distinct()) and not jobs.same_rows(rows.distinct(), rows)
+    assert not jobs.same_rows(rows, rows.fillna("")) and not jobs.same_rows(rows, rows.withColumnRenamed("b", "c"))
