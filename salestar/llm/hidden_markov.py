@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterable, Iterator
+from itertools import repeat
 from zlib import crc32
 
 import numpy as np
@@ -29,8 +30,10 @@ OWN_SYMBOLS, ENDINGS = 4096, 1024
 SYMBOLS = OWN_SYMBOLS + ENDINGS
 #: Words whose counts travel to the workers; those of rarer words are joined.
 CARRIED = 200_000
-#: Training cuts texts into runs of this many words, so that many advance together.
-RUN, RUNS = 128, 4096
+#: Training cuts texts into runs of this many words, so that many advance together. Their numbers fit a processor's cache.
+RUN, RUNS = 128, 512
+#: Steps after which probabilities are scaled back to a sum of one.
+RESCALED = 8
 ADDED = 0.1
 END = b"\n"
 
@@ -60,15 +63,18 @@ def _mark(docs: DataFrame, carried: dict[bytes, int], weights: np.ndarray) -> Da
     @F.arrow_udf(kind)
     def marked(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         carried, weights = shared.value
-        known = {word: (i if i < OWN_SYMBOLS else _ending(word), np.log10(c + ADDED)) for i, (word, c) in enumerate(carried.items())}
+        known = {word: i for i, word in enumerate(carried)}
+        # The last place stands for words that are not carried.
+        symbol = np.array([*(i if i < OWN_SYMBOLS else _ending(word) for i, word in enumerate(carried)), 0], np.int16)
+        log = np.append(np.log10(np.fromiter(carried.values(), float, len(carried)) + ADDED), 0.0)
         for batch in batches:
             columns: list[list] = [[] for _ in range(7)]
-            for text in batch.to_pylist():
-                words = words_of(text)
-                found = list(map(known.get, words))
-                rare = [word for word, f in zip(words, found, strict=True) if f is None]
-                symbols = np.array([f[0] if f else _ending(word) for word, f in zip(words, found, strict=True)], np.int16)
-                logs = np.array([f[1] if f else 0.0 for f in found])
+            for text in batch:
+                words = words_of(text.as_py())
+                found = np.fromiter(map(known.get, words, repeat(len(carried))), np.int64, len(words))
+                symbols, logs, absent = symbol[found], log[found], np.flatnonzero(found == len(carried))
+                rare = [words[i] for i in absent.tolist()]
+                symbols[absent] = [_ending(word) for word in rare]
                 for column, value in zip(columns, (symbols.tobytes(), len(words), len(words) - len(rare), logs.sum(), logs[symbols < OWN_SYMBOLS].sum(), weights[symbols].sum(), rare), strict=True):
                     column.append(value)
             kinds = [pa.binary(), pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.float64(), pa.list_(pa.binary())]
@@ -107,39 +113,45 @@ class States:
     def expected(self, texts: list[np.ndarray]) -> np.ndarray:
         """Expected starts, transitions and emissions over runs of the texts' symbols (forward-backward)."""
         total = np.zeros(STATES + STATES**2 + STATES * SYMBOLS)
-        runs = [text[i : i + RUN] for text in texts for i in range(0, len(text), RUN)]
-        emit = np.vstack([self.emit.T, np.ones(STATES)])  # the last row stands for places after a run's end
+        runs = sorted((text[i : i + RUN] for text in texts for i in range(0, len(text), RUN)), key=len, reverse=True)
+        # Relative to a symbol's mean over the states, so that few steps need rescaling; the last column stands for places after a run's end.
+        emit = np.column_stack([self.emit / self.emit.mean(0), np.ones(STATES)])
         for block in range(0, len(runs), RUNS):
             part = runs[block : block + RUNS]
             sizes = np.array([len(run) for run in part])
-            symbols = np.full((len(part), RUN), SYMBOLS, np.int64)
-            symbols[np.arange(RUN) < sizes[:, None]] = np.concatenate(part)
-            seen = emit[symbols]
-            forward = np.empty((RUN, len(part), STATES))
-            state = np.broadcast_to(self.start, (len(part), STATES))
-            for t in range(RUN):
-                state = (state if t == 0 else state @ self.move) * seen[:, t]
-                state = state / state.sum(1, keepdims=True)
-                forward[t] = state
-            ahead, moves = np.ones((len(part), STATES)), np.zeros((STATES, STATES))
-            for t in range(RUN - 1, -1, -1):
-                gamma = forward[t] * ahead
-                forward[t] = gamma / gamma.sum(1, keepdims=True)
+            steps = int(sizes[0])
+            symbols = np.full((len(part), steps), SYMBOLS, np.int64)
+            symbols[np.arange(steps) < sizes[:, None]] = np.concatenate(part)
+            symbols = np.ascontiguousarray(symbols.T)
+            seen = np.take(emit, symbols, axis=1)
+            forward = np.empty_like(seen)
+            state = np.repeat(self.start[:, None], len(part), 1)
+            for t in range(steps):
+                state = (state if t == 0 else self.move.T @ state) * seen[:, t]
+                if t % RESCALED == 0:
+                    state /= state.sum(0)
+                forward[:, t] = state
+            ahead, moves = np.ones((STATES, len(part))), np.zeros((STATES, STATES))
+            for t in range(steps - 1, -1, -1):
+                if t % RESCALED == 0:
+                    ahead /= ahead.sum(0)
+                gamma = forward[:, t] * ahead
+                gamma /= gamma.sum(0)
+                forward[:, t] = gamma
                 if t:
-                    # forward[t - 1] is still the filtered state here.
+                    # forward[:, t - 1] is still the filtered state here.
                     arriving = seen[:, t] * ahead
-                    behind = arriving @ self.move.T
-                    weight = (forward[t - 1] * behind).sum(1, keepdims=True)
-                    going = symbols[:, t] < SYMBOLS
-                    moves += self.move * ((forward[t - 1] / weight)[going].T @ arriving[going])
-                    ahead = behind / behind.sum(1, keepdims=True)
-            flat = symbols.T.reshape(-1)
-            by_state = forward.reshape(-1, STATES)
-            total[:STATES] += forward[0].sum(0)
+                    ahead = self.move @ arriving
+                    going = int(np.searchsorted(-sizes, -t, "left"))
+                    before = forward[:, t - 1, :going]
+                    arriving = arriving[:, :going] / (before * ahead[:, :going]).sum(0)
+                    moves += self.move * (before @ arriving.T)
+            flat = symbols.reshape(-1)
+            total[:STATES] += forward[:, 0].sum(1)
             total[STATES : STATES + STATES**2] += moves.reshape(-1)
             for k in range(STATES):
                 at = STATES + STATES**2 + k * SYMBOLS
-                total[at : at + SYMBOLS] += np.bincount(flat, by_state[:, k], SYMBOLS + 1)[:SYMBOLS]
+                total[at : at + SYMBOLS] += np.bincount(flat, forward[k].reshape(-1), SYMBOLS + 1)[:SYMBOLS]
         return total
 
     def log10_likelihood(self, texts: list[np.ndarray]) -> np.ndarray:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter
 from itertools import combinations
 
@@ -224,6 +225,33 @@ def test_language_model_beats_word_frequencies_on_held_out_texts(spark):
     assert hidden_markov.score_texts(docs.where("not training")).count() == 31
 
 
+def test_expected_counts_of_states():
+    """They equal those of a plain forward-backward pass, and working them out holds few numbers at a time."""
+    rng = np.random.default_rng(3)
+    states = hidden_markov.States.first(np.full(hidden_markov.SYMBOLS, 1 / hidden_markov.SYMBOLS))
+    texts = [rng.integers(0, hidden_markov.SYMBOLS, size).astype(np.int16) for size in (1, 2, 9, 40, hidden_markov.RUN)]
+    n = hidden_markov.STATES
+    starts, moves, seen = np.zeros(n), np.zeros((n, n)), np.zeros((n, hidden_markov.SYMBOLS))
+    for text in texts:
+        emit = states.emit[:, text] * 1e4
+        before, after = [states.start * emit[:, 0]], [np.ones(n)]
+        for t in range(1, len(text)):
+            before.append(before[-1] @ states.move * emit[:, t])
+            after.insert(0, states.move @ (emit[:, -t] * after[0]))
+        whole = before[-1].sum()
+        starts += before[0] * after[0] / whole
+        for t, symbol in enumerate(text):
+            seen[:, symbol] += before[t] * after[t] / whole
+            if t:
+                moves += before[t - 1][:, None] * states.move * (emit[:, t] * after[t]) / whole
+    np.testing.assert_allclose(states.expected(texts), np.concatenate([starts, moves.ravel(), seen.ravel()]), rtol=1e-9, atol=1e-12)
+    tracemalloc.start()
+    states.expected([rng.integers(0, hidden_markov.SYMBOLS, 500_000).astype(np.int16)])
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 40_000_000
+
+
 def test_url_rules_and_models(spark):
     rules = [url_filter.Rule("net", "/", "block"), url_filter.Rule("good.net", "/en/", "allow")]
     urls = [None, "no scheme", "http://A.net/x?q", "https://m.good.net/en/1#a", "http://good.net", "http://notnet/x"]
