@@ -11,7 +11,7 @@ import logging
 import uuid
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
@@ -29,13 +29,29 @@ from salestar.sources.tables import read_table, replace_table, table_path
 log = logging.getLogger(__name__)
 
 
+def fingerprint(table: DataFrame) -> tuple:
+    """Row count and two sums of row hashes: equal for the same bag of rows, in whatever order (NULLs equal, repeats counted).
+
+    Columns are of plain types.  Each task adds up its own rows, so none travel, however
+    large the table.  Other rows give the same sums about once in 2**128 cases.
+    """
+    return tuple(_hash_sums(table.select("*", F.lit(1).alias("_side")), table.columns))
+
+
 def same_rows(left: DataFrame, right: DataFrame) -> bool:
-    """Whether two DataFrames hold the same bag of rows (NULLs equal, repeats counted)."""
+    """Whether two DataFrames hold the same bag of rows, by their fingerprints."""
     if left.columns != right.columns:
         return False
-    # Each row counts for one side and against the other, so both are compared in one shuffle.
-    both = left.select("*", F.lit(1).alias("_surplus")).union(right.select("*", F.lit(-1).alias("_surplus")))
-    return both.groupBy(*left.columns).agg(F.sum("_surplus").alias("_surplus")).where("_surplus <> 0").isEmpty()
+    # Each row counts for one side and against the other; the union gives both the same types.
+    both = left.select("*", F.lit(1).alias("_side")).union(right.select("*", F.lit(-1).alias("_side")))
+    return not any(_hash_sums(both, left.columns))
+
+
+def _hash_sums(rows: DataFrame, columns: list[str]) -> Row:
+    # The hash passes over NULLs, so where they stand is hashed as well.
+    content = [F.col(c) for c in columns] + [F.col(c).isNull() for c in columns]
+    hashes = [F.xxhash64(F.lit(seed), *content).cast("decimal(20,0)") for seed in (1, 2)]
+    return rows.agg(F.sum("_side"), *[F.sum(F.col("_side") * h) for h in hashes]).first()
 
 
 def table_report(spark: SparkSession, tables: dict[str, DataFrame], expected: dict[str, DataFrame]) -> DataFrame:

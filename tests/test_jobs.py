@@ -66,3 +66,11 @@ def test_tables_are_compared_in_one_reading(spark):
     assert jobs.same_rows(rows.withColumn("a", counted("a")), rows) and read.value == 4
     assert not jobs.same_rows(rows, rows.distinct()) and not jobs.same_rows(rows.distinct(), rows)
     assert not jobs.same_rows(rows, rows.fillna("")) and not jobs.same_rows(rows, rows.withColumnRenamed("b", "c"))
+
+
+def test_fingerprints_tell_tables_apart_without_moving_rows(spark):
+    rows = spark.createDataFrame([("x", None), ("x", None), (None, "")], "a string, b string")
+    assert jobs.fingerprint(rows) == jobs.fingerprint(rows.orderBy("b")) != jobs.fingerprint(rows.distinct())
+    swapped = rows.select(F.col("b").alias("a"), F.col("a").alias("b"))
+    assert jobs.fingerprint(rows) != jobs.fingerprint(swapped) and not jobs.same_rows(rows, swapped)
+    assert jobs.same_rows(rows.limit(0), rows.limit(0)) and not jobs.same_rows(rows, rows.limit(0))
