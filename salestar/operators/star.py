@@ -80,6 +80,8 @@ def date_dimension(clean: DataFrame) -> DataFrame:
 
 
 FACT_MEASURES = ["sale_quantity", "sale_total_price"]
+#: Bytes of a natural key's digest that lookups compare: half of it tells all members apart and halves what large lookups shuffle.
+LOOKUP_BYTES = 16
 FACT_KEYS = ["customer_id", "seller_id", "product_id", "store_id", "supplier_id", "date_id"]
 
 
@@ -92,15 +94,16 @@ def fact_rows(keyed: DataFrame, key_maps: dict[str, DataFrame], dim_date: DataFr
     without a map and a missing ``dim_date`` are left out of the fact.
     """
     entities = [entity for entity in ENTITIES if entity.name in key_maps]
+    short_key = {entity.name: F.substring(entity.key_column, 1, LOOKUP_BYTES).alias(entity.key_column) for entity in entities}
     facts = keyed.where(F.col("sale_date_parsed").isNotNull()).select(
-        *[entity.key_column for entity in entities],
+        *short_key.values(),
         F.col("sale_date_parsed").alias("full_date"),
         F.col("sale_quantity").cast("int").alias("sale_quantity"),
         F.col("sale_total_price").cast("decimal(14,2)").alias("sale_total_price"),
         *[F.col(c) for c in keyed.columns if c == RECORD],
     )
     for entity in entities:
-        lookup = key_maps[entity.name].select(entity.key_column, entity.id_column)
+        lookup = key_maps[entity.name].select(short_key[entity.name], entity.id_column)
         facts = join_dimension(facts, lookup, entity.key_column).drop(entity.key_column)
     if dim_date is not None:
         facts = join_dimension(facts, dim_date.select("full_date", "date_id"), "full_date", bounded=True)

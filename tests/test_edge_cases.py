@@ -11,7 +11,7 @@ from decimal import Decimal
 from fixtures import raw_frame
 from salestar.operators import marts
 from salestar.operators.cleaning import clean_sales
-from salestar.operators.star import build_star
+from salestar.operators.star import build_star, fact_rows
 
 LOADED = dt.datetime(2021, 6, 1)
 
@@ -91,3 +91,10 @@ def test_money_mean_rounds_half_up(spark):
     star = star_of(spark, rows)
     by_time = marts.sales_by_time(star["fact_sales"], star["dim_date"]).collect()[0]
     assert by_time["avg_order_value"] == 1.333333
+
+
+def test_lookups_carry_half_of_a_key(spark):
+    first, rest = b"0123456789abcdef", b"never looked at."
+    keyed = spark.createDataFrame([(bytearray(first + rest), dt.date(2021, 5, 1), 1, Decimal("2.00"))], "store_nk binary, sale_date_parsed date, sale_quantity int, sale_total_price decimal(14,2)")
+    stores = spark.createDataFrame([(bytearray(first + rest[::-1]), 5), (bytearray(rest + first), 6)], "store_nk binary, store_id int")
+    assert [r["store_id"] for r in fact_rows(keyed, {"store": stores}, None).collect()] == [5]
